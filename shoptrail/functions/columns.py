@@ -72,12 +72,12 @@ def strip_quotes(c: Column | str) -> Column:
 
 def month_to_date(c: Column | str) -> Column:
     """``2021.03.`` -> 2021-03-01; NULL if invalid."""
-    return F.try_to_date(F.concat(F.replace(_col(c), F.lit("."), F.lit("")), F.lit("01")), F.lit("yyyyMMdd"))
+    return F.try_to_date(F.concat(F.replace(_col(c), F.lit("."), F.lit("")), F.lit("01")), "yyyyMMdd")
 
 
 def short_date(c: Column | str) -> Column:
     """``22.03.15.`` -> 2022-03-15 (the century is always 20); NULL if invalid."""
-    return F.try_to_date(F.concat(F.lit("20"), F.replace(_col(c), F.lit("."), F.lit(""))), F.lit("yyyyMMdd"))
+    return F.try_to_date(F.concat(F.lit("20"), F.replace(_col(c), F.lit("."), F.lit(""))), "yyyyMMdd")
 
 
 def strip_digits(c: Column | str) -> Column:
