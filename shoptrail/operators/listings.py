@@ -86,11 +86,21 @@ def accepted_pages(labelled: DataFrame) -> DataFrame:
     return won.select(*PAGE_KEY, "w.*")
 
 
+# Reads each product element as its raw JSON text, keys in source order.
+_PRODUCT_TEXTS = "shoppingResult struct<products: array<string>>"
+
+
 def with_json_shape(pages: DataFrame) -> DataFrame:
-    """Parse listing API bodies once: ``v`` (variant), ``total`` and ``products``."""
+    """Parse listing API bodies: ``total``, ``products`` (variants) and ``product_texts``.
+
+    The variant view types the values (a numeric total, an array of products);
+    the text view keeps each product element exactly as sent, keys in order.
+    """
     v = F.try_parse_json(F.col("body"))
+    texts = F.from_json(F.col("body"), _PRODUCT_TEXTS)["shoppingResult"]["products"]
     return (
         pages.withColumn("v", v)
+        .withColumn("product_texts", F.when(v.isNotNull(), texts))
         .withColumn("total", json_whole_number(F.try_variant_get("v", "$.shoppingResult.total", "variant")))
         .withColumn(
             "products", F.try_variant_get("v", "$.shoppingResult.products", "array<variant>")
@@ -131,14 +141,19 @@ def run_crawl_time(listings: DataFrame) -> DataFrame:
 
 
 def explode_products(pages: DataFrame) -> DataFrame:
-    """One row per element of ``products``, 1-based ``pos``, with id, title and price."""
-    exploded = pages.select("*", F.posexplode("products").alias("_pos0", "p")).drop("products")
+    """One row per element of ``products``, 1-based ``pos``, with id, title, price and text.
+
+    ``product`` is the element's JSON text as sent; ``p`` its variant for typed
+    access.  Pages whose products are not an array give no rows.
+    """
+    texts = F.when(F.col("products").isNotNull(), F.col("product_texts"))
+    exploded = pages.select("*", F.posexplode(texts).alias("_pos0", "product")).drop("products", "product_texts")
     return (
         exploded.withColumn("pos", (F.col("_pos0") + 1).cast("int"))
+        .withColumn("p", F.try_parse_json("product"))
         .withColumn("product_id", F.try_variant_get("p", "$.id", "string"))
         .withColumn("title", F.try_variant_get("p", "$.productTitle", "string"))
         .withColumn("price", json_number_or_digits(F.try_variant_get("p", "$.price", "variant")))
-        .withColumn("product", F.to_json("p"))
         .drop("_pos0")
     )
 

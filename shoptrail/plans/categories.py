@@ -54,3 +54,25 @@ def category_leaves(spark: SparkSession, tables_dir: str) -> DataFrame:
 def category_discovery(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One page URL per cleaned leaf-category label."""
     return C.label_urls(_category_leaves(spark, tables_dir))
+
+
+# -- reference SQL (DuckDB) ---------------------------------------------------------
+
+CATEGORY_WORKLIST_SQL = """
+SELECT id, 'model' AS product_set, min(ctg_name_eng) AS ctg_name_eng, min(ctg_fullname) AS ctg_fullname,
+  min(ctg_param1) AS ctg_param1, min(ctg_param2) AS ctg_param2
+FROM categories WHERE product_set = 'model' AND is_done = 0 GROUP BY id"""
+
+
+def _mark_categories_done_sql() -> str:
+    from shoptrail.plans.listings import listing_flow_sql
+
+    return listing_flow_sql() + """
+, fin AS (SELECT DISTINCT category_id, product_set FROM accepted)
+SELECT c.id, c.product_set,
+  CAST(CASE WHEN f.category_id IS NOT NULL THEN 1 ELSE c.is_done END AS INTEGER) AS is_done,
+  c.ctg_name_eng, c.ctg_fullname, c.ctg_param1, c.ctg_param2
+FROM categories c LEFT JOIN fin f ON c.id = f.category_id AND c.product_set = f.product_set"""
+
+
+MARK_CATEGORIES_DONE_SQL = _mark_categories_done_sql()

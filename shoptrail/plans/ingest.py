@@ -222,3 +222,11 @@ def sales_count_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None
     batch = sales_batch(products, SA.seller_links(sellers), stores)
     updated = add_sales(read_table(spark, tables_dir, "new_prd_sales"), batch)
     return _publish(spark, updated, f"{out}/new_prd_sales", schemas.NEW_PRD_SALES, ["crawling_date"])
+
+
+# -- reference SQL (DuckDB) ---------------------------------------------------------
+
+SCAN_CAPTURES_SQL = """
+SELECT DISTINCT ON (capture_id) * FROM captures
+WHERE kind IN ('listing_json', 'listing_html', 'product', 'chart', 'review', 'sellers', 'store', 'category')
+  AND url IS NOT NULL AND captured_at IS NOT NULL AND (chart_range IS NULL OR chart_range BETWEEN 0 AND 3)"""

@@ -17,9 +17,12 @@ from shoptrail.sources.tables import distinct_captures, read_captures, read_tabl
 DEFAULT_BASE_URL = "https://search.shopping.test/api/search/category/"
 
 
-def _same_run(a: DataFrame, b: DataFrame) -> list:
-    """Join condition on the run key; NULL key parts match each other."""
-    return [a[c].eqNullSafe(b[c]) for c in L.RUN]
+def _join_on_run(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
+    """Join on the run key with NULL key parts matching; keeps ``left``'s key columns."""
+    renamed = right.select(*[F.col(c).alias(f"_run_{c}") for c in L.RUN],
+                           *[c for c in right.columns if c not in L.RUN])
+    cond = [left[c].eqNullSafe(renamed[f"_run_{c}"]) for c in L.RUN]
+    return left.join(renamed, cond, how).drop(*[f"_run_{c}" for c in L.RUN])
 
 
 def response_status(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -80,9 +83,7 @@ def page_count(spark: SparkSession, tables_dir: str, paging_size: int = L.PAGING
         .groupBy(*L.RUN)
         .agg(F.min_by("total", "page_index").alias("total"))
     )
-    joined = runs.join(totals, _same_run(runs, totals), "left").select(
-        *[runs[c] for c in L.RUN], totals["total"]
-    )
+    joined = _join_on_run(runs, totals, "left")
     return joined.withColumn("n_pages", L.page_count("total", paging_size, page_limit))
 
 
@@ -221,8 +222,7 @@ def capture_health_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     accepted = L.with_json_shape(L.accepted_pages(labelled))
     acc = accepted.groupBy(*L.RUN).agg(F.count(F.lit(1)).alias("accepted_pages"))
     kept = L.kept_pages(accepted).groupBy(*L.RUN).agg(F.count(F.lit(1)).alias("kept_pages"))
-    out = per_run.join(acc, _same_run(per_run, acc), "left").drop(*[acc[c] for c in L.RUN])
-    out = out.join(kept, _same_run(out, kept), "left").drop(*[kept[c] for c in L.RUN])
+    out = _join_on_run(_join_on_run(per_run, acc, "left"), kept, "left")
     return out.select(
         *L.RUN, "captures", "ok_captures", "blocked", "gateway_errors", "pages_tried",
         F.coalesce("accepted_pages", F.lit(0)).cast("long").alias("accepted_pages"),
@@ -290,3 +290,153 @@ def listing_weekly_snapshot(spark: SparkSession, tables_dir: str, out_dir: str |
 def read_snapshot(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a written snapshot back with its declared types (``week`` stays text)."""
     return spark.read.schema(schema).parquet(path).select(*SNAPSHOT_COLUMNS)
+
+
+# -- reference SQL (DuckDB) ---------------------------------------------------------
+# Independent statements of what the listing jobs return, over the tables
+# registered as views by name.  Page checks use plain text patterns, which is
+# enough for the simple block and gateway pages; tests compare the jobs with them.
+
+_NUMERIC_JSON = "('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE')"
+
+
+def listing_flow_sql(kinds: tuple[str, ...] = L.LISTING_KINDS) -> str:
+    """CTEs ``labelled``, ``accepted``, ``kept`` and ``products`` for listing captures of ``kinds``."""
+    kind_list = ", ".join(f"'{k}'" for k in kinds)
+    return f"""
+WITH c AS (SELECT DISTINCT ON (capture_id) * FROM captures),
+labelled AS (
+  SELECT *, CASE
+    WHEN status IS NULL OR status <> 200 THEN 'http_error'
+    WHEN body IS NULL OR body = '' THEN 'empty'
+    WHEN regexp_extract(body, '<title[^>]*>([^<]*)</title>', 1)
+         IN ('504 Gateway Timeout', 'ERROR: The requested URL could not be retrieved') THEN 'gateway_error'
+    WHEN regexp_extract(body, '<div class="head">([^<]*)</div>', 1)
+         IN ('비정상적 요청이 감지되었습니다.', '부적절한 요청입니다.')
+      OR regexp_extract(body, '<div class="desc">([^<]*)</div>', 1)
+         = '부적절한 요청으로 서비스 연결이 일시적으로 제한 되었습니다.' THEN 'blocked'
+    WHEN kind = 'listing_html' AND NOT regexp_matches(body, '<span[^>]*class="[^"]*subFilter_num') THEN 'no_counter'
+    WHEN kind = 'listing_json' AND NOT json_valid(body) THEN 'invalid_json'
+    ELSE 'ok' END AS status_label,
+    CASE WHEN kind = 'listing_json' AND json_valid(body) THEN body END AS jbody
+  FROM c),
+accepted AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY run_id, category_id, product_set, page_index
+                                 ORDER BY attempt NULLS LAST, captured_at, capture_id) AS rn
+    FROM labelled WHERE kind IN ({kind_list}) AND status_label = 'ok')
+  WHERE rn = 1),
+usable AS (
+  SELECT * FROM accepted
+  WHERE page_index BETWEEN 1 AND (CASE WHEN kind = 'listing_json' THEN 10 ELSE 21 END)
+    AND (kind <> 'listing_json' OR (json_type(jbody, '$.shoppingResult.total') IN {_NUMERIC_JSON}
+                                    AND json_type(jbody, '$.shoppingResult.products') = 'ARRAY'))),
+kept AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY run_id, category_id, product_set
+                                               ORDER BY page_index) AS k FROM usable)
+  WHERE page_index = k),
+products AS (
+  SELECT a.capture_id, a.run_id, a.category_id, a.product_set, a.page_index, CAST(g.i AS INTEGER) AS pos,
+    CASE WHEN json_type(a.jbody, '$.shoppingResult.total') IN {_NUMERIC_JSON}
+         THEN CAST(json_extract(a.jbody, '$.shoppingResult.total') AS BIGINT) END AS total,
+    json_extract_string(e.p, '$.id') AS product_id,
+    json_extract_string(e.p, '$.productTitle') AS title,
+    CASE WHEN json_type(e.p, '$.price') IN {_NUMERIC_JSON} THEN CAST(json_extract(e.p, '$.price') AS BIGINT)
+         WHEN json_type(e.p, '$.price') = 'VARCHAR'
+              AND regexp_matches(trim(replace(json_extract_string(e.p, '$.price'), ',', '')), '^[0-9]+$')
+         THEN TRY_CAST(trim(replace(json_extract_string(e.p, '$.price'), ',', '')) AS BIGINT) END AS price,
+    e.p AS product, a.captured_at
+  FROM (SELECT * FROM accepted WHERE json_type(jbody, '$.shoppingResult.products') = 'ARRAY') a,
+    LATERAL (SELECT unnest(generate_series(1, json_array_length(a.jbody, '$.shoppingResult.products')::BIGINT)) AS i) g,
+    LATERAL (SELECT json_extract(a.jbody, '$.shoppingResult.products[' || (g.i - 1) || ']')::VARCHAR AS p) e)
+"""
+
+
+RESPONSE_STATUS_SQL = listing_flow_sql() + "SELECT capture_id, kind, status_label FROM labelled"
+
+ACCEPTED_ATTEMPT_SQL = listing_flow_sql() + """
+SELECT run_id, category_id, product_set, page_index, capture_id, attempt FROM accepted"""
+
+VALID_PAGE_PREFIX_SQL = listing_flow_sql() + """
+SELECT run_id, category_id, product_set, page_index, capture_id FROM kept"""
+
+LISTING_PRODUCTS_SQL = listing_flow_sql() + """
+SELECT capture_id, run_id, category_id, product_set, page_index, pos, total, product_id, title, price, product
+FROM products"""
+
+CRAWL_DATE_STAMP_SQL = """
+WITH c AS (SELECT DISTINCT ON (capture_id) * FROM captures),
+runs AS (SELECT run_id, category_id, product_set, max(captured_at) AS t FROM c
+         WHERE kind IN ('listing_json', 'listing_html') GROUP BY ALL)
+SELECT c.capture_id, c.kind,
+  CASE WHEN c.kind IN ('listing_json', 'listing_html') THEN r.t END AS crawl_ts,
+  CAST(CASE WHEN c.kind IN ('listing_json', 'listing_html') THEN r.t ELSE c.captured_at END AS DATE) AS crawl_date
+FROM c LEFT JOIN runs r
+  ON c.kind IN ('listing_json', 'listing_html') AND c.run_id IS NOT DISTINCT FROM r.run_id
+ AND c.category_id IS NOT DISTINCT FROM r.category_id AND c.product_set IS NOT DISTINCT FROM r.product_set"""
+
+PAGE_COUNT_SQL = listing_flow_sql() + f"""
+, runs AS (SELECT DISTINCT run_id, category_id, product_set FROM labelled WHERE kind = 'listing_json'),
+t AS (SELECT run_id, category_id, product_set,
+             arg_min(CAST(json_extract(jbody, '$.shoppingResult.total') AS BIGINT), page_index) AS total
+      FROM accepted WHERE kind = 'listing_json' AND json_type(jbody, '$.shoppingResult.total') IN {_NUMERIC_JSON}
+      GROUP BY ALL)
+SELECT r.run_id, r.category_id, r.product_set, t.total,
+  CAST(LEAST(CEIL(t.total / 80.0), 10) AS INTEGER) AS n_pages
+FROM runs r LEFT JOIN t ON r.run_id IS NOT DISTINCT FROM t.run_id
+  AND r.category_id IS NOT DISTINCT FROM t.category_id AND r.product_set IS NOT DISTINCT FROM t.product_set"""
+
+PAGE_MANIFEST_SQL = """
+SELECT c.id, 'model' AS product_set, CAST(g.page_index AS INTEGER) AS page_index,
+  'https://search.shopping.test/api/search/category/' || c.ctg_param1 || '?catId=' || c.ctg_param2
+  || '&eq=&iq=&pagingIndex=' || g.page_index || '&pagingSize=80&productSet=model&sort=rel&viewType=list&xq=' AS url
+FROM (SELECT DISTINCT id, ctg_param1, ctg_param2 FROM categories WHERE product_set = 'model') c,
+     range(1, 11) g(page_index)"""
+
+LISTING_KEY_PROFILE_SQL = listing_flow_sql(("listing_json", "listing_html")) + """
+, keyed AS (SELECT unnest(json_keys(product)) AS key_name, product FROM products
+            WHERE json_type(product) = 'OBJECT'),
+typed AS (SELECT key_name, CASE json_type(product, '$."' || key_name || '"')
+    WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null'
+    WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' ELSE 'number' END AS t FROM keyed)
+SELECT key_name, count(*) AS products, string_agg(DISTINCT t, ',' ORDER BY t) AS types
+FROM typed GROUP BY key_name"""
+
+CAPTURE_HEALTH_REPORT_SQL = listing_flow_sql() + """
+, per_run AS (
+  SELECT run_id, category_id, product_set, count(*) AS captures,
+    count(*) FILTER (WHERE status_label = 'ok') AS ok_captures,
+    count(*) FILTER (WHERE status_label = 'blocked') AS blocked,
+    count(*) FILTER (WHERE status_label = 'gateway_error') AS gateway_errors,
+    count(DISTINCT page_index) AS pages_tried, max(attempt) AS max_attempt,
+    min(captured_at) AS first_at, max(captured_at) AS last_at
+  FROM labelled WHERE kind IN ('listing_json', 'listing_html') GROUP BY ALL),
+acc AS (SELECT run_id, category_id, product_set, count(*) AS n FROM accepted GROUP BY ALL),
+kep AS (SELECT run_id, category_id, product_set, count(*) AS n FROM kept GROUP BY ALL)
+SELECT p.run_id, p.category_id, p.product_set, p.captures, p.ok_captures, p.blocked, p.gateway_errors,
+  p.pages_tried, coalesce(a.n, 0) AS accepted_pages, coalesce(k.n, 0) AS kept_pages,
+  p.max_attempt, p.first_at, p.last_at
+FROM per_run p
+LEFT JOIN acc a ON p.run_id IS NOT DISTINCT FROM a.run_id AND p.category_id IS NOT DISTINCT FROM a.category_id
+  AND p.product_set IS NOT DISTINCT FROM a.product_set
+LEFT JOIN kep k ON p.run_id IS NOT DISTINCT FROM k.run_id AND p.category_id IS NOT DISTINCT FROM k.category_id
+  AND p.product_set IS NOT DISTINCT FROM k.product_set"""
+
+_SNAPSHOT_SELECT = """
+, crawl AS (SELECT run_id, category_id, product_set, max(captured_at) AS crawling_date
+            FROM labelled WHERE kind = 'listing_json' GROUP BY ALL),
+names AS (SELECT id, product_set, min(ctg_name_eng) AS category, min(ctg_fullname) AS ctg_fullname
+          FROM categories GROUP BY ALL),
+snap AS (
+  SELECT p.run_id, p.category_id, p.product_set, n.category, n.ctg_fullname,
+    CAST(year(cr.crawling_date) AS INTEGER) AS year,
+    lpad(CAST(weekofyear(cr.crawling_date) AS VARCHAR), 2, '0') AS week,
+    CAST(cr.crawling_date AS DATE) AS day, p.page_index, p.pos, p.product_id, p.product, cr.crawling_date
+  FROM products p
+  JOIN kept k ON p.capture_id = k.capture_id
+  JOIN crawl cr ON p.run_id IS NOT DISTINCT FROM cr.run_id AND p.category_id IS NOT DISTINCT FROM cr.category_id
+    AND p.product_set IS NOT DISTINCT FROM cr.product_set
+  LEFT JOIN names n ON n.id = p.category_id AND n.product_set = p.product_set)
+"""
+
+LISTING_WEEKLY_SNAPSHOT_SQL = listing_flow_sql(("listing_json",)) + _SNAPSHOT_SELECT + "SELECT * FROM snap"

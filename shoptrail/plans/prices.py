@@ -37,3 +37,18 @@ def price_gap_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
 def weekly_price_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lowest prices of each stored product summarised by ISO week."""
     return PR.weekly_summary(read_table(spark, tables_dir, "lowest_price_info"))
+
+
+# -- reference SQL (DuckDB) ---------------------------------------------------------
+
+PRICE_GAP_FILL_SQL = """
+WITH d AS (SELECT id, date, min(lowest_price) AS p FROM lowest_price_info GROUP BY ALL),
+s AS (SELECT id, date, p, lead(date) OVER (PARTITION BY id ORDER BY date) AS nd FROM d)
+SELECT id, CAST(s.date + CAST(g.k AS INTEGER) AS DATE) AS date, p AS lowest_price, g.k > 0 AS imputed
+FROM s, LATERAL (SELECT unnest(range(0, coalesce(s.nd - s.date, 1))) AS k) g"""
+
+WEEKLY_PRICE_SUMMARY_SQL = """
+SELECT id, CAST(isoyear(date) AS INTEGER) AS iso_year, CAST(weekofyear(date) AS INTEGER) AS iso_week,
+  min(lowest_price) AS min_price, max(lowest_price) AS max_price,
+  CAST(count(DISTINCT date) AS INTEGER) AS days, min(date) AS first_date, max(date) AS last_date
+FROM lowest_price_info GROUP BY ALL"""

@@ -36,3 +36,13 @@ def review_cursor(spark: SparkSession, tables_dir: str) -> DataFrame:
 def product_review_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored reviews summarised per product."""
     return R.summary(read_table(spark, tables_dir, "prd_review_info"))
+
+
+# -- reference SQL (DuckDB) ---------------------------------------------------------
+
+PRODUCT_REVIEW_SUMMARY_SQL = """
+SELECT prd_id, count(*) AS reviews, count(review_rate) AS rated, avg(CAST(review_rate AS DOUBLE)) AS avg_rate,
+  count(*) FILTER (WHERE review_image = 1) AS with_image,
+  min(review_registration_date) FILTER (WHERE review_registration_date <> DATE '1900-01-01') AS first_review,
+  max(review_registration_date) FILTER (WHERE review_registration_date <> DATE '1900-01-01') AS last_review
+FROM prd_review_info GROUP BY prd_id"""

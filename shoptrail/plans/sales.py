@@ -60,3 +60,19 @@ def targets(product_info: DataFrame, offset: int = RESUME_OFFSET) -> DataFrame:
 def sales_targets(spark: SparkSession, tables_dir: str, offset: int = RESUME_OFFSET) -> DataFrame:
     """Stored products to visit for sales counts, in id order, after a resume offset."""
     return targets(read_table(spark, tables_dir, "product_info"), offset).orderBy("id")
+
+
+# -- reference SQL (DuckDB) ---------------------------------------------------------
+
+SALES_TARGETS_SQL = "SELECT id, url FROM product_info ORDER BY id OFFSET 400"
+
+STORE_SALES_SQL = r"""
+WITH c AS (SELECT DISTINCT ON (capture_id) * FROM captures WHERE kind = 'store' AND status = 200),
+s AS (SELECT capture_id, url, CAST(captured_at AS DATE) AS capture_date,
+             regexp_extract_all(body, '<script[^>]*>([\s\S]*?)</script>', 1) AS scripts FROM c),
+j AS (SELECT *, regexp_extract(scripts[2], '\{[\s\S]*\}') AS js FROM s),
+v AS (SELECT capture_id, url, capture_date,
+        CASE WHEN json_valid(js) THEN TRY_CAST(json_extract(js, '$.product.A.saleAmount.recentSaleCount') AS BIGINT) END AS sales_3days,
+        CASE WHEN json_valid(js) THEN TRY_CAST(json_extract(js, '$.product.A.saleAmount.cumulationSaleCount') AS BIGINT) END AS sales_6months
+      FROM j)
+SELECT * FROM v WHERE sales_3days IS NOT NULL AND sales_6months IS NOT NULL"""

@@ -34,3 +34,9 @@ def random_token(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFr
     )
     draw = F.xxhash64(F.lit(seed), F.col("_file"), F.col("_row"))
     return tokens.orderBy(draw, "_file", "_row").limit(1).select("sbth", "updated_at")
+
+
+# -- reference SQL (DuckDB) ---------------------------------------------------------
+
+LATEST_TOKEN_SQL = """
+SELECT sbth, updated_at FROM request_tokens ORDER BY updated_at DESC NULLS LAST, sbth LIMIT 1"""

@@ -95,7 +95,11 @@ def extract_pages(batch: DataFrame) -> dict[str, DataFrame]:
         "chart_range", "tooltips",
     )
     parsed = parse_and_label(pages)
-    products = parsed.where(F.col("kind") == "product").withColumn("reject_reason", P.reject_reason())
+    products = (
+        parsed.where(F.col("kind") == "product")
+        .drop("product_url", "option_name", "chart_range", "tooltips")
+        .withColumn("reject_reason", P.reject_reason())
+    )
     accepted = products.where(F.col("reject_reason").isNull())
     ok = F.col("status") == 200
     charts = parsed.where((F.col("kind") == "chart") & ok)
