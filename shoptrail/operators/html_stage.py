@@ -289,6 +289,20 @@ def _parse_batches(batches: Iterator[pa.RecordBatch], keep_body: bool) -> Iterat
         )
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when its scan has fewer splits.
+
+    A few large capture files (one row group each) scan as a handful of
+    tasks, which would leave the Python stage on a handful of cores.  With
+    many splits, as on a large table, the input is left as it is and nothing
+    is shuffled.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def parse_pages(captures: DataFrame, keep_body: bool = False) -> DataFrame:
     """Add the parsed ``page`` struct; ``body`` is dropped unless ``keep_body``.
 
@@ -297,4 +311,4 @@ def parse_pages(captures: DataFrame, keep_body: bool = False) -> DataFrame:
     """
     fields = [f for f in captures.schema.fields if keep_body or f.name != "body"]
     out_schema = T.StructType(fields + [T.StructField("page", PAGE)])
-    return captures.mapInArrow(functools.partial(_parse_batches, keep_body=keep_body), out_schema)
+    return spread(captures).mapInArrow(functools.partial(_parse_batches, keep_body=keep_body), out_schema)

@@ -26,28 +26,57 @@ def _tick_month_day(tick: Column) -> tuple[Column, Column]:
 
 
 def _date_in_year(year: Column, month: Column, day: Column) -> Column:
-    text = F.format_string("%04d-%02d-%02d", year, month, day)
+    text = F.concat_ws("-", F.lpad(year.cast("string"), 4, "0"), F.lpad(month.cast("string"), 2, "0"),
+                       F.lpad(day.cast("string"), 2, "0"))
     return F.try_to_date(text, "yyyy-MM-dd")
 
 
+def _is_leap_day(month: Column, day: Column) -> Column:
+    return (month == 2) & (day == 29)
+
+
 def latest_on_or_before(tick: Column, anchor: Column) -> Column:
-    """The latest valid date with the tick's month and day on or before ``anchor``."""
+    """The latest valid date with the tick's month and day on or before ``anchor``.
+
+    Any other day is this year's or last year's; only 29 February may need a
+    search back to the last leap year.
+    """
     month, day = _tick_month_day(tick)
-    candidates = F.transform(
-        F.sequence(F.lit(0), F.lit(_YEARS)),
-        lambda k: _date_in_year(F.year(anchor) - k, month, day),
+    this_year = _date_in_year(F.year(anchor), month, day)
+    last_year = _date_in_year(F.year(anchor) - 1, month, day)
+    leap = F.try_element_at(
+        F.filter(
+            F.transform(F.sequence(F.lit(0), F.lit(_YEARS)),
+                        lambda k: _date_in_year(F.year(anchor) - k, month, day)),
+            lambda d: d <= anchor,
+        ),
+        F.lit(1),
+    )
+    return (
+        F.when(_is_leap_day(month, day), leap)
+        .when(this_year <= anchor, this_year)
+        .otherwise(last_year)
     )
-    return F.try_element_at(F.filter(candidates, lambda d: d <= anchor), F.lit(1))
 
 
 def first_after(tick: Column, anchor: Column) -> Column:
     """The first valid date with the tick's month and day after ``anchor``."""
     month, day = _tick_month_day(tick)
-    candidates = F.transform(
-        F.sequence(F.lit(0), F.lit(_YEARS)),
-        lambda k: _date_in_year(F.year(anchor) + k, month, day),
+    this_year = _date_in_year(F.year(anchor), month, day)
+    next_year = _date_in_year(F.year(anchor) + 1, month, day)
+    leap = F.try_element_at(
+        F.filter(
+            F.transform(F.sequence(F.lit(0), F.lit(_YEARS)),
+                        lambda k: _date_in_year(F.year(anchor) + k, month, day)),
+            lambda d: d > anchor,
+        ),
+        F.lit(1),
+    )
+    return (
+        F.when(_is_leap_day(month, day), leap)
+        .when(this_year > anchor, this_year)
+        .otherwise(next_year)
     )
-    return F.try_element_at(F.filter(candidates, lambda d: d > anchor), F.lit(1))
 
 
 def chart_points(charts: DataFrame) -> DataFrame:

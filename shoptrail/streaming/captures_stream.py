@@ -88,13 +88,17 @@ def _read_state(spark: SparkSession, root: str, name: str, schema) -> DataFrame:
 # -- incremental merge of the five stored tables -------------------------------------
 
 
-def extract_pages(batch: DataFrame) -> dict[str, DataFrame]:
-    """Compact rows a batch of captures contributes to the stored tables."""
+def parse_batch(batch: DataFrame) -> DataFrame:
+    """A batch's product, chart, review, seller and store pages, parsed and labelled."""
     pages = batch.where(F.col("kind").isin(*PAGE_KINDS)).select(
         "capture_id", "kind", "status", "body", "url", "captured_at", "product_url", "option_name",
         "chart_range", "tooltips",
     )
-    parsed = parse_and_label(pages)
+    return parse_and_label(pages)
+
+
+def extract_pages(parsed: DataFrame) -> dict[str, DataFrame]:
+    """Compact rows a parsed batch contributes to the stored tables."""
     products = (
         parsed.where(F.col("kind") == "product")
         .drop("product_url", "option_name", "chart_range", "tooltips")
@@ -164,7 +168,8 @@ def incremental_capture_ingest(spark: SparkSession, tables_dir: str, out_dir: st
     state_root = f"{out}/state"
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        parsed = batch.persist()
+        # Seven state tables come from one parse of the batch.
+        parsed = parse_batch(batch).persist()
         try:
             for name, rows in extract_pages(parsed).items():
                 write_table(rows, _batch_dir(f"{state_root}/{name}", batch_id))
@@ -211,7 +216,7 @@ def latest_version(spark: SparkSession, out: str) -> str | None:
 def _state_schemas(spark: SparkSession) -> dict:
     """Schemas of the extracted-state tables, taken from the extraction plan itself."""
     empty = spark.createDataFrame([], schemas.CAPTURES)
-    return {name: df.schema for name, df in extract_pages(empty).items()}
+    return {name: df.schema for name, df in extract_pages(parse_batch(empty)).items()}
 
 
 # -- streaming listing snapshot ------------------------------------------------------
