@@ -167,7 +167,8 @@ def page_count(total: str, paging_size: int = PAGING_SIZE, page_limit: int = API
     quotient = F.expr(f"`{total}` div {paging_size}")
     remainder = F.expr(f"`{total}` % {paging_size}")
     ceiling = quotient + F.when((F.col(total) > 0) & (remainder != 0), F.lit(1)).otherwise(F.lit(0))
-    return F.least(ceiling, F.lit(page_limit)).cast("int")
+    # least() skips NULLs, so a missing total is carried through explicitly.
+    return F.when(F.col(total).isNotNull(), F.least(ceiling, F.lit(page_limit))).cast("int")
 
 
 def entries_with_items(pages: DataFrame) -> DataFrame:

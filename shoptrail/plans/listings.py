@@ -382,7 +382,7 @@ t AS (SELECT run_id, category_id, product_set,
       FROM accepted WHERE kind = 'listing_json' AND json_type(jbody, '$.shoppingResult.total') IN {_NUMERIC_JSON}
       GROUP BY ALL)
 SELECT r.run_id, r.category_id, r.product_set, t.total,
-  CAST(LEAST(CEIL(t.total / 80.0), 10) AS INTEGER) AS n_pages
+  CAST(CASE WHEN t.total IS NOT NULL THEN LEAST(CEIL(t.total / 80.0), 10) END AS INTEGER) AS n_pages
 FROM runs r LEFT JOIN t ON r.run_id IS NOT DISTINCT FROM t.run_id
   AND r.category_id IS NOT DISTINCT FROM t.category_id AND r.product_set IS NOT DISTINCT FROM t.product_set"""
 
