@@ -5,11 +5,12 @@ category in one product set.  Its pages are fetched with retries; the first ok
 attempt of a page is accepted, and a run is only trusted up to its first
 missing or unusable page.
 
-Scale notes: every per-run step is keyed by the run, so the listing captures
-are hash-partitioned by run once and the per-page aggregation, the page-prefix
-window and the per-run crawl time all reuse that partitioning.  A run holds a
-bounded number of pages (page limit x attempts), so no group grows with the
-table even when one category holds a large share of all captures.
+Scale notes: the winner of each page is picked with ``min_by`` and map-side
+partial aggregation, so many attempts of one page (or one very large run)
+are reduced before the shuffle; the per-run window then sees at most one row
+per page within the page limit (10 or 21), and the run's end time is a
+partially aggregated maximum.  No step gathers a run's raw captures in one
+task, even when one category or run holds a large share of all captures.
 """
 
 from __future__ import annotations
@@ -55,18 +56,16 @@ def json_number_or_digits(v: Column) -> Column:
 
 
 def labelled_listings(captures: DataFrame, kinds=LISTING_KINDS) -> DataFrame:
-    """Listing captures of ``kinds`` with their status label, clustered by run.
+    """Listing captures of ``kinds`` with their status label.
 
-    The HTML stage runs map-side, before the one shuffle by run; browser pages
-    drop their body there (their fields are in ``page``), API pages keep it for
-    the JVM-side JSON steps.  Every per-page and per-run step downstream reuses
-    this partitioning, and branches that start from it share the shuffle.
+    The HTML stage runs map-side, before any shuffle; browser pages drop their
+    body there (their fields are in ``page``), API pages keep it for the
+    JVM-side JSON steps.
     """
     pruned = captures.where(F.col("kind").isin(*kinds)).select(*LISTING_COLUMNS)
-    labelled = parse_and_label(pruned, keep_body=True).withColumn(
+    return parse_and_label(pruned, keep_body=True).withColumn(
         "body", F.when(F.col("kind") == "listing_json", F.col("body"))
     )
-    return labelled.repartition(*RUN)
 
 
 def accepted_pages(labelled: DataFrame) -> DataFrame:
@@ -74,8 +73,7 @@ def accepted_pages(labelled: DataFrame) -> DataFrame:
 
     Ties on attempt go to the earliest ``(captured_at, capture_id)``; failed
     attempts never win.  The winner is chosen with ``min_by`` over an explicit
-    order, so repeated deliveries (identical copies) cannot change it.  The
-    input is expected clustered by run (see ``labelled_listings``).
+    order, so repeated deliveries (identical copies) cannot change it.
     """
     ok = labelled.where(F.col("status_label") == "ok")
     order = F.struct(
@@ -126,6 +124,8 @@ def kept_pages(accepted: DataFrame, api_limit: int = API_PAGE_LIMIT,
     usable = F.col("page_index").between(F.lit(1), limit) & (
         (F.col("kind") != "listing_json") | (F.col("total_is_number") & F.col("products").isNotNull())
     )
+    # After the filter a run has at most ``limit`` accepted pages, so the
+    # window partition of even the largest run stays tiny.
     w = Window.partitionBy(*RUN).orderBy("page_index")
     return (
         accepted.where(usable)
@@ -135,11 +135,23 @@ def kept_pages(accepted: DataFrame, api_limit: int = API_PAGE_LIMIT,
     )
 
 
-def run_crawl_time(listings: DataFrame) -> DataFrame:
-    """Latest ``captured_at`` of each run over all its listing captures, failed ones included."""
+def run_crawl_time(captures: DataFrame, kinds=LISTING_KINDS) -> DataFrame:
+    """Latest ``captured_at`` of each run over all its listing captures, failed ones included.
+
+    Needs no page content: it reads five columns straight from the scan.
+    """
+    listings = captures.where(F.col("kind").isin(*kinds)).select(*RUN, "captured_at")
     return listings.groupBy(*RUN).agg(F.max("captured_at").alias("crawling_date"))
 
 
+def join_on_run(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
+    """Join on the run key with NULL key parts matching; keeps ``left``'s key columns."""
+    renamed = right.select(*[F.col(c).alias(f"_run_{c}") for c in RUN],
+                           *[c for c in right.columns if c not in RUN])
+    cond = [left[c].eqNullSafe(renamed[f"_run_{c}"]) for c in RUN]
+    return left.join(renamed, cond, how).drop(*[f"_run_{c}" for c in RUN])
+
+
 def explode_products(pages: DataFrame) -> DataFrame:
     """One row per element of ``products``, 1-based ``pos``, with id, title, price and text.
 

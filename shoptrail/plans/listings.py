@@ -17,14 +17,6 @@ from shoptrail.sources.tables import distinct_captures, read_captures, read_tabl
 DEFAULT_BASE_URL = "https://search.shopping.test/api/search/category/"
 
 
-def _join_on_run(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
-    """Join on the run key with NULL key parts matching; keeps ``left``'s key columns."""
-    renamed = right.select(*[F.col(c).alias(f"_run_{c}") for c in L.RUN],
-                           *[c for c in right.columns if c not in L.RUN])
-    cond = [left[c].eqNullSafe(renamed[f"_run_{c}"]) for c in L.RUN]
-    return left.join(renamed, cond, how).drop(*[f"_run_{c}" for c in L.RUN])
-
-
 def response_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct capture labelled ok or by its first failure."""
     captures = read_captures(spark, tables_dir).select("capture_id", "kind", "status", "body")
@@ -83,7 +75,7 @@ def page_count(spark: SparkSession, tables_dir: str, paging_size: int = L.PAGING
         .groupBy(*L.RUN)
         .agg(F.min_by("total", "page_index").alias("total"))
     )
-    joined = _join_on_run(runs, totals, "left")
+    joined = L.join_on_run(runs, totals, "left")
     return joined.withColumn("n_pages", L.page_count("total", paging_size, page_limit))
 
 
@@ -222,7 +214,7 @@ def capture_health_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     accepted = L.with_json_shape(L.accepted_pages(labelled))
     acc = accepted.groupBy(*L.RUN).agg(F.count(F.lit(1)).alias("accepted_pages"))
     kept = L.kept_pages(accepted).groupBy(*L.RUN).agg(F.count(F.lit(1)).alias("kept_pages"))
-    out = _join_on_run(_join_on_run(per_run, acc, "left"), kept, "left")
+    out = L.join_on_run(L.join_on_run(per_run, acc, "left"), kept, "left")
     return out.select(
         *L.RUN, "captures", "ok_captures", "blocked", "gateway_errors", "pages_tried",
         F.coalesce("accepted_pages", F.lit(0)).cast("long").alias("accepted_pages"),
@@ -238,16 +230,17 @@ SNAPSHOT_COLUMNS = [
 ]
 
 
-def snapshot_rows(labelled: DataFrame, categories: DataFrame) -> DataFrame:
+def snapshot_rows(labelled: DataFrame, captures: DataFrame, categories: DataFrame) -> DataFrame:
     """Weekly snapshot rows from labelled listing API captures.
 
     Products of each run's kept pages, stamped with the run's end time (the
-    latest capture of the run, failed attempts included), its calendar year and
-    two-digit ISO week, and the category's names.
+    latest listing API capture of the run in ``captures``, failed attempts
+    included), its calendar year and two-digit ISO week, and the category's
+    names.
     """
     accepted = L.with_json_shape(L.accepted_pages(labelled))
     products = L.explode_products(L.kept_pages(accepted))
-    stamped = products.join(L.run_crawl_time(labelled), L.RUN, "left")
+    stamped = L.join_on_run(products, L.run_crawl_time(captures, kinds=("listing_json",)), "left")
     names = category_names(categories).select(
         F.col("id").alias("_id"), F.col("product_set").alias("_set"), "category", "ctg_fullname"
     )
@@ -278,7 +271,7 @@ def listing_weekly_snapshot(spark: SparkSession, tables_dir: str, out_dir: str |
     # Both outputs start from the same labelled pages: parse them once.
     labelled = L.labelled_listings(captures, kinds=("listing_json",)).persist()
     try:
-        rows = snapshot_rows(labelled, categories)
+        rows = snapshot_rows(labelled, captures, categories)
         write_snapshot(rows, f"{out}/snapshot", SNAPSHOT_PARTITIONS)
         finished = L.accepted_pages(labelled).select("category_id", "product_set")
         write_table(mark_done(categories, finished), f"{out}/categories")

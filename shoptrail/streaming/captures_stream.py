@@ -260,14 +260,15 @@ def streaming_listing_snapshot(spark: SparkSession, tables_dir: str, out_dir: st
     state_root = f"{out}/state/listing"
     snapshot_path = f"{out}/snapshot"
     state_schema = label_listing_batch(spark.createDataFrame([], schemas.CAPTURES)).schema
-    row_schema = snapshot_rows(spark.createDataFrame([], state_schema), categories).schema
+    empty_state = spark.createDataFrame([], state_schema)
+    row_schema = snapshot_rows(empty_state, empty_state, categories).schema
 
     def update(batch: DataFrame, batch_id: int) -> None:
         write_table(label_listing_batch(batch), _batch_dir(state_root, batch_id))
         state = _read_state(spark, f"{out}/state", "listing", state_schema)
         touched = batch.where(F.col("kind") == "listing_json").select(*L.RUN).distinct()
         runs_state = state.join(touched, [state[c].eqNullSafe(touched[c]) for c in L.RUN], "left_semi")
-        new_rows = snapshot_rows(runs_state.repartition(*L.RUN), categories)
+        new_rows = snapshot_rows(runs_state, runs_state, categories)
         current = _read_state(spark, out, "snapshot", row_schema).select(*row_schema.fieldNames())
         old_rows = current.join(touched, [current[c].eqNullSafe(touched[c]) for c in L.RUN], "left_semi")
         parts = old_rows.select(*SNAPSHOT_PARTITIONS).unionByName(new_rows.select(*SNAPSHOT_PARTITIONS)).distinct()
@@ -287,7 +288,7 @@ def streaming_listing_snapshot(spark: SparkSession, tables_dir: str, out_dir: st
         for row in emptied.select(*SNAPSHOT_PARTITIONS).collect():
             sub = "/".join(f"{c}={escape_partition_value(row[c])}" for c in SNAPSHOT_PARTITIONS)
             empty.write.mode("overwrite").parquet(f"{snapshot_path}/{sub}")
-        accepted = L.accepted_pages(state.repartition(*L.RUN)).select("category_id", "product_set")
+        accepted = L.accepted_pages(state).select("category_id", "product_set")
         write_table(mark_done(categories, accepted), f"{out}/categories/v={batch_id:012d}")
 
     _run_stream(stream_captures(spark, tables_dir, max_files_per_trigger), update, f"{out}/checkpoint")
