@@ -65,6 +65,16 @@ def breadcrumb_parts(c: Column | str) -> Column:
     return F.split(_col(c), ">", -1)
 
 
+# White space as Python's str.split sees it: ASCII space and controls, the
+# information separators, NEL, and every Unicode space, line and paragraph separator.
+WHITESPACE = r"[\s\x{1C}-\x{1F}\x{85}\p{Z}]"
+
+
+def trim_space(c: Column | str) -> Column:
+    """Remove white space of any kind (tabs, newlines, Unicode spaces) at both ends."""
+    return F.regexp_replace(_col(c), f"^{WHITESPACE}+|{WHITESPACE}+$", "")
+
+
 def strip_quotes(c: Column | str) -> Column:
     """Delete every ASCII single and double quote."""
     return F.translate(_col(c), "'\"", "")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.functions.columns import strip_digits
+from shoptrail.functions.columns import strip_digits, trim_space
 
 WORKLIST_COLUMNS = ["id", "product_set", "is_done", "ctg_name_eng", "ctg_fullname", "ctg_param1", "ctg_param2"]
 
@@ -60,7 +60,7 @@ def leaves(pages: DataFrame) -> DataFrame:
     """
     base = pages.where(F.col("page.is_leaf") & F.size("path").between(1, 3)).select(
         "capture_id", "run_id", "path", "url", "captured_at",
-        F.trim(F.col("page.label")).alias("label"),
+        trim_space(F.col("page.label")).alias("label"),
     )
     leaf_paths = base.select(F.col("run_id").alias("_run"), F.col("path").alias("_path")).distinct()
     covered = None

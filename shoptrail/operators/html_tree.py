@@ -23,13 +23,15 @@ CLOSES_P = frozenset(
 
 
 class Node:
-    __slots__ = ("tag", "attrs", "children", "parent")
+    __slots__ = ("tag", "attrs", "children", "parent", "index")
 
     def __init__(self, tag: str, attrs: dict[str, str | None], parent: "Node | None"):
         self.tag = tag
         self.attrs = attrs
         self.children: list[Node | str] = []
         self.parent = parent
+        # On the document node: elements by tag name, in document order.
+        self.index: dict[str, list[Node]] | None = None
 
     # -- attributes -------------------------------------------------------
     def get(self, name: str) -> str | None:
@@ -70,15 +72,20 @@ class Node:
     def matches(self, tag: str | None, prefix: str | None = None) -> bool:
         return (tag is None or self.tag == tag) and (prefix is None or self.has_class_prefix(prefix))
 
+    def _candidates(self, tag: str | None):
+        if self.index is not None and tag is not None:
+            return self.index.get(tag, ())
+        return self.elements()
+
     def find(self, tag: str | None, prefix: str | None = None, pred=None) -> "Node | None":
-        for node in self.elements():
+        for node in self._candidates(tag):
             if node.matches(tag, prefix) and (pred is None or pred(node)):
                 return node
         return None
 
     def find_all(self, tag: str | None, prefix: str | None = None, pred=None) -> list["Node"]:
         return [
-            n for n in self.elements() if n.matches(tag, prefix) and (pred is None or pred(n))
+            n for n in self._candidates(tag) if n.matches(tag, prefix) and (pred is None or pred(n))
         ]
 
     def child_elements(self) -> list["Node"]:
@@ -97,6 +104,7 @@ class _TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = Node("#document", {}, None)
+        self.root.index = {}
         self.stack = [self.root]
 
     def _close_to(self, index: int) -> None:
@@ -133,12 +141,15 @@ class _TreeBuilder(HTMLParser):
         parent = self.stack[-1]
         node = Node(tag, dict(attrs), parent)
         parent.children.append(node)
+        self.root.index.setdefault(tag, []).append(node)
         if tag not in VOID_TAGS:
             self.stack.append(node)
 
     def handle_startendtag(self, tag, attrs):
         parent = self.stack[-1]
-        parent.children.append(Node(tag, dict(attrs), parent))
+        node = Node(tag, dict(attrs), parent)
+        parent.children.append(node)
+        self.root.index.setdefault(tag, []).append(node)
 
     def handle_endtag(self, tag):
         i = self._open_index(tag)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.columns import (
     UNKNOWN_DATE,
+    WHITESPACE,
     marker_page,
     next_marker,
     rating,
@@ -14,9 +15,6 @@ from shoptrail.functions.columns import (
     strip_quotes,
 )
 
-# White space as Python's str.split sees it: ASCII space and controls, the
-# information separators, NEL, and every Unicode space, line and paragraph separator.
-WHITESPACE = r"[\s\x{1C}-\x{1F}\x{85}\p{Z}]+"
 
 REVIEW_KEY = [
     "prd_id", "user_id", "review_registration_date", "review_prd_option", "review_title", "review_text",
@@ -81,5 +79,5 @@ def summary(reviews: DataFrame) -> DataFrame:
 
 def review_words(text: Column) -> Column:
     """Distinct lower-cased words of a review, split on any Unicode white space."""
-    pieces = F.split(text, WHITESPACE, -1)
+    pieces = F.split(text, WHITESPACE + "+", -1)
     return F.array_distinct(F.filter(F.transform(pieces, lambda w: F.lower(w)), lambda w: w != ""))

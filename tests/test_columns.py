@@ -74,3 +74,7 @@ def test_whitespace_split_and_case(spark):
     text = "Good　good Nice\n\tNICE!  x"
     got = one(spark, review_words, text)
     assert sorted(got) == sorted(["good", "nice", "nice!", "x"])
+
+
+def test_trim_space_removes_any_white_space(spark):
+    assert one(spark, C.trim_space, "\n\t 사료 12　 ") == "사료 12"
