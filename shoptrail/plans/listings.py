@@ -89,12 +89,9 @@ def page_manifest(spark: SparkSession, tables_dir: str, product_set: str = "mode
         .select("id", "ctg_param1", "ctg_param2")
         .distinct()
     )
-    pages = F.explode(F.sequence(F.lit(1), F.lit(page_limit))) if page_limit >= 1 else None
-    if pages is None:
-        return cats.select("id", F.lit(product_set).alias("product_set"),
-                           F.lit(None).cast("int").alias("page_index"),
-                           F.lit(None).cast("string").alias("url")).where(F.lit(False))
-    expanded = cats.select("*", pages.alias("page_index"))
+    if page_limit < 1:
+        cats = cats.where(F.lit(False))
+    expanded = cats.select("*", F.explode(F.sequence(F.lit(1), F.lit(max(page_limit, 1)))).alias("page_index"))
     return expanded.select(
         "id",
         F.lit(product_set).alias("product_set"),
@@ -104,49 +101,46 @@ def page_manifest(spark: SparkSession, tables_dir: str, product_set: str = "mode
     )
 
 
+UNION_FIXED = [*L.RUN, "page_index", "pos", "capture_id"]
+# Variant types that keep a typed column; everything else is carried as JSON text.
+_SCALAR_TYPES = {"BIGINT": "bigint", "DOUBLE": "double", "FLOAT": "double", "BOOLEAN": "boolean",
+                 "STRING": "string", "DATE": "date"}
+
+
+def _spark_type(variant_type: str) -> str | None:
+    if variant_type in _SCALAR_TYPES:
+        return _SCALAR_TYPES[variant_type]
+    if variant_type.startswith("DECIMAL"):
+        return variant_type.lower()
+    return None
+
+
 def union_listing_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All listing products of every run as one wide table, a column per product key.
 
-    Keys missing from an element are NULL; repeated products stay.  The column
-    set is the merged schema of all elements (``schema_of_variant_agg``), the
-    only value brought to the Spark driver; it grows with the key vocabulary,
-    not with the data.  Mixed-type and nested keys are kept as JSON text.
+    Keys missing from an element are NULL; repeated products stay.  Each key's
+    type is the merged type of its values (``schema_of_variant_agg`` grouped by
+    key, so the work is distributed); only that key-to-type table reaches the
+    Spark driver, and it grows with the key vocabulary, not with the data.
+    Keys with one scalar type keep it; nested and mixed-type keys are JSON text.
     """
     accepted = _accepted(spark, tables_dir).where(F.col("kind") == "listing_json")
     products = L.explode_products(L.with_json_shape(accepted)).select(
-        *L.RUN, "page_index", "pos", "capture_id", "p"
-    ).where(F.schema_of_variant("p").startswith("OBJECT"))
-    schema = products.agg(F.schema_of_variant_agg("p")).first()[0]
-    if not schema or not schema.startswith("OBJECT<") or schema == "OBJECT<>":
-        return products.drop("p")
-    typed = products.withColumn("r", F.try_variant_get("p", "$", _flat_struct(schema)))
-    return typed.select(*L.RUN, "page_index", "pos", "capture_id", "r.*")
-
-
-def _flat_struct(object_schema: str) -> str:
-    """Turn ``OBJECT<a: BIGINT, b: VARIANT, c: OBJECT<...>>`` into a struct of scalars.
-
-    Scalars keep their type; nested and mixed-type values become strings.
-    """
-    inner = object_schema[len("OBJECT<"):-1]
-    fields, depth, start = [], 0, 0
-    for i, ch in enumerate(inner):
-        if ch in "<(":
-            depth += 1
-        elif ch in ">)":
-            depth -= 1
-        elif ch == "," and depth == 0:
-            fields.append(inner[start:i].strip())
-            start = i + 1
-    if inner.strip():
-        fields.append(inner[start:].strip())
-    parts = []
-    for field in fields:
-        name, _, typ = field.partition(": ")
-        name = name.strip("`")
-        scalar = typ in ("BIGINT", "DOUBLE", "BOOLEAN", "STRING", "DATE") or typ.startswith("DECIMAL")
-        parts.append(f"`{name.replace('`', '``')}`: {typ if scalar else 'STRING'}")
-    return "struct<" + ", ".join(parts) + ">"
+        *UNION_FIXED, F.try_variant_get("p", "$", "map<string, variant>").alias("m")
+    )
+    key_types = (
+        products.select(F.explode("m").alias("key", "value"))
+        .groupBy("key").agg(F.schema_of_variant_agg("value").alias("t"))
+        .collect()
+    )
+    columns = []
+    for row in sorted(key_types, key=lambda r: r["key"]):
+        value = F.col("m")[row["key"]]
+        spark_type = _spark_type(row["t"])
+        typed = F.try_variant_get(value, "$", spark_type) if spark_type else F.to_json(value)
+        name = row["key"] if row["key"] not in UNION_FIXED else f"product_{row['key']}"
+        columns.append(typed.alias(name))
+    return products.select(*UNION_FIXED, *columns)
 
 
 def listing_key_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
