@@ -45,3 +45,78 @@ def test_weekly_ranks_compare_with_previous_week(spark):
     got = sorted(tuple(r) for r in analytics.weekly_ranks(df).select(
         "iso_year", "iso_week", "best_rank", "runs", "prev_best_rank").collect())
     assert got == [(2024, 52, 5, 1, None), (2025, 1, 3, 2, 5)]
+
+
+def _listed_rows(spark, tables_dir):
+    from shoptrail.plans.listings import listing_products
+
+    return listing_products(spark, tables_dir)
+
+
+def test_approx_distinct_within_bound(spark):
+    from tests.conftest import data_root
+    from pyspark.sql import functions as F
+    from shoptrail.functions.columns import iso_week, iso_year
+    from shoptrail.operators import listings as L
+    from shoptrail.plans.analytics import _listed
+
+    tables = f"{data_root()}/sf0.01"
+    est = {(r[0], r[1], r[2], r[3]): (r[4], r[5])
+           for r in analytics.approx_distinct_listed_products(spark, tables).collect()}
+    exact = _listed(spark, tables).groupBy(
+        "category_id", "product_set", iso_year("captured_at"), iso_week("captured_at")
+    ).agg(F.count(F.lit(1)), F.count_distinct("product_id")).collect()
+    assert len(exact) == len(est)
+    for r in exact:
+        rows, products_est = est[(r[0], r[1], r[2], r[3])]
+        assert rows == r[4] and abs(products_est - r[5]) <= 0.05 * r[5]
+
+
+def test_approx_quantiles_take_the_closest_rank(spark):
+    from tests.conftest import data_root
+    from shoptrail.plans.analytics import _listed
+
+    tables = f"{data_root()}/sf0.1"
+    prices = {}
+    for r in _listed(spark, tables).where("price is not null").select("category_id", "price").collect():
+        prices.setdefault(r[0], []).append(r[1])
+    for r in analytics.approx_listing_price_quantiles(spark, tables).collect():
+        values = prices[r["category_id"]]
+        n = len(values)
+        assert r["n"] == n
+        for q, v in ((0.5, r["p50"]), (0.9, r["p90"])):
+            assert v in values
+            error = abs(sum(1 for x in values if x <= v) - q * n)
+            best = min(abs(sum(1 for x in values if x <= c) - q * n) for c in set(values))
+            # within the bound whenever some listed price meets it, else as close as any price
+            assert error <= max(0.01 * n, best)
+
+
+def test_identity_components_match_union_find(spark):
+    from tests.conftest import data_root
+    from shoptrail.operators import products as PRD
+    from shoptrail.plans.common import accepted_products
+    from shoptrail.plans.products import product_identity_components
+    from shoptrail.sources.tables import read_captures
+
+    tables = f"{data_root()}/odd"
+    edges = [(r[0], r[1]) for r in PRD.details(accepted_products(read_captures(spark, tables)))
+             .select("url", "name").collect() if r[0] is not None and r[1] is not None]
+    parent = {}
+
+    def find(x):
+        while parent.setdefault(x, x) != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for u, n in edges:
+        parent[find(("u", u))] = find(("n", n))
+    groups = {}
+    for u, n in edges:
+        groups.setdefault(find(("u", u)), (set(), set()))
+        groups[find(("u", u))][0].add(u)
+        groups[find(("u", u))][1].add(n)
+    want = {u: (min(us), len(us), len(ns)) for us, ns in groups.values() for u in us}
+    got = {r["url"]: (r["component"], r["urls"], r["names"]) for r in product_identity_components(spark, tables).collect()}
+    assert got == want
