@@ -55,6 +55,14 @@ def json_number_or_digits(v: Column) -> Column:
     )
 
 
+def product_set_filter(captures: DataFrame, product_set: str | None) -> DataFrame:
+    """Restrict captures to one product set (``model`` or ``checkout``); None keeps all.
+
+    The predicate is pushed into the Parquet scan.
+    """
+    return captures if product_set is None else captures.where(F.col("product_set") == product_set)
+
+
 def labelled_listings(captures: DataFrame, kinds=LISTING_KINDS) -> DataFrame:
     """Listing captures of ``kinds`` with their status label.
 

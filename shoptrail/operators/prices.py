@@ -79,23 +79,37 @@ def first_after(tick: Column, anchor: Column) -> Column:
     )
 
 
-def chart_points(charts: DataFrame) -> DataFrame:
+def chart_points(charts: DataFrame, year_rule: str = "latest") -> DataFrame:
     """Date and price of every chart point.
 
     Ticks are two points apart: point j is ``date1 + floor(j * days / 2)``.  A
     second tick reading ``1`` puts every point on date1.  Points without a
     price are dropped and the rest keep their j; charts whose ticks cannot be
     dated give no rows.
+
+    ``year_rule="latest"`` places tick 1 at its latest occurrence on or before
+    the capture day and tick 2 at its next occurrence after that.
+    ``year_rule="capture"`` gives both ticks the capture's year, as a naive
+    reading of the chart does (last year's ticks then land in the future).
     """
+    if year_rule not in ("latest", "capture"):
+        raise ValueError(f"unknown year_rule {year_rule!r}")
     tick1 = F.get(F.col("page.ticks"), 0)
     tick2 = F.get(F.col("page.ticks"), 1)
-    dated = charts.withColumn("date1", latest_on_or_before(tick1, F.to_date("captured_at")))
+    day = F.to_date("captured_at")
+    if year_rule == "capture":
+        first = _date_in_year(F.year(day), *_tick_month_day(tick1))
+        second = _date_in_year(F.year(day), *_tick_month_day(tick2))
+    else:
+        first = latest_on_or_before(tick1, day)
+        second = first_after(tick2, F.col("date1"))
+    dated = charts.withColumn("date1", first)
     dated = dated.withColumn("one", F.coalesce(tick2 == "1", F.lit(False))).withColumn(
-        "date2", F.when(~F.col("one"), first_after(tick2, F.col("date1")))
+        "date2", F.when(~F.col("one"), second)
     )
     dated = dated.where(F.col("date1").isNotNull() & (F.col("one") | F.col("date2").isNotNull()))
     points = dated.select("*", F.posexplode("tooltips").alias("j", "tip"))
-    offset = F.when(F.col("one"), F.lit(0)).otherwise(F.expr("(j * datediff(date2, date1)) div 2"))
+    offset = F.when(F.col("one"), F.lit(0)).otherwise(F.floor(F.col("j") * F.datediff("date2", "date1") / 2))
     return (
         points.withColumn("j", F.col("j").cast("int"))
         .withColumn("price", clean_number("tip"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shoptrail.functions.columns import iso_year as iso_year_of
 from shoptrail.functions.columns import listing_url, week_label
 from shoptrail.operators import listings as L
 from shoptrail.operators.categories import category_names, mark_done
@@ -39,9 +40,10 @@ def valid_page_prefix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.kept_pages(accepted).select(*L.PAGE_KEY, "capture_id")
 
 
-def listing_products(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per product element of each accepted listing API page."""
-    accepted = _accepted(spark, tables_dir).where(F.col("kind") == "listing_json")
+def listing_products(spark: SparkSession, tables_dir: str, product_set: str | None = None) -> DataFrame:
+    """One row per product element of each accepted listing API page (optionally of one product set)."""
+    captures = L.product_set_filter(read_captures(spark, tables_dir), product_set)
+    accepted = L.accepted_pages(L.labelled_listings(captures)).where(F.col("kind") == "listing_json")
     products = L.explode_products(L.with_json_shape(accepted))
     return products.select(
         "capture_id", *L.RUN, "page_index", "pos", "total", "product_id", "title", "price", "product"
@@ -224,13 +226,15 @@ SNAPSHOT_COLUMNS = [
 ]
 
 
-def snapshot_rows(labelled: DataFrame, captures: DataFrame, categories: DataFrame) -> DataFrame:
+def snapshot_rows(labelled: DataFrame, captures: DataFrame, categories: DataFrame,
+                  iso_year: bool = False) -> DataFrame:
     """Weekly snapshot rows from labelled listing API captures.
 
     Products of each run's kept pages, stamped with the run's end time (the
     latest listing API capture of the run in ``captures``, failed attempts
-    included), its calendar year and two-digit ISO week, and the category's
-    names.
+    included), its year and two-digit ISO week, and the category's names.
+    The year is the calendar year by default, so 2024-12-30 files under 2024,
+    week 01; ``iso_year=True`` uses the ISO week-based year (2025) instead.
     """
     accepted = L.with_json_shape(L.accepted_pages(labelled))
     products = L.explode_products(L.kept_pages(accepted))
@@ -245,14 +249,15 @@ def snapshot_rows(labelled: DataFrame, captures: DataFrame, categories: DataFram
     )
     return joined.select(
         *L.RUN, "category", "ctg_fullname",
-        F.year("crawling_date").alias("year"),
+        (iso_year_of("crawling_date") if iso_year else F.year("crawling_date")).alias("year"),
         week_label("crawling_date").alias("week"),
         F.to_date("crawling_date").alias("day"),
         "page_index", "pos", "product_id", "product", "crawling_date",
     )
 
 
-def listing_weekly_snapshot(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def listing_weekly_snapshot(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                            product_set: str | None = None, iso_year: bool = False) -> DataFrame:
     """Captured listing API pages as weekly snapshot rows, written and published.
 
     Writes the snapshot partitioned by product set, category, year, week and day
@@ -260,12 +265,12 @@ def listing_weekly_snapshot(spark: SparkSession, tables_dir: str, out_dir: str |
     finished categories marked done.  Returns the snapshot rows of this run.
     """
     out = out_dir or work_dir(spark, "listing_snapshot")
-    captures = read_captures(spark, tables_dir)
+    captures = L.product_set_filter(read_captures(spark, tables_dir), product_set)
     categories = read_table(spark, tables_dir, "categories")
     # Both outputs start from the same labelled pages: parse them once.
     labelled = L.labelled_listings(captures, kinds=("listing_json",)).persist()
     try:
-        rows = snapshot_rows(labelled, captures, categories)
+        rows = snapshot_rows(labelled, captures, categories, iso_year)
         write_snapshot(rows, f"{out}/snapshot", SNAPSHOT_PARTITIONS)
         finished = L.accepted_pages(labelled).select("category_id", "product_set")
         write_table(mark_done(categories, finished), f"{out}/categories")

@@ -11,15 +11,19 @@ from shoptrail.sources.tables import read_captures, read_table
 CHART_COLUMNS = ["capture_id", "kind", "body", "captured_at", "product_url", "chart_range", "tooltips"]
 
 
-def chart_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+def chart_points(spark: SparkSession, tables_dir: str, year_rule: str = "latest") -> DataFrame:
     """Dated, priced points of every ok-status chart capture, with the page's product name."""
     charts = ok_pages(read_captures(spark, tables_dir), "chart", CHART_COLUMNS)
-    return PR.chart_points(charts.withColumn("name", charts["page.float_name"]))
+    return PR.chart_points(charts.withColumn("name", charts["page.float_name"]), year_rule)
 
 
-def price_points(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every chart point dated from the chart's two axis ticks, with its price."""
-    return chart_points(spark, tables_dir).select(
+def price_points(spark: SparkSession, tables_dir: str, year_rule: str = "latest") -> DataFrame:
+    """Every chart point dated from the chart's two axis ticks, with its price.
+
+    ``year_rule`` chooses how ticks without a year are placed (see
+    :func:`shoptrail.operators.prices.chart_points`).
+    """
+    return chart_points(spark, tables_dir, year_rule).select(
         "capture_id", "product_url", "name", "chart_range", "j", "date", "price"
     )
 

@@ -94,6 +94,13 @@ def test_price_points_dates(spark, tables, ticks, tips, captured, want):
     assert [r["date"] for r in rows] == want
 
 
+def test_price_points_capture_year_rule(spark, tables):
+    caps = [P.capture(1, "chart", P.chart_page(["12.28", "01.01"]), captured_at=datetime(2024, 1, 5),
+                      tooltips=["1", "2", "3"], chart_range=0)]
+    rows = collect(prices.price_points(spark, tables(captures=caps), year_rule="capture"), ["j"])
+    assert [r["date"] for r in rows] == [date(2024, 12, 28), date(2024, 6, 30), date(2024, 1, 1)]
+
+
 def test_price_points_drop_blank_prices_and_keep_j(spark, tables):
     caps = [P.capture(1, "chart", P.chart_page(["03.01", "03.05"]), tooltips=["12,900", "", "13,000"],
                       chart_range=1)]
@@ -274,3 +281,29 @@ def test_catalog_ingest_upserts_whole_rows_and_is_idempotent(spark, tables, scra
         spark.read.parquet(f"{scratch}/a/{name}").write.mode("overwrite").parquet(f"{again}/{name}.parquet")
     second = {r["name"]: r.asDict() for r in ingest.product_catalog_ingest(spark, again, out_dir=f"{scratch}/b").collect()}
     assert second == {k: v.asDict() for k, v in first.items()}
+
+
+def test_snapshot_rerun_replaces_only_that_day(spark, tables, scratch):
+    import json
+    import os
+
+    def body(ids):
+        return json.dumps({"shoppingResult": {"total": len(ids), "products": [{"id": i} for i in ids]}})
+
+    cats = [dict(id=9, product_set="model", is_done=0, ctg_name_eng="pets", ctg_fullname="A>B>C>D",
+                 ctg_param1="1", ctg_param2="9")]
+    out = f"{scratch}/out"
+
+    def run(cid, run_id, day, ids):
+        caps = [P.capture(cid, "listing_json", body(ids), attempt=1, page_index=1, run_id=run_id, category_id=9,
+                          product_set="model", captured_at=datetime(2024, 12, day, 9))]
+        folder = f"{scratch}/t{cid}"
+        os.makedirs(folder, exist_ok=True)
+        P.write_tables(folder, captures=caps, categories=cats)
+        return listings.listing_weekly_snapshot(spark, folder, out_dir=out)
+
+    run(1, 1, 30, ["mon"])           # Monday
+    run(2, 2, 31, ["tue-a"])         # Tuesday
+    rows = run(3, 3, 31, ["tue-b"])  # Tuesday again: replaces Tuesday only
+    got = sorted((r["day"], r["product_id"], r["year"], r["week"]) for r in rows.collect())
+    assert got == [(date(2024, 12, 30), "mon", 2024, "01"), (date(2024, 12, 31), "tue-b", 2024, "01")]
