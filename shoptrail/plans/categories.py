@@ -56,7 +56,7 @@ def category_discovery(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.label_urls(_category_leaves(spark, tables_dir))
 
 
-# -- reference SQL (DuckDB) ---------------------------------------------------------
+# -- DuckDB statements of the results ----------------------------------------------
 
 CATEGORY_WORKLIST_SQL = """
 SELECT id, 'model' AS product_set, min(ctg_name_eng) AS ctg_name_eng, min(ctg_fullname) AS ctg_fullname,

@@ -4,7 +4,7 @@ Each job reads the stored tables, computes the merged table, and writes it as
 a new Parquet version below ``out_dir`` (a fresh folder below the checkpoint
 root by default), because Spark cannot overwrite a path it is reading.
 Rejected pages and reviews are written next to it, with their reason.  The
-returned DataFrame is the written table read back, so the driver never
+returned DataFrame is the written table read back, so a later action never
 recomputes the HTML stage.
 """
 
@@ -224,7 +224,7 @@ def sales_count_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None
     return _publish(spark, updated, f"{out}/new_prd_sales", schemas.NEW_PRD_SALES, ["crawling_date"])
 
 
-# -- reference SQL (DuckDB) ---------------------------------------------------------
+# -- DuckDB statements of the results ----------------------------------------------
 
 SCAN_CAPTURES_SQL = """
 SELECT DISTINCT ON (capture_id) * FROM captures

@@ -284,7 +284,7 @@ def read_snapshot(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*SNAPSHOT_COLUMNS)
 
 
-# -- reference SQL (DuckDB) ---------------------------------------------------------
+# -- DuckDB statements of the results ----------------------------------------------
 # Independent statements of what the listing jobs return, over the tables
 # registered as views by name.  Page checks use plain text patterns, which is
 # enough for the simple block and gateway pages; tests compare the jobs with them.

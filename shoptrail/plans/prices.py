@@ -43,7 +43,7 @@ def weekly_price_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return PR.weekly_summary(read_table(spark, tables_dir, "lowest_price_info"))
 
 
-# -- reference SQL (DuckDB) ---------------------------------------------------------
+# -- DuckDB statements of the results ----------------------------------------------
 
 PRICE_GAP_FILL_SQL = """
 WITH d AS (SELECT id, date, min(lowest_price) AS p FROM lowest_price_info GROUP BY ALL),

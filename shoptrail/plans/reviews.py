@@ -38,7 +38,7 @@ def product_review_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.summary(read_table(spark, tables_dir, "prd_review_info"))
 
 
-# -- reference SQL (DuckDB) ---------------------------------------------------------
+# -- DuckDB statements of the results ----------------------------------------------
 
 PRODUCT_REVIEW_SUMMARY_SQL = """
 SELECT prd_id, count(*) AS reviews, count(review_rate) AS rated, avg(CAST(review_rate AS DOUBLE)) AS avg_rate,

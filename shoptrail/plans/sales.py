@@ -62,7 +62,7 @@ def sales_targets(spark: SparkSession, tables_dir: str, offset: int = RESUME_OFF
     return targets(read_table(spark, tables_dir, "product_info"), offset).orderBy("id")
 
 
-# -- reference SQL (DuckDB) ---------------------------------------------------------
+# -- DuckDB statements of the results ----------------------------------------------
 
 SALES_TARGETS_SQL = "SELECT id, url FROM product_info ORDER BY id OFFSET 400"
 

@@ -36,7 +36,7 @@ def random_token(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFr
     return tokens.orderBy(draw, "_file", "_row").limit(1).select("sbth", "updated_at")
 
 
-# -- reference SQL (DuckDB) ---------------------------------------------------------
+# -- DuckDB statements of the results ----------------------------------------------
 
 LATEST_TOKEN_SQL = """
 SELECT sbth, updated_at FROM request_tokens ORDER BY updated_at DESC NULLS LAST, sbth LIMIT 1"""
