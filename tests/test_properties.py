@@ -37,3 +37,15 @@ def test_repeated_deliveries_change_nothing(spark):
     twice = L.kept_pages(L.with_json_shape(L.accepted_pages(L.labelled_listings(doubled))))
     cols = [*L.PAGE_KEY, "capture_id"]
     assert rows_of(once.select(*cols)) == rows_of(twice.select(*cols))
+
+
+def test_html_stage_survives_messy_pages(spark):
+    from shoptrail.operators.html_stage import parse_pages
+
+    pages = spark.read.parquet(f"{data_root()}/sf0.01/pages.parquet").select(
+        F.col("page_id").alias("capture_id"), F.lit("product").alias("kind"), F.col("html").alias("body")
+    )
+    parsed = parse_pages(pages)
+    assert parsed.count() == pages.count()
+    titles = parsed.where(F.col("page.title").isNotNull()).count()
+    assert titles > 0
