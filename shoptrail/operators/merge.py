@@ -76,13 +76,15 @@ def assign_new_ids(names: DataFrame, taken_ids: DataFrame, max_rounds: int = 16)
     raise RuntimeError("could not assign unique product ids")
 
 
-def upsert_by_name(target: DataFrame, records: DataFrame, order: list[str]) -> DataFrame:
+def upsert_by_name(target: DataFrame, records: DataFrame, order: list[str],
+                   taken_ids: DataFrame | None = None) -> DataFrame:
     """Upsert ``records`` into ``target`` keyed by exact ``name``.
 
     Per name the latest record by ``order`` wins as a whole row (defaults
     included).  A stored name keeps its id and takes every other column from
-    the winner; new names get ids from :func:`assign_new_ids`; stored names
-    not captured stay as they are.
+    the winner; new names get ids from :func:`assign_new_ids`, unique against
+    ``taken_ids`` (``target``'s ids by default); stored names not captured stay
+    as they are.
     """
     cols = [c for c in target.columns if c != "id"]
     latest = records.groupBy("name").agg(
@@ -92,10 +94,9 @@ def upsert_by_name(target: DataFrame, records: DataFrame, order: list[str]) -> D
     matched = latest.join(stored_ids, latest["name"].eqNullSafe(stored_ids["_name"]), "inner").select(
         "id", *cols
     )
-    fresh = latest.join(stored_ids, latest["name"].eqNullSafe(stored_ids["_name"]), "left_anti")
-    ids = assign_new_ids(fresh.select("name"), target.select("id")).select(
-        F.col("name").alias("_new_name"), F.col("id")
-    )
+    fresh = latest.join(stored_ids.select("_name"), latest["name"].eqNullSafe(F.col("_name")), "left_anti")
+    taken = target.select("id") if taken_ids is None else taken_ids.select("id")
+    ids = assign_new_ids(fresh.select("name"), taken).select(F.col("name").alias("_new_name"), F.col("id"))
     added = fresh.join(ids, F.col("name").eqNullSafe(F.col("_new_name"))).select("id", *cols)
     untouched = target.join(latest.select(F.col("name").alias("_n")),
                             target["name"].eqNullSafe(F.col("_n")), "left_anti")

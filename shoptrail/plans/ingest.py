@@ -72,7 +72,8 @@ def chart_price_points(charts: DataFrame) -> DataFrame:
 
 def resolve_points(points: DataFrame, product_info: DataFrame) -> DataFrame:
     """Chart points with the product id resolved from the chart's name."""
-    resolved = P.resolve(points.select("name", "date", "price"), "name", product_info)
+    keep = ["name", "date", "price"] + [c for c in ("bucket",) if c in points.columns]
+    resolved = P.resolve(points.select(*keep), "name", product_info)
     return resolved.where(F.col("id").isNotNull())
 
 
@@ -86,11 +87,18 @@ def add_options(option_info: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def add_prices(lowest_price_info: DataFrame, batch: DataFrame) -> DataFrame:
-    """Stored prices plus unseen (id, date) keys at their smallest new price."""
-    new = batch.groupBy("id", "date").agg(F.min("price").alias("lowest_price"))
+    """Stored prices plus unseen (id, date) keys at their smallest new price.
+
+    Columns of the stored table beyond the key and price (such as a bucket,
+    which follows the id) are carried from the batch.
+    """
+    extra = [c for c in lowest_price_info.columns if c not in ("id", "date", "lowest_price")]
+    new = batch.groupBy("id", "date").agg(
+        F.min("price").alias("lowest_price"), *[F.min(c).alias(c) for c in extra]
+    )
     stored = lowest_price_info.select("id", "date").distinct()
     added = new.join(stored, (new["id"] == stored["id"]) & (new["date"] == stored["date"]), "left_anti")
-    return lowest_price_info.unionByName(added.select("id", "date", "lowest_price"))
+    return lowest_price_info.unionByName(added.select(*lowest_price_info.columns))
 
 
 def review_batch(candidates: DataFrame, product_info: DataFrame) -> DataFrame:
@@ -101,6 +109,7 @@ def review_batch(candidates: DataFrame, product_info: DataFrame) -> DataFrame:
         F.col("id").alias("prd_id"), "user_id", F.to_date("captured_at").alias("crawling_date"),
         "review_registration_date", "review_prd_option", "review_title", "review_text",
         "review_rate", "review_image", "pos", *ARRIVAL,
+        *[c for c in ("bucket",) if c in resolved.columns],
     )
 
 

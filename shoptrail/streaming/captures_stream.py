@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from shoptrail import schemas
 from shoptrail.operators import listings as L
+from shoptrail.operators import merge as M
 from shoptrail.operators import products as P
 from shoptrail.operators import reviews as R
 from shoptrail.operators import sales as SA
@@ -137,34 +138,132 @@ STATE_KEYS = {
 }
 
 
-def dedupe_state(state: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    return {k: v.dropDuplicates(STATE_KEYS[k]) for k, v in state.items()}
+# State tables that carry the product name their rows resolve through.
+NAME_KEYED = ("product_records", "options", "points", "reviews")
+# Merged tables rebuilt bucket by bucket; sales resolve through store URLs instead.
+BUCKETED = ("product_info", "option_info", "lowest_price_info", "prd_review_info")
+# Stored child rows whose id has no stored product: nothing captured can resolve
+# to them, so their bucket is never rebuilt.
+ORPHAN_BUCKET = -1
+DEFAULT_BUCKETS = 64
 
 
-def child_tables(stored: dict[str, DataFrame], st: dict[str, DataFrame], products: DataFrame) -> dict[str, DataFrame]:
-    """Options, prices, reviews and sales merged against the updated ``products``."""
-    return {
-        "option_info": I.add_options(stored["option_info"], I.resolve_options(st["options"], products)),
-        "lowest_price_info": I.add_prices(stored["lowest_price_info"], I.resolve_points(st["points"], products)),
-        "prd_review_info": I.add_reviews(stored["prd_review_info"], I.review_batch(st["reviews"], products)),
-        "new_prd_sales": I.add_sales(
-            stored["new_prd_sales"], I.sales_batch(products.select("id", "url"), st["links"], st["stores"])
-        ),
-        "product_quarantine": st["product_quarantine"],
-        "review_quarantine": st["reviews"].where(F.col("reject_reason").isNotNull()),
+def name_bucket(name, buckets: int):
+    """Hash bucket of a product name; every merge of a name's rows stays inside it."""
+    return F.pmod(F.xxhash64(name), F.lit(buckets)).cast("int")
+
+
+def bucketed_stored(stored: dict[str, DataFrame], buckets: int) -> dict[str, DataFrame]:
+    """The stored tables with the name bucket of the product each row belongs to."""
+    products = stored["product_info"].withColumn("bucket", name_bucket(F.col("name"), buckets))
+    id_bucket = products.groupBy(F.col("id").alias("_pid")).agg(F.min("bucket").alias("bucket"))
+    out = {"product_info": products}
+    for name in ("option_info", "lowest_price_info", "prd_review_info"):
+        key = "prd_id" if name == "prd_review_info" else "id"
+        table = stored[name]
+        joined = table.join(id_bucket, table[key] == id_bucket["_pid"], "left").drop("_pid")
+        out[name] = joined.withColumn("bucket", F.coalesce("bucket", F.lit(ORPHAN_BUCKET)))
+    return out
+
+
+def _with_bucket(schema):
+    from pyspark.sql import types as T
+
+    return T.StructType(list(schema.fields) + [T.StructField("bucket", T.IntegerType())])
+
+
+TABLE_SCHEMAS = {
+    "product_info": schemas.PRODUCT_INFO,
+    "option_info": schemas.OPTION_INFO,
+    "lowest_price_info": schemas.LOWEST_PRICE_INFO,
+    "prd_review_info": schemas.PRD_REVIEW_INFO,
+}
+
+
+def _read_bucketed(spark: SparkSession, path: str, name: str, touched: list[int] | None = None) -> DataFrame:
+    df = spark.read.schema(_with_bucket(TABLE_SCHEMAS[name])).parquet(path)
+    return df if touched is None else df.where(F.col("bucket").isin(touched))
+
+
+def _prepare_tables(spark: SparkSession, stored: dict[str, DataFrame], out: str, buckets: int) -> int:
+    """Write the bucketed stored tables (the immutable base) and the first merged copy, once.
+
+    Returns the bucket count the folder was prepared with.
+    """
+    marker = f"{out}/prepared"
+    try:
+        return spark.read.schema("buckets int").parquet(marker).first()[0]
+    except AnalysisException:  # the folder has not been prepared yet
+        pass
+    for name, df in bucketed_stored(stored, buckets).items():
+        write_table(df, f"{out}/base/{name}", ["bucket"])
+        write_table(_read_bucketed(spark, f"{out}/base/{name}", name), f"{out}/merged/{name}", ["bucket"])
+    write_table(stored["new_prd_sales"], f"{out}/merged/new_prd_sales", ["crawling_date"])
+    write_table(spark.createDataFrame([(buckets,)], "buckets int"), marker)
+    return buckets
+
+
+def rebuild_buckets(spark: SparkSession, out: str, state_root: str, touched: list[int], buckets: int) -> None:
+    """Recompute the merged tables of ``touched`` buckets from the base and all their state.
+
+    Reads only those buckets (partition pruning on base and state) and
+    overwrites only their partitions; every other bucket keeps its files.
+    """
+    base = {name: _read_bucketed(spark, f"{out}/base/{name}", name, touched) for name in BUCKETED}
+    state = {
+        name: _read_state(spark, state_root, name, _with_bucket(schema))
+        .where(F.col("bucket").isin(touched)).drop("batch_id")
+        for name, schema in _state_schemas(spark).items() if name in NAME_KEYED
+    }
+    st = {k: v.dropDuplicates(STATE_KEYS[k]) for k, v in state.items()}
+    taken = spark.read.schema(_with_bucket(schemas.PRODUCT_INFO)).parquet(f"{out}/base/product_info").select("id")
+    products = M.upsert_by_name(base["product_info"].drop("bucket"), st["product_records"].drop("bucket"),
+                                I.ARRIVAL, taken_ids=taken)
+    products = products.withColumn("bucket", name_bucket(F.col("name"), buckets))
+    write_snapshot(products, f"{out}/merged/product_info", ["bucket"])
+    merged = _read_bucketed(spark, f"{out}/merged/product_info", "product_info", touched).drop("bucket")
+    children = {
+        "option_info": I.add_options(base["option_info"], I.resolve_options(st["options"], merged)),
+        "lowest_price_info": I.add_prices(base["lowest_price_info"], I.resolve_points(st["points"], merged)),
+        "prd_review_info": I.add_reviews(base["prd_review_info"], I.review_batch(st["reviews"], merged)),
     }
+    for name, df in children.items():
+        write_snapshot(df, f"{out}/merged/{name}", ["bucket"])
+
+
+def rebuild_sales(spark: SparkSession, out: str, state_root: str, stored_sales: DataFrame) -> None:
+    """Recompute new_prd_sales from all seller links and store counts seen so far."""
+    schemas_ = _state_schemas(spark)
+    links = _read_state(spark, state_root, "links", schemas_["links"]).drop("batch_id")
+    stores = _read_state(spark, state_root, "stores", schemas_["stores"]).drop("batch_id")
+    products = spark.read.schema(_with_bucket(schemas.PRODUCT_INFO)).parquet(f"{out}/merged/product_info")
+    batch = I.sales_batch(products.select("id", "url"), links.dropDuplicates(STATE_KEYS["links"]),
+                          stores.dropDuplicates(STATE_KEYS["stores"]))
+    write_table(I.add_sales(stored_sales, batch), f"{out}/merged/new_prd_sales", ["crawling_date"])
+
+
+def merged_table(spark: SparkSession, out: str, name: str) -> DataFrame:
+    """One merged table of an ingest folder, without its bucket column."""
+    if name == "new_prd_sales":
+        return spark.read.schema(schemas.NEW_PRD_SALES).parquet(f"{out}/merged/new_prd_sales")
+    return _read_bucketed(spark, f"{out}/merged/{name}", name).drop("bucket")
 
 
 def incremental_capture_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                               max_files_per_trigger: int | None = None) -> DataFrame:
+                               max_files_per_trigger: int | None = None,
+                               buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Merge captures read as a stream into the five stored tables; return product_info.
 
-    ``out_dir`` holds the stream checkpoint, the extracted state and one
-    version of the merged tables per batch; rerunning with the same
-    ``out_dir`` resumes after the last merged batch.
+    ``out_dir`` holds the stream checkpoint, the extracted state, the stored
+    tables bucketed by product name (``base``) and the merged tables
+    (``merged``); rerunning with the same ``out_dir`` resumes after the last
+    merged batch.  A batch rebuilds only the name buckets its captures touch,
+    so its cost follows the batch, not the history; ``buckets`` sets how
+    finely the tables are split (use thousands on a large table).
     """
     out = out_dir or work_dir(spark, "incremental_ingest")
     stored = {name: read_table(spark, tables_dir, name) for name in STORED}
+    buckets = _prepare_tables(spark, stored, out, buckets)
     state_root = f"{out}/state"
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
@@ -172,45 +271,23 @@ def incremental_capture_ingest(spark: SparkSession, tables_dir: str, out_dir: st
         parsed = parse_batch(batch).persist()
         try:
             for name, rows in extract_pages(parsed).items():
-                write_table(rows, _batch_dir(f"{state_root}/{name}", batch_id))
+                if name in NAME_KEYED:
+                    rows = rows.withColumn("bucket", name_bucket(F.col("name"), buckets))
+                    write_table(rows, _batch_dir(f"{state_root}/{name}", batch_id), ["bucket"])
+                else:
+                    write_table(rows, _batch_dir(f"{state_root}/{name}", batch_id))
         finally:
             parsed.unpersist()
-        state = {
-            name: _read_state(spark, state_root, name, schema)
-            for name, schema in _state_schemas(spark).items()
-        }
-        st = dedupe_state(state)
-        version = f"{out}/tables/v={batch_id:012d}"
-        products = _materialize(
-            spark, I.merge_products_records(stored["product_info"], st["product_records"]),
-            f"{version}/product_info", schemas.PRODUCT_INFO,
-        )
-        for name, df in child_tables(stored, st, products).items():
-            write_table(df, f"{version}/{name}", ["crawling_date"] if name == "new_prd_sales" else None)
-        write_table(spark.createDataFrame([(batch_id,)], "batch_id long"), f"{out}/versions/{batch_id:012d}")
+        touched = set()
+        for name in NAME_KEYED:
+            part = spark.read.schema("bucket int").parquet(_batch_dir(f"{state_root}/{name}", batch_id))
+            touched |= {r[0] for r in part.select("bucket").distinct().collect()}
+        if touched:
+            rebuild_buckets(spark, out, state_root, sorted(touched), buckets)
+        rebuild_sales(spark, out, state_root, stored["new_prd_sales"])
 
     _run_stream(stream_captures(spark, tables_dir, max_files_per_trigger), merge_batch, f"{out}/checkpoint")
-    latest = latest_version(spark, out)
-    if latest is None:
-        return stored["product_info"]
-    return spark.read.schema(schemas.PRODUCT_INFO).parquet(f"{latest}/product_info")
-
-
-def _materialize(spark: SparkSession, df: DataFrame, path: str, schema) -> DataFrame:
-    write_table(df, path)
-    return spark.read.schema(schema).parquet(path)
-
-
-def latest_version(spark: SparkSession, out: str) -> str | None:
-    """Folder of the newest complete table version, or None before the first batch."""
-    try:
-        versions = spark.read.schema("batch_id long").parquet(f"{out}/versions/*")
-    except AnalysisException:  # no batch has completed yet
-        return None
-    row = versions.agg(F.max("batch_id")).first()
-    if row is None or row[0] is None:
-        return None
-    return f"{out}/tables/v={row[0]:012d}"
+    return merged_table(spark, out, "product_info").select(*schemas.PRODUCT_INFO.fieldNames())
 
 
 def _state_schemas(spark: SparkSession) -> dict:

@@ -53,10 +53,27 @@ def test_incremental_ingest_survives_restart_and_equals_batch(spark, scratch):
     streamed = captures_stream.incremental_capture_ingest(spark, tables, out_dir=out, max_files_per_trigger=1)
     batch = ingest.product_catalog_ingest(spark, tables, out_dir=f"{scratch}/batch")
     assert rows_of(streamed) == rows_of(batch)
-    latest = captures_stream.latest_version(spark, out)
     for name in ("option_info", "lowest_price_info"):
-        assert rows_of(spark.read.parquet(f"{latest}/{name}")) == rows_of(
+        assert rows_of(captures_stream.merged_table(spark, out, name)) == rows_of(
             spark.read.parquet(f"{scratch}/batch/{name}"))
+    # children resolve against the product table that includes every capture
+    from shoptrail.operators import sales as SA
+    from shoptrail.plans import reviews as RV
+    from shoptrail.plans.common import ok_pages
+    from shoptrail.plans.sales import SELLERS_COLUMNS, STORE_COLUMNS
+    from shoptrail.sources.tables import read_captures, read_table
+
+    updated = spark.read.parquet(f"{scratch}/batch/product_info")
+    want_reviews = ingest.add_reviews(read_table(spark, tables, "prd_review_info"),
+                                      ingest.review_batch(RV.review_candidates(spark, tables), updated))
+    assert rows_of(captures_stream.merged_table(spark, out, "prd_review_info")) == rows_of(want_reviews)
+    caps = read_captures(spark, tables)
+    links = SA.seller_links(ok_pages(caps, "sellers", SELLERS_COLUMNS))
+    stores = SA.store_sales(ok_pages(caps, "store", STORE_COLUMNS))
+    want_sales = ingest.add_sales(read_table(spark, tables, "new_prd_sales"),
+                                  ingest.sales_batch(updated.select("id", "url"), links, stores))
+    got_sales = captures_stream.merged_table(spark, out, "new_prd_sales")
+    assert rows_of(got_sales.select(*want_sales.columns)) == rows_of(want_sales)
     # a rerun with nothing new changes nothing
     again = captures_stream.incremental_capture_ingest(spark, tables, out_dir=out, max_files_per_trigger=1)
     assert rows_of(again) == rows_of(batch)
