@@ -145,7 +145,7 @@ BUCKETED = ("product_info", "option_info", "lowest_price_info", "prd_review_info
 # Stored child rows whose id has no stored product: nothing captured can resolve
 # to them, so their bucket is never rebuilt.
 ORPHAN_BUCKET = -1
-DEFAULT_BUCKETS = 64
+DEFAULT_BUCKETS = 16
 
 
 def name_bucket(name, buckets: int):
@@ -180,6 +180,19 @@ TABLE_SCHEMAS = {
 }
 
 
+def _write_buckets(df: DataFrame, path: str, dynamic: bool = False) -> None:
+    """Write ``df`` partitioned by bucket, one file per bucket per write.
+
+    Rows are clustered by bucket first, so a write never scatters every task's
+    rows over every bucket folder.
+    """
+    clustered = df.repartition("bucket")
+    if dynamic:
+        write_snapshot(clustered, path, ["bucket"])
+    else:
+        write_table(clustered, path, ["bucket"])
+
+
 def _read_bucketed(spark: SparkSession, path: str, name: str, touched: list[int] | None = None) -> DataFrame:
     df = spark.read.schema(_with_bucket(TABLE_SCHEMAS[name])).parquet(path)
     return df if touched is None else df.where(F.col("bucket").isin(touched))
@@ -196,8 +209,8 @@ def _prepare_tables(spark: SparkSession, stored: dict[str, DataFrame], out: str,
     except AnalysisException:  # the folder has not been prepared yet
         pass
     for name, df in bucketed_stored(stored, buckets).items():
-        write_table(df, f"{out}/base/{name}", ["bucket"])
-        write_table(_read_bucketed(spark, f"{out}/base/{name}", name), f"{out}/merged/{name}", ["bucket"])
+        _write_buckets(df, f"{out}/base/{name}")
+        _write_buckets(_read_bucketed(spark, f"{out}/base/{name}", name), f"{out}/merged/{name}")
     write_table(stored["new_prd_sales"], f"{out}/merged/new_prd_sales", ["crawling_date"])
     write_table(spark.createDataFrame([(buckets,)], "buckets int"), marker)
     return buckets
@@ -220,7 +233,7 @@ def rebuild_buckets(spark: SparkSession, out: str, state_root: str, touched: lis
     products = M.upsert_by_name(base["product_info"].drop("bucket"), st["product_records"].drop("bucket"),
                                 I.ARRIVAL, taken_ids=taken)
     products = products.withColumn("bucket", name_bucket(F.col("name"), buckets))
-    write_snapshot(products, f"{out}/merged/product_info", ["bucket"])
+    _write_buckets(products, f"{out}/merged/product_info", dynamic=True)
     merged = _read_bucketed(spark, f"{out}/merged/product_info", "product_info", touched).drop("bucket")
     children = {
         "option_info": I.add_options(base["option_info"], I.resolve_options(st["options"], merged)),
@@ -228,7 +241,7 @@ def rebuild_buckets(spark: SparkSession, out: str, state_root: str, touched: lis
         "prd_review_info": I.add_reviews(base["prd_review_info"], I.review_batch(st["reviews"], merged)),
     }
     for name, df in children.items():
-        write_snapshot(df, f"{out}/merged/{name}", ["bucket"])
+        _write_buckets(df, f"{out}/merged/{name}", dynamic=True)
 
 
 def rebuild_sales(spark: SparkSession, out: str, state_root: str, stored_sales: DataFrame) -> None:
@@ -273,7 +286,7 @@ def incremental_capture_ingest(spark: SparkSession, tables_dir: str, out_dir: st
             for name, rows in extract_pages(parsed).items():
                 if name in NAME_KEYED:
                     rows = rows.withColumn("bucket", name_bucket(F.col("name"), buckets))
-                    write_table(rows, _batch_dir(f"{state_root}/{name}", batch_id), ["bucket"])
+                    _write_buckets(rows, _batch_dir(f"{state_root}/{name}", batch_id))
                 else:
                     write_table(rows, _batch_dir(f"{state_root}/{name}", batch_id))
         finally:
