@@ -28,6 +28,7 @@ import os
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shoptrail import schemas
 from shoptrail.operators import listings as L
@@ -35,7 +36,7 @@ from shoptrail.operators import merge as M
 from shoptrail.operators import products as P
 from shoptrail.operators import reviews as R
 from shoptrail.operators import sales as SA
-from shoptrail.operators.categories import mark_done
+from shoptrail.operators.categories import category_names, mark_done
 from shoptrail.operators.status import parse_and_label
 from shoptrail.plans import ingest as I
 from shoptrail.plans.listings import SNAPSHOT_COLUMNS, SNAPSHOT_PARTITIONS, snapshot_rows
@@ -167,8 +168,6 @@ def bucketed_stored(stored: dict[str, DataFrame], buckets: int) -> dict[str, Dat
 
 
 def _with_bucket(schema):
-    from pyspark.sql import types as T
-
     return T.StructType(list(schema.fields) + [T.StructField("bucket", T.IntegerType())])
 
 
@@ -335,18 +334,28 @@ def escape_partition_value(value) -> str:
     return "".join(f"%{ord(ch):02X}" if ch in special else ch for ch in text)
 
 
+def run_bucket(buckets: int):
+    """Hash bucket of a category run; a run's captures always share one."""
+    return F.pmod(F.xxhash64(*[F.col(c) for c in L.RUN]), F.lit(buckets)).cast("int")
+
+
 def streaming_listing_snapshot(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                               max_files_per_trigger: int | None = None) -> DataFrame:
+                               max_files_per_trigger: int | None = None,
+                               buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """The weekly listing snapshot maintained from captures read as a stream.
 
     Per batch, the category runs it touches are rebuilt from all their
-    captures seen so far; the day partitions holding their old or new rows
-    are rewritten (other runs' rows in them kept), and partitions left with no
-    rows are overwritten empty.  The work list with finished categories is
-    written as a new version per batch.  Returns the snapshot table.
+    captures seen so far (the listing state is bucketed by run, so only the
+    touched runs' buckets are read); the current snapshot is read only in the
+    partitions of the touched runs' product sets and categories; the day
+    partitions holding their old or new rows are rewritten (other runs' rows in
+    them kept), and partitions left with no rows are overwritten empty.  The
+    work list with finished categories is written as a new version per batch.
+    Returns the snapshot table.
     """
     out = out_dir or work_dir(spark, "streaming_snapshot")
     categories = read_table(spark, tables_dir, "categories")
+    names = category_names(categories)
     state_root = f"{out}/state/listing"
     snapshot_path = f"{out}/snapshot"
     state_schema = label_listing_batch(spark.createDataFrame([], schemas.CAPTURES)).schema
@@ -354,15 +363,33 @@ def streaming_listing_snapshot(spark: SparkSession, tables_dir: str, out_dir: st
     row_schema = snapshot_rows(empty_state, empty_state, categories).schema
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        write_table(label_listing_batch(batch), _batch_dir(state_root, batch_id))
-        state = _read_state(spark, f"{out}/state", "listing", state_schema)
-        touched = batch.where(F.col("kind") == "listing_json").select(*L.RUN).distinct()
-        runs_state = state.join(touched, [state[c].eqNullSafe(touched[c]) for c in L.RUN], "left_semi")
+        labelled = label_listing_batch(batch).withColumn("bucket", run_bucket(buckets))
+        _write_buckets(labelled, _batch_dir(state_root, batch_id))
+        written = spark.read.schema(_with_bucket(state_schema)).parquet(_batch_dir(state_root, batch_id))
+        touched = written.select(*L.RUN, "bucket").distinct().persist()
+        touched_buckets = sorted({r[0] for r in touched.select("bucket").distinct().collect()})
+        if not touched_buckets:
+            touched.unpersist()
+            return
+        state = _read_state(spark, f"{out}/state", "listing", _with_bucket(state_schema))
+        runs_state = state.where(F.col("bucket").isin(touched_buckets)).join(
+            touched.drop("bucket"), [state[c].eqNullSafe(touched[c]) for c in L.RUN], "left_semi"
+        ).drop("bucket", "batch_id")
         new_rows = snapshot_rows(runs_state, runs_state, categories)
+        # Old rows of the touched runs can only sit in their product sets' and
+        # categories' partitions: prune the snapshot scan to those.
+        pairs = touched.join(names, (touched["category_id"] == names["id"])
+                             & (touched["product_set"] == names["product_set"]), "left") \
+            .select(touched["product_set"], names["category"]).distinct().collect()
+        sets = sorted({r[0] for r in pairs if r[0] is not None})
+        cats = sorted({r[1] for r in pairs if r[1] is not None})
         current = _read_state(spark, out, "snapshot", row_schema).select(*row_schema.fieldNames())
+        current = current.where(
+            (F.col("product_set").isin(sets) | F.col("product_set").isNull())
+            & (F.col("category").isin(cats) | F.col("category").isNull())
+        )
         old_rows = current.join(touched, [current[c].eqNullSafe(touched[c]) for c in L.RUN], "left_semi")
         parts = old_rows.select(*SNAPSHOT_PARTITIONS).unionByName(new_rows.select(*SNAPSHOT_PARTITIONS)).distinct()
-        parts = parts.withColumn("_part", F.lit(True))
         on_part = [current[c].eqNullSafe(parts[c]) for c in SNAPSHOT_PARTITIONS]
         kept = current.join(parts, on_part, "left_semi").join(
             touched, [current[c].eqNullSafe(touched[c]) for c in L.RUN], "left_anti"
@@ -378,8 +405,12 @@ def streaming_listing_snapshot(spark: SparkSession, tables_dir: str, out_dir: st
         for row in emptied.select(*SNAPSHOT_PARTITIONS).collect():
             sub = "/".join(f"{c}={escape_partition_value(row[c])}" for c in SNAPSHOT_PARTITIONS)
             empty.write.mode("overwrite").parquet(f"{snapshot_path}/{sub}")
-        accepted = L.accepted_pages(state).select("category_id", "product_set")
-        write_table(mark_done(categories, accepted), f"{out}/categories/v={batch_id:012d}")
+        touched.unpersist()
+        # A pair is finished once any of its listing pages had an ok capture;
+        # only three narrow columns of the state are read for it.
+        finished = state.where(F.col("status_label") == "ok").select("category_id", "product_set").distinct()
+        write_table(mark_done(categories, finished), f"{out}/categories/v={batch_id:012d}")
 
     _run_stream(stream_captures(spark, tables_dir, max_files_per_trigger), update, f"{out}/checkpoint")
     return _read_state(spark, out, "snapshot", row_schema).select(*SNAPSHOT_COLUMNS)
+
