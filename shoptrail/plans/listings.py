@@ -51,15 +51,17 @@ def listing_products(spark: SparkSession, tables_dir: str, product_set: str | No
 
 
 def crawl_date_stamp(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each capture's crawl time: a listing run's end time, or the capture day."""
+    """Each capture's crawl time: a listing run's end time, or the capture day.
+
+    The run's end time is a partially aggregated maximum joined back on the run
+    key, so even a run holding a large share of the captures is reduced
+    map-side instead of being gathered into one window partition.
+    """
     captures = read_captures(spark, tables_dir).select("capture_id", "kind", "captured_at", *L.RUN)
-    is_listing = F.col("kind").isin(*L.LISTING_KINDS)
-    listing = captures.where(is_listing).withColumn(
-        "crawl_ts", F.max("captured_at").over(Window.partitionBy(*L.RUN))
-    )
-    others = captures.where(~is_listing | F.col("kind").isNull()).withColumn(
-        "crawl_ts", F.lit(None).cast("timestamp_ntz")
-    )
+    is_listing = F.coalesce(F.col("kind").isin(*L.LISTING_KINDS), F.lit(False))
+    listing = L.join_on_run(captures.where(is_listing), L.run_crawl_time(captures), "left") \
+        .withColumnRenamed("crawling_date", "crawl_ts")
+    others = captures.where(~is_listing).withColumn("crawl_ts", F.lit(None).cast("timestamp_ntz"))
     stamped = listing.unionByName(others).withColumn(
         "crawl_date", F.to_date(F.coalesce("crawl_ts", "captured_at"))
     )
