@@ -154,28 +154,42 @@ def _chart(root: Node, out: dict) -> None:
     out["ticks"] = [t.text() for t in ticks[:2]]
 
 
+def _review_item(li: Node) -> dict:
+    """Fields of one review item, collected in a single walk of its subtree."""
+    area = title = text = None
+    thumb = False
+    for node in li.elements():
+        if area is None and node.matches("div", "reviewItems_etc_area"):
+            area = node
+        elif title is None and node.matches("em", "reviewItems_title"):
+            title = node
+        elif text is None and node.matches("p", "reviewItems_text"):
+            text = node
+        elif not thumb and node.matches("div", "reviewItems_review_thumb"):
+            thumb = True
+    rate, etc = None, []
+    if area is not None:
+        for node in area.elements():
+            if node.tag != "span":
+                continue
+            if rate is None and node.has_class_prefix("reviewItems_average"):
+                rate = node
+            if node.has_class_prefix("reviewItems_etc"):
+                etc.append(node.text())
+    return {
+        "has_etc_area": area is not None,
+        "rate": None if rate is None else rate.text(),
+        "etc": etc,
+        "title": None if title is None else title.text(),
+        "text": None if text is None else text.text(),
+        "has_thumb": thumb,
+    }
+
+
 def _review(root: Node, out: dict) -> None:
     ul = root.find("ul", "reviewItems_list_review")
     out["has_reviews"] = ul is not None
-    reviews = []
-    if ul is not None:
-        for li in ul.find_all("li"):
-            area = li.find("div", "reviewItems_etc_area")
-            rate = None if area is None else area.find("span", "reviewItems_average")
-            etc = [] if area is None else [s.text() for s in area.find_all("span", "reviewItems_etc")]
-            title = li.find("em", "reviewItems_title")
-            text = li.find("p", "reviewItems_text")
-            reviews.append(
-                {
-                    "has_etc_area": area is not None,
-                    "rate": None if rate is None else rate.text(),
-                    "etc": etc,
-                    "title": None if title is None else title.text(),
-                    "text": None if text is None else text.text(),
-                    "has_thumb": li.find("div", "reviewItems_review_thumb") is not None,
-                }
-            )
-    out["reviews"] = reviews
+    out["reviews"] = [] if ul is None else [_review_item(li) for li in ul.find_all("li")]
     now = root.find(
         "a", "pagination_now", pred=lambda n: n.has_ancestor("div", "pagination_pagination")
     )
