@@ -141,8 +141,10 @@ STATE_KEYS = {
 
 # State tables that carry the product name their rows resolve through.
 NAME_KEYED = ("product_records", "options", "points", "reviews")
-# Merged tables rebuilt bucket by bucket; sales resolve through store URLs instead.
+# Merged tables rebuilt by product-name bucket.
 BUCKETED = ("product_info", "option_info", "lowest_price_info", "prd_review_info")
+# State tables bucketed by store URL, the key sales rows are attributed through.
+STORE_KEYED = {"links": "seller_url", "stores": "url"}
 # Stored child rows whose id has no stored product: nothing captured can resolve
 # to them, so their bucket is never rebuilt.
 ORPHAN_BUCKET = -1
@@ -172,6 +174,7 @@ def _with_bucket(schema):
 
 
 TABLE_SCHEMAS = {
+    "new_prd_sales": schemas.NEW_PRD_SALES,
     "product_info": schemas.PRODUCT_INFO,
     "option_info": schemas.OPTION_INFO,
     "lowest_price_info": schemas.LOWEST_PRICE_INFO,
@@ -210,16 +213,22 @@ def _prepare_tables(spark: SparkSession, stored: dict[str, DataFrame], out: str,
     for name, df in bucketed_stored(stored, buckets).items():
         _write_buckets(df, f"{out}/base/{name}")
         _write_buckets(_read_bucketed(spark, f"{out}/base/{name}", name), f"{out}/merged/{name}")
-    write_table(stored["new_prd_sales"], f"{out}/merged/new_prd_sales", ["crawling_date"])
+    sales = stored["new_prd_sales"].withColumn("bucket", name_bucket(F.col("url"), buckets))
+    _write_buckets(sales, f"{out}/base/new_prd_sales")
+    _write_buckets(_read_bucketed(spark, f"{out}/base/new_prd_sales", "new_prd_sales"),
+                   f"{out}/merged/new_prd_sales")
     write_table(spark.createDataFrame([(buckets,)], "buckets int"), marker)
     return buckets
 
 
-def rebuild_buckets(spark: SparkSession, out: str, state_root: str, touched: list[int], buckets: int) -> None:
+def rebuild_buckets(spark: SparkSession, out: str, state_root: str, touched: list[int], buckets: int,
+                    batch_id: int) -> DataFrame:
     """Recompute the merged tables of ``touched`` buckets from the base and all their state.
 
     Reads only those buckets (partition pruning on base and state) and
     overwrites only their partitions; every other bucket keeps its files.
+    Returns the product URLs whose (id, url) pairs changed, which sales must
+    re-attribute.
     """
     base = {name: _read_bucketed(spark, f"{out}/base/{name}", name, touched) for name in BUCKETED}
     state = {
@@ -232,6 +241,17 @@ def rebuild_buckets(spark: SparkSession, out: str, state_root: str, touched: lis
     products = M.upsert_by_name(base["product_info"].drop("bucket"), st["product_records"].drop("bucket"),
                                 I.ARRIVAL, taken_ids=taken)
     products = products.withColumn("bucket", name_bucket(F.col("name"), buckets))
+    # Keep the touched buckets' old (id, url) pairs before their files are
+    # replaced.  A replayed batch reuses the first attempt's copy (its marker is
+    # written after it), since by then the merged files may already be new.
+    before = f"{out}/staging/{batch_id:012d}/product_urls"
+    marker = f"{before}_written"
+    try:
+        spark.read.schema("batch_id long").parquet(marker)
+    except AnalysisException:  # first attempt of this batch
+        old_pairs = _read_bucketed(spark, f"{out}/merged/product_info", "product_info", touched)
+        write_table(old_pairs.select("id", "url"), before)
+        write_table(spark.createDataFrame([(batch_id,)], "batch_id long"), marker)
     _write_buckets(products, f"{out}/merged/product_info", dynamic=True)
     merged = _read_bucketed(spark, f"{out}/merged/product_info", "product_info", touched).drop("bucket")
     children = {
@@ -241,23 +261,41 @@ def rebuild_buckets(spark: SparkSession, out: str, state_root: str, touched: lis
     }
     for name, df in children.items():
         _write_buckets(df, f"{out}/merged/{name}", dynamic=True)
+    old = spark.read.schema("id long, url string").parquet(before)
+    new = merged.select("id", "url")
+    return old.exceptAll(new).unionByName(new.exceptAll(old)).select("url").distinct()
+
+
+def sales_buckets_for_urls(spark: SparkSession, state_root: str, product_urls: DataFrame) -> set[int]:
+    """Store-URL buckets of the seller links of the given product URLs."""
+    links = _read_state(spark, state_root, "links", _with_bucket(_state_schemas(spark)["links"]))
+    hits = links.select("product_url", "bucket").join(
+        product_urls.select(F.col("url").alias("product_url")), "product_url", "left_semi"
+    )
+    return {r[0] for r in hits.select("bucket").distinct().collect()}
+
 
+def rebuild_sales(spark: SparkSession, out: str, state_root: str, touched: list[int], buckets: int) -> None:
+    """Recompute new_prd_sales of the ``touched`` store-URL buckets.
 
-def rebuild_sales(spark: SparkSession, out: str, state_root: str, stored_sales: DataFrame) -> None:
-    """Recompute new_prd_sales from all seller links and store counts seen so far."""
+    Links and store counts pair within a bucket (both are bucketed by the store
+    URL); products are looked up by URL in the merged product table.
+    """
     schemas_ = _state_schemas(spark)
-    links = _read_state(spark, state_root, "links", schemas_["links"]).drop("batch_id")
-    stores = _read_state(spark, state_root, "stores", schemas_["stores"]).drop("batch_id")
+    links = _read_state(spark, state_root, "links", _with_bucket(schemas_["links"])) \
+        .where(F.col("bucket").isin(touched)).drop("batch_id", "bucket")
+    stores = _read_state(spark, state_root, "stores", _with_bucket(schemas_["stores"])) \
+        .where(F.col("bucket").isin(touched)).drop("batch_id", "bucket")
     products = spark.read.schema(_with_bucket(schemas.PRODUCT_INFO)).parquet(f"{out}/merged/product_info")
     batch = I.sales_batch(products.select("id", "url"), links.dropDuplicates(STATE_KEYS["links"]),
                           stores.dropDuplicates(STATE_KEYS["stores"]))
-    write_table(I.add_sales(stored_sales, batch), f"{out}/merged/new_prd_sales", ["crawling_date"])
+    base = _read_bucketed(spark, f"{out}/base/new_prd_sales", "new_prd_sales", touched).drop("bucket")
+    merged = I.add_sales(base, batch).withColumn("bucket", name_bucket(F.col("url"), buckets))
+    _write_buckets(merged, f"{out}/merged/new_prd_sales", dynamic=True)
 
 
 def merged_table(spark: SparkSession, out: str, name: str) -> DataFrame:
     """One merged table of an ingest folder, without its bucket column."""
-    if name == "new_prd_sales":
-        return spark.read.schema(schemas.NEW_PRD_SALES).parquet(f"{out}/merged/new_prd_sales")
     return _read_bucketed(spark, f"{out}/merged/{name}", name).drop("bucket")
 
 
@@ -267,11 +305,12 @@ def incremental_capture_ingest(spark: SparkSession, tables_dir: str, out_dir: st
     """Merge captures read as a stream into the five stored tables; return product_info.
 
     ``out_dir`` holds the stream checkpoint, the extracted state, the stored
-    tables bucketed by product name (``base``) and the merged tables
-    (``merged``); rerunning with the same ``out_dir`` resumes after the last
-    merged batch.  A batch rebuilds only the name buckets its captures touch,
-    so its cost follows the batch, not the history; ``buckets`` sets how
-    finely the tables are split (use thousands on a large table).
+    tables bucketed by product name or, for sales, by store URL (``base``) and
+    the merged tables (``merged``); rerunning with the same ``out_dir``
+    resumes after the last merged batch.  A batch rebuilds only the buckets its
+    captures touch, so its cost follows the batch, not the history;
+    ``buckets`` sets how finely the tables are split (use thousands on a large
+    table).
     """
     out = out_dir or work_dir(spark, "incremental_ingest")
     stored = {name: read_table(spark, tables_dir, name) for name in STORED}
@@ -286,17 +325,28 @@ def incremental_capture_ingest(spark: SparkSession, tables_dir: str, out_dir: st
                 if name in NAME_KEYED:
                     rows = rows.withColumn("bucket", name_bucket(F.col("name"), buckets))
                     _write_buckets(rows, _batch_dir(f"{state_root}/{name}", batch_id))
+                elif name in STORE_KEYED:
+                    rows = rows.withColumn("bucket", name_bucket(F.col(STORE_KEYED[name]), buckets))
+                    _write_buckets(rows, _batch_dir(f"{state_root}/{name}", batch_id))
                 else:
                     write_table(rows, _batch_dir(f"{state_root}/{name}", batch_id))
         finally:
             parsed.unpersist()
-        touched = set()
-        for name in NAME_KEYED:
-            part = spark.read.schema("bucket int").parquet(_batch_dir(f"{state_root}/{name}", batch_id))
-            touched |= {r[0] for r in part.select("bucket").distinct().collect()}
+
+        def batch_buckets(names) -> set[int]:
+            found = set()
+            for name in names:
+                part = spark.read.schema("bucket int").parquet(_batch_dir(f"{state_root}/{name}", batch_id))
+                found |= {r[0] for r in part.select("bucket").distinct().collect()}
+            return found
+
+        touched = batch_buckets(NAME_KEYED)
+        sales_touched = batch_buckets(STORE_KEYED)
         if touched:
-            rebuild_buckets(spark, out, state_root, sorted(touched), buckets)
-        rebuild_sales(spark, out, state_root, stored["new_prd_sales"])
+            changed_urls = rebuild_buckets(spark, out, state_root, sorted(touched), buckets, batch_id)
+            sales_touched |= sales_buckets_for_urls(spark, state_root, changed_urls)
+        if sales_touched:
+            rebuild_sales(spark, out, state_root, sorted(sales_touched), buckets)
 
     _run_stream(stream_captures(spark, tables_dir, max_files_per_trigger), merge_batch, f"{out}/checkpoint")
     return merged_table(spark, out, "product_info").select(*schemas.PRODUCT_INFO.fieldNames())
