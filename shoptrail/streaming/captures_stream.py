@@ -9,12 +9,14 @@ harmless:
   (product records, options, chart points, reviews, seller links, store
   counts, labelled listing pages) are written to a state folder under the
   batch id, overwriting that folder on replay.
-* The merged tables are then derived from the stored tables plus all
-  extracted rows, and written as a new version named by the batch id.  The
-  winners are picked by ``(captured_at, capture_id)`` over everything seen, so
-  a late capture wins or loses exactly as in one batch run, whatever the
-  batch boundaries.  Product ids of new names are hashes of the name, so a
-  rebuild gives every name the same id.
+* The stored tables and the state are bucketed by the key their merges go
+  through: the product name for products, options, prices and reviews, the
+  store URL for sales.  A batch rebuilds only the buckets it touches, from the
+  bucketed stored tables plus all state of those buckets, and overwrites only
+  their partitions.  Winners are picked by ``(captured_at, capture_id)`` over
+  everything seen, so a late capture wins or loses exactly as in one batch
+  run, whatever the batch boundaries.  Product ids of new names are hashes of
+  the name, so a rebuild gives every name the same id.
 * The listing snapshot is rebuilt only for the category runs a batch
   touched, and only the day partitions whose rows changed are rewritten.
 
