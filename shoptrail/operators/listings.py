@@ -96,6 +96,15 @@ def accepted_pages(labelled: DataFrame) -> DataFrame:
 _PRODUCT_TEXTS = "shoppingResult struct<products: array<string>>"
 
 
+def finished_pairs(labelled: DataFrame) -> DataFrame:
+    """(category_id, product_set) pairs with an accepted listing page.
+
+    A page is accepted exactly when one of its attempts is ok, so the pairs come
+    from the ok labels directly, without picking each page's winner.
+    """
+    return labelled.where(F.col("status_label") == "ok").select("category_id", "product_set").distinct()
+
+
 def with_json_shape(pages: DataFrame) -> DataFrame:
     """Parse listing API bodies: ``total``, ``products`` (variants) and ``product_texts``.
 

@@ -20,8 +20,7 @@ def category_worklist(spark: SparkSession, tables_dir: str, product_set: str = "
 
 def finished_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(category_id, product_set) pairs whose listing run accepted at least one page."""
-    accepted = L.accepted_pages(L.labelled_listings(read_captures(spark, tables_dir)))
-    return accepted.select("category_id", "product_set").distinct()
+    return L.finished_pairs(L.labelled_listings(read_captures(spark, tables_dir)))
 
 
 def mark_categories_done(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

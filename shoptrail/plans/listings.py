@@ -274,8 +274,7 @@ def listing_weekly_snapshot(spark: SparkSession, tables_dir: str, out_dir: str |
     try:
         rows = snapshot_rows(labelled, captures, categories, iso_year)
         write_snapshot(rows, f"{out}/snapshot", SNAPSHOT_PARTITIONS)
-        finished = L.accepted_pages(labelled).select("category_id", "product_set")
-        write_table(mark_done(categories, finished), f"{out}/categories")
+        write_table(mark_done(categories, L.finished_pairs(labelled)), f"{out}/categories")
     finally:
         labelled.unpersist()
     return read_snapshot(spark, f"{out}/snapshot", rows.schema)

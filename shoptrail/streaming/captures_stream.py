@@ -460,7 +460,7 @@ def streaming_listing_snapshot(spark: SparkSession, tables_dir: str, out_dir: st
         touched.unpersist()
         # A pair is finished once any of its listing pages had an ok capture;
         # only three narrow columns of the state are read for it.
-        finished = state.where(F.col("status_label") == "ok").select("category_id", "product_set").distinct()
+        finished = L.finished_pairs(state)
         write_table(mark_done(categories, finished), f"{out}/categories/v={batch_id:012d}")
 
     _run_stream(stream_captures(spark, tables_dir, max_files_per_trigger), update, f"{out}/checkpoint")
