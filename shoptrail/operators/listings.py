@@ -138,9 +138,10 @@ def kept_pages(accepted: DataFrame, api_limit: int = API_PAGE_LIMIT,
     when it is the p-th usable page: any gap shifts every later page.
     """
     limit = F.when(F.col("kind") == "listing_json", F.lit(api_limit)).otherwise(F.lit(browser_limit))
-    usable = F.col("page_index").between(F.lit(1), limit) & (
-        (F.col("kind") != "listing_json") | (F.col("total_is_number") & F.col("products").isNotNull())
+    json_ok = F.col("json_usable") if "json_usable" in accepted.columns else (
+        F.col("total_is_number") & F.col("products").isNotNull()
     )
+    usable = F.col("page_index").between(F.lit(1), limit) & ((F.col("kind") != "listing_json") | json_ok)
     # After the filter a run has at most ``limit`` accepted pages, so the
     # window partition of even the largest run stays tiny.
     w = Window.partitionBy(*RUN).orderBy("page_index")

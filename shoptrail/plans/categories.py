@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shoptrail.operators import categories as C
 from shoptrail.operators import listings as L
 from shoptrail.operators.html_stage import parse_pages
-from shoptrail.session import work_dir
+from shoptrail.session import checkpoint_root, work_dir
 from shoptrail.sources.sinks import write_table
 from shoptrail.sources.tables import distinct_captures, read_captures, read_table
 
@@ -40,7 +40,13 @@ def _category_leaves(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = captures.where((F.col("kind") == "category") & (F.col("status") == 200)).select(
         "capture_id", "kind", "body", "run_id", "path", "url", "captured_at"
     )
-    return C.leaves(distinct_captures(parse_pages(pages)))
+    parsed = distinct_captures(parse_pages(pages)).select(
+        "capture_id", "run_id", "path", "url", "captured_at",
+        F.struct(F.col("page.label").alias("label"), F.col("page.is_leaf").alias("is_leaf")).alias("page"),
+    )
+    # The leaf check joins the pages with themselves; parse them once.
+    checkpoint_root(spark)
+    return C.leaves(parsed.checkpoint())
 
 
 def category_leaves(spark: SparkSession, tables_dir: str) -> DataFrame:

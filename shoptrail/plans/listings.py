@@ -11,7 +11,7 @@ from shoptrail.operators import listings as L
 from shoptrail.operators.categories import category_names, mark_done
 from shoptrail.operators.html_stage import parse_pages
 from shoptrail.operators.status import parse_and_label
-from shoptrail.session import work_dir
+from shoptrail.session import checkpoint_root, work_dir
 from shoptrail.sources.sinks import write_snapshot, write_table
 from shoptrail.sources.tables import distinct_captures, read_captures, read_table
 
@@ -197,7 +197,14 @@ def browser_visit_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def capture_health_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per category run: captures, failures, pages tried, accepted and kept, attempts."""
-    labelled = L.labelled_listings(read_captures(spark, tables_dir))
+    shaped = L.with_json_shape(L.labelled_listings(read_captures(spark, tables_dir)))
+    # Three aggregates read the labels: keep a narrow copy (no bodies) instead of
+    # labelling the pages three times.
+    checkpoint_root(spark)
+    labelled = shaped.select(
+        "capture_id", "kind", *L.RUN, "page_index", "attempt", "captured_at", "status_label",
+        (F.col("total_is_number") & F.col("products").isNotNull()).alias("json_usable"),
+    ).checkpoint()
     label = F.col("status_label")
     per_run = labelled.groupBy(*L.RUN).agg(
         F.count_distinct("capture_id").alias("captures"),
@@ -209,7 +216,7 @@ def capture_health_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.min("captured_at").alias("first_at"),
         F.max("captured_at").alias("last_at"),
     )
-    accepted = L.with_json_shape(L.accepted_pages(labelled))
+    accepted = L.accepted_pages(labelled)
     acc = accepted.groupBy(*L.RUN).agg(F.count(F.lit(1)).alias("accepted_pages"))
     kept = L.kept_pages(accepted).groupBy(*L.RUN).agg(F.count(F.lit(1)).alias("kept_pages"))
     out = L.join_on_run(L.join_on_run(per_run, acc, "left"), kept, "left")
