@@ -124,3 +124,23 @@ def category_page(label, leaf):
 
 BLOCKED = '<html><body><div class="head">비정상적 요청이 감지되었습니다.</div></body></html>'
 GATEWAY = "<html><head><title>504 Gateway Timeout</title></head><body></body></html>"
+
+
+def listing_page(entries, last_page="5", now_page="현재 페이지2", has_next=True, counter=True):
+    """A browser listing page; ``entries`` are (title, href, thumbnail) or None for a filler child."""
+    items = []
+    for e in entries:
+        if e is None:
+            items.append("<li><div class='ad__x'>ad</div></li>")
+            continue
+        title, href, thumb = e
+        t = "" if title is None else f'<div class="basicList_title__-YkS6"><a href="{href}">{title}</a></div>'
+        th = '<div class="thumbnail_thumb_wrap__z6AKn"><img src="i.jpg"></div>' if thumb else ""
+        items.append(f"<li>{t}{th}</li>")
+    pager = (
+        '<div class="pagination_num__a1"><a href="#1">1</a>'
+        f'<span class="pagination_btn_page__b2 active">{now_page}</span><a href="#5">{last_page}</a></div>'
+        + ('<a class="pagination_next__c3" href="#n">next</a>' if has_next else "")
+    )
+    count = '<span class="subFilter_num__5cLe2">41</span>' if counter else ""
+    return f'<html><body>{count}<ul class="list_basis__LHkoA"><div>{"".join(items)}</div></ul>{pager}</body></html>'

@@ -307,3 +307,28 @@ def test_snapshot_rerun_replaces_only_that_day(spark, tables, scratch):
     rows = run(3, 3, 31, ["tue-b"])  # Tuesday again: replaces Tuesday only
     got = sorted((r["day"], r["product_id"], r["year"], r["week"]) for r in rows.collect())
     assert got == [(date(2024, 12, 30), "mon", 2024, "01"), (date(2024, 12, 31), "tue-b", 2024, "01")]
+
+
+def test_listing_items_page_stats_and_visit_plan(spark, tables):
+    run = dict(run_id=4, category_id=9, product_set="model")
+    page1 = P.listing_page([("A &amp; B", "u1", True), None, (None, None, True), ("C", "u3", False)])
+    page2 = P.listing_page([("D", "u4", True)], has_next=False, now_page="현재 페이지 x")
+    page4 = P.listing_page([("E", "u5", True)])
+    caps = [
+        P.capture(1, "listing_html", page1, attempt=1, page_index=1, **run),
+        P.capture(2, "listing_html", P.listing_page([("X", "ux", True)], counter=False), attempt=1,
+                  page_index=2, **run),
+        P.capture(3, "listing_html", page2, attempt=2, page_index=2, **run),
+        P.capture(4, "listing_html", page4, attempt=1, page_index=4, **run),
+    ]
+    d = tables(captures=caps)
+    items = collect(listings.listing_items(spark, d), ["capture_id", "pos"])
+    assert [(r["capture_id"], r["pos"], r["title"], r["product_url"], r["has_thumbnail"]) for r in items] == [
+        (1, 1, "A & B", "u1", True), (1, 2, None, None, True), (1, 3, "C", "u3", False),
+        (3, 1, "D", "u4", True), (4, 1, "E", "u5", True)]
+    stats = {r["capture_id"]: r for r in listings.listing_page_stats(spark, d).collect()}
+    assert (stats[1]["item_count"], stats[1]["last_page"], stats[1]["now_page"], stats[1]["has_next"]) == (4, 5, 2, True)
+    assert stats[3]["now_page"] is None and stats[3]["has_next"] is False
+    plan = collect(listings.browser_visit_plan(spark, d), ["visit"])
+    # page 3 is missing, so page 4 is not kept; entries without a link take no visit number
+    assert [(r["visit"], r["page_index"], r["product_url"]) for r in plan] == [(1, 1, "u1"), (2, 1, "u3"), (3, 2, "u4")]
