@@ -120,3 +120,23 @@ def test_identity_components_match_union_find(spark):
     want = {u: (min(us), len(us), len(ns)) for us, ns in groups.values() for u in us}
     got = {r["url"]: (r["component"], r["urls"], r["names"]) for r in product_identity_components(spark, tables).collect()}
     assert got == want
+
+
+def test_union_listing_pages_has_a_column_per_key(spark):
+    import json
+
+    from tests.conftest import data_root
+    from shoptrail.plans import listings
+
+    tables = f"{data_root()}/sf0.01"
+    products = {(r["capture_id"], r["pos"]): json.loads(r["product"])
+                for r in listings.listing_products(spark, tables).collect()}
+    wide = listings.union_listing_pages(spark, tables)
+    keys = set().union(*[p.keys() for p in products.values()])
+    assert keys <= set(wide.columns)
+    rows = wide.collect()
+    assert len(rows) == len(products)
+    for r in rows:
+        p = products[(r["capture_id"], r["pos"])]
+        for k in ("rank", "brand", "productTitle"):
+            assert r[k] == p.get(k)
