@@ -32,10 +32,5 @@ def distinct_captures(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(["capture_id"])
 
 
-def of_kinds(df: DataFrame, *kinds: str) -> DataFrame:
-    """Keep captures of the given kinds; the filter is pushed into the scan."""
-    return df.where(F.col("kind").isin(*kinds))
-
-
 def capture_date(col: str = "captured_at") -> Column:
     return F.to_date(F.col(col))
