@@ -185,16 +185,11 @@ TABLE_SCHEMAS = {
 
 
 def _write_buckets(df: DataFrame, path: str, dynamic: bool = False) -> None:
-    """Write ``df`` partitioned by bucket, one file per bucket per write.
-
-    Rows are clustered by bucket first, so a write never scatters every task's
-    rows over every bucket folder.
-    """
-    clustered = df.repartition("bucket")
+    """Write ``df`` partitioned by bucket (the writers cluster rows by bucket first)."""
     if dynamic:
-        write_snapshot(clustered, path, ["bucket"])
+        write_snapshot(df, path, ["bucket"])
     else:
-        write_table(clustered, path, ["bucket"])
+        write_table(df, path, ["bucket"])
 
 
 def _read_bucketed(spark: SparkSession, path: str, name: str, touched: list[int] | None = None) -> DataFrame:
