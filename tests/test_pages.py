@@ -332,3 +332,35 @@ def test_listing_items_page_stats_and_visit_plan(spark, tables):
     plan = collect(listings.browser_visit_plan(spark, d), ["visit"])
     # page 3 is missing, so page 4 is not kept; entries without a link take no visit number
     assert [(r["visit"], r["page_index"], r["product_url"]) for r in plan] == [(1, 1, "u1"), (2, 1, "u3"), (3, 2, "u4")]
+
+
+def test_status_labels_for_empty_counterless_and_null_status(spark, tables):
+    caps = [
+        P.capture(1, "listing_html", P.listing_page([("A", "u", True)], counter=False), attempt=1, page_index=1),
+        P.capture(2, "listing_html", "", attempt=1, page_index=1),
+        P.capture(3, "listing_json", '{"shoppingResult": {"total": 1, "products": []}}', status=None),
+        P.capture(4, "listing_json", '{"shoppingResult": {"total": 1, "products": []}}'),
+        P.capture(5, "product", '<html><head><title>ERROR: The requested URL could not be retrieved</title></head></html>'),
+    ]
+    got = {r["capture_id"]: r["status_label"] for r in listings.response_status(spark, tables(captures=caps)).collect()}
+    assert got == {1: "no_counter", 2: "empty", 3: "http_error", 4: "ok", 5: "gateway_error"}
+
+
+def test_resume_offset_edges(spark, tables):
+    stored = [dict(id=i, name=f"n{i}", url=f"u{i}") for i in (5, 1, 3)]
+    d = tables(product_info=stored)
+    assert [r["id"] for r in sales.sales_targets(spark, d, offset=1).collect()] == [3, 5]
+    assert [r["id"] for r in sales.sales_targets(spark, d, offset=0).collect()] == [1, 3, 5]
+    assert sales.sales_targets(spark, d, offset=3).count() == 0
+
+
+def test_random_token_is_stable_per_seed(spark, tables):
+    from shoptrail.plans import tokens
+
+    # tokens are made up for the test; two rows are identical copies
+    rows = [dict(sbth=c * 64, updated_at=datetime(2024, 1, i + 1)) for i, c in enumerate("abcde")]
+    rows.append(dict(rows[0]))
+    d = tables(request_tokens=rows)
+    picks = [tuple(tokens.random_token(spark, d, seed).first()) for seed in range(40)]
+    assert picks[:5] == [tuple(tokens.random_token(spark, d, seed).first()) for seed in range(5)]
+    assert len(set(picks)) > 1 and all(p in {(r["sbth"], r["updated_at"]) for r in rows} for p in picks)
