@@ -218,7 +218,6 @@ def _store(root: Node, out: dict) -> None:
 
 
 def _listing_html(root: Node, out: dict) -> None:
-    out["has_counter"] = root.find("span", "subFilter_num") is not None
     ul = root.find("ul", "list_basis")
     box = None if ul is None else ul.find("div")
     children = [] if box is None else box.child_elements()
@@ -274,15 +273,22 @@ _BY_KIND = {
 }
 
 
-def read_page(kind: str | None, body: str | None) -> dict | None:
-    """Raw fields of one page body, or NULL for a NULL body."""
+def read_page(kind: str | None, body: str | None, common_only: bool = False) -> dict | None:
+    """Raw fields of one page body, or NULL for a NULL body.
+
+    With ``common_only`` only the fields every kind shares are read (status
+    checks and the floating-tab name).
+    """
     if body is None:
         return None
     # JSON bodies hold no markup; only block and gateway pages need the parser.
     root = parse(body) if "<" in body else Node("#document", {}, None)
     out: dict = {}
     _common(root, out)
-    extract = _BY_KIND.get(kind)
+    if kind == "listing_html":
+        # The result counter is part of the status check of browser listings.
+        out["has_counter"] = root.find("span", "subFilter_num") is not None
+    extract = None if common_only else _BY_KIND.get(kind)
     if extract is not None:
         extract(root, out)
     return out
@@ -291,11 +297,12 @@ def read_page(kind: str | None, body: str | None) -> dict | None:
 PAGE_ARROW = to_arrow_type(PAGE)
 
 
-def _parse_batches(batches: Iterator[pa.RecordBatch], keep_body: bool) -> Iterator[pa.RecordBatch]:
+def _parse_batches(batches: Iterator[pa.RecordBatch], keep_body: bool,
+                   common_only: bool = False) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         kinds = batch.column("kind").to_pylist()
         bodies = batch.column("body").to_pylist()
-        pages = pa.array([read_page(k, b) for k, b in zip(kinds, bodies)], type=PAGE_ARROW)
+        pages = pa.array([read_page(k, b, common_only) for k, b in zip(kinds, bodies)], type=PAGE_ARROW)
         keep = [i for i, name in enumerate(batch.schema.names) if keep_body or name != "body"]
         yield pa.RecordBatch.from_arrays(
             [batch.column(i) for i in keep] + [pages],
@@ -317,12 +324,14 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def parse_pages(captures: DataFrame, keep_body: bool = False) -> DataFrame:
+def parse_pages(captures: DataFrame, keep_body: bool = False, common_only: bool = False) -> DataFrame:
     """Add the parsed ``page`` struct; ``body`` is dropped unless ``keep_body``.
 
     ``captures`` must carry ``kind`` and ``body``.  Select only the columns the
     job needs first: everything passes through Arrow to the Python worker.
+    ``common_only`` reads just the fields all kinds share (see ``read_page``).
     """
     fields = [f for f in captures.schema.fields if keep_body or f.name != "body"]
     out_schema = T.StructType(fields + [T.StructField("page", PAGE)])
-    return spread(captures).mapInArrow(functools.partial(_parse_batches, keep_body=keep_body), out_schema)
+    parse = functools.partial(_parse_batches, keep_body=keep_body, common_only=common_only)
+    return spread(captures).mapInArrow(parse, out_schema)

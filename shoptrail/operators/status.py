@@ -59,7 +59,7 @@ def status_label() -> Column:
     )
 
 
-def parse_and_label(captures: DataFrame, keep_body: bool = False) -> DataFrame:
+def parse_and_label(captures: DataFrame, keep_body: bool = False, common_only: bool = False) -> DataFrame:
     """Run the HTML stage and attach ``status_label``.
 
     Bodies without markup (plain JSON) skip the Python worker: they cannot hold
@@ -70,7 +70,7 @@ def parse_and_label(captures: DataFrame, keep_body: bool = False) -> DataFrame:
     has_markup = F.coalesce(F.col("body").contains("<"), F.lit(False))
     markup = checked.where(has_markup)
     plain = checked.where(~has_markup)
-    parsed = parse_pages(markup, keep_body=keep_body)
+    parsed = parse_pages(markup, keep_body=keep_body, common_only=common_only)
     if not keep_body:
         plain = plain.drop("body")
     empty_page = F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in PAGE.fields])

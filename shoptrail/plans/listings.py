@@ -21,7 +21,7 @@ DEFAULT_BASE_URL = "https://search.shopping.test/api/search/category/"
 def response_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct capture labelled ok or by its first failure."""
     captures = read_captures(spark, tables_dir).select("capture_id", "kind", "status", "body")
-    labelled = parse_and_label(captures)
+    labelled = parse_and_label(captures, common_only=True)
     return distinct_captures(labelled.select("capture_id", "kind", "status_label"))
 
 

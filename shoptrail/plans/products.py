@@ -59,7 +59,7 @@ def resolve_product_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = captures.where(
         F.col("kind").isin("product", "chart", "review") & (F.col("status") == 200)
     ).select("capture_id", "kind", "body")
-    names = distinct_captures(parse_pages(pages)).select(
+    names = distinct_captures(parse_pages(pages, common_only=True)).select(
         "capture_id", "kind", F.col("page.float_name").alias("lookup_name")
     )
     resolved = P.resolve(names, "lookup_name", read_table(spark, tables_dir, "product_info"))
