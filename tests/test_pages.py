@@ -364,3 +364,29 @@ def test_random_token_is_stable_per_seed(spark, tables):
     picks = [tuple(tokens.random_token(spark, d, seed).first()) for seed in range(40)]
     assert picks[:5] == [tuple(tokens.random_token(spark, d, seed).first()) for seed in range(5)]
     assert len(set(picks)) > 1 and all(p in {(r["sbth"], r["updated_at"]) for r in rows} for p in picks)
+
+
+def test_sales_ingest_skips_non_targets_and_is_idempotent(spark, tables, scratch):
+    day = datetime(2024, 3, 8, 9)
+    caps = [
+        P.capture(1, "sellers", P.sellers_page([], [("https://s.test/a", False)]), product_url="p1", captured_at=day),
+        P.capture(2, "sellers", P.sellers_page([], [("https://s.test/a", False)]), product_url="p2", captured_at=day),
+        P.capture(3, "store", P.store_page(3, 30), url="https://s.test/a", captured_at=day),
+        P.capture(4, "store", P.store_page(5, 50), url="https://s.test/a", captured_at=datetime(2024, 3, 8, 20)),
+    ]
+    product_info = [dict(id=1, name="n1", url="p1"), dict(id=2, name="n2", url="p2")]
+    stored = [dict(id=2, crawling_date=date(2024, 3, 8), url="https://s.test/a", sales_3days=1, sales_6months=1,
+                   option_name="x")]
+    d = tables(captures=caps, product_info=product_info, new_prd_sales=stored)
+    rows = ingest.sales_count_ingest(spark, d, out_dir=f"{scratch}/s", offset=1).collect()
+    got = sorted((r["id"], r["option_name"], r["sales_3days"]) for r in rows)
+    # product 1 is skipped by the offset; product 2 gets the earlier store capture's counts once
+    assert got == [(2, "", 3), (2, "x", 1)]
+    # merging the same captures into the merged table again changes nothing
+    import os
+
+    again = f"{scratch}/again"
+    os.makedirs(again)
+    P.write_tables(again, captures=caps, product_info=product_info, new_prd_sales=[r.asDict() for r in rows])
+    rows2 = ingest.sales_count_ingest(spark, again, out_dir=f"{scratch}/s2", offset=1).collect()
+    assert sorted(tuple(r) for r in rows2) == sorted(tuple(r) for r in rows)
