@@ -390,3 +390,19 @@ def test_sales_ingest_skips_non_targets_and_is_idempotent(spark, tables, scratch
     P.write_tables(again, captures=caps, product_info=product_info, new_prd_sales=[r.asDict() for r in rows])
     rows2 = ingest.sales_count_ingest(spark, again, out_dir=f"{scratch}/s2", offset=1).collect()
     assert sorted(tuple(r) for r in rows2) == sorted(tuple(r) for r in rows)
+
+
+def test_page_manifest_limits_and_null_parameters(spark, tables):
+    cats = [dict(id=1, product_set="model", is_done=0, ctg_name_eng="a", ctg_fullname="A", ctg_param1=None,
+                 ctg_param2="1"),
+            dict(id=2, product_set="model", is_done=1, ctg_name_eng="b", ctg_fullname="B", ctg_param1="p 2",
+                 ctg_param2="2"),
+            dict(id=2, product_set="model", is_done=1, ctg_name_eng="b", ctg_fullname="B", ctg_param1="p 2",
+                 ctg_param2="2")]
+    d = tables(categories=cats)
+    rows = collect(listings.page_manifest(spark, d, page_limit=2, base_url="B/"), ["id", "page_index"])
+    assert [(r["id"], r["page_index"], r["url"]) for r in rows] == [
+        (1, 1, None), (1, 2, None),
+        (2, 1, "B/p 2?catId=2&eq=&iq=&pagingIndex=1&pagingSize=80&productSet=model&sort=rel&viewType=list&xq="),
+        (2, 2, "B/p 2?catId=2&eq=&iq=&pagingIndex=2&pagingSize=80&productSet=model&sort=rel&viewType=list&xq=")]
+    assert listings.page_manifest(spark, d, page_limit=0).count() == 0
