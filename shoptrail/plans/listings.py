@@ -271,7 +271,9 @@ def listing_weekly_snapshot(spark: SparkSession, tables_dir: str, out_dir: str |
 
     Writes the snapshot partitioned by product set, category, year, week and day
     (a rerun replaces only that category's day), then writes the work list with
-    finished categories marked done.  Returns the snapshot rows of this run.
+    finished categories marked done.  Returns the snapshot table as written:
+    in a fresh ``out_dir`` exactly this run's rows; in a reused one, also the
+    partitions earlier runs left in place.
     """
     out = out_dir or work_dir(spark, "listing_snapshot")
     captures = L.product_set_filter(read_captures(spark, tables_dir), product_set)
