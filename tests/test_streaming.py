@@ -89,3 +89,5 @@ def test_streaming_snapshot_equals_batch_snapshot(spark, scratch):
     streamed = captures_stream.streaming_listing_snapshot(spark, tables, out_dir=out, max_files_per_trigger=1)
     batch = listings.listing_weekly_snapshot(spark, tables, out_dir=f"{scratch}/batch")
     assert rows_of(streamed) == rows_of(batch)
+    again = captures_stream.streaming_listing_snapshot(spark, tables, out_dir=out, max_files_per_trigger=1)
+    assert rows_of(again) == rows_of(batch)
