@@ -1,12 +1,11 @@
-"""Connected components of the bipartite URL-name graph, by min-label propagation.
-
-Each round sends every URL's label to its names and back (two equi-joins and
-two grouped minimums, all map-side combined), so a name shared by a huge
-number of URLs is reduced in partial aggregates rather than in one task.  The
-label table is checkpointed every round into the session's checkpoint folder,
-which cuts the lineage and survives executor loss.  Rounds stop when no label
-changes; their number grows with the longest chain of shared names, not with
-the data size.
+"""Connected components of large graphs, by alternating star operations.
+
+Each round links every node's larger neighbours to its smallest one, then every
+node and its smaller neighbours to the smallest of them.  The number of rounds
+grows with the logarithm of the longest chain, and rounds go on until each
+component is one star around its smallest node.  The edge table is checkpointed
+every round into the session's checkpoint folder, which cuts the lineage and
+survives the loss of executors.
 """
 
 from __future__ import annotations
@@ -15,39 +14,55 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _propagate(edges: DataFrame, labels: DataFrame) -> tuple[DataFrame, DataFrame]:
-    name_labels = edges.join(labels, "url").groupBy("name").agg(F.min("label").alias("label"))
-    url_labels = edges.join(name_labels, "name").groupBy("url").agg(F.min("label").alias("label"))
-    return url_labels, name_labels
+def _large_star(edges: DataFrame) -> DataFrame:
+    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    least = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
+    return both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    least = edges.groupBy("a").agg(F.min("b").alias("low"))
+    moved = edges.join(least, "a").where("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+    return moved.unionByName(least.withColumnRenamed("low", "b")).distinct()
+
+
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether each node has one parent at most, and no parent has a parent."""
+    roles = edges.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
+        edges.select(F.col("b").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down")))
+    counts = roles.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return counts.where("up > 1 or (up = 1 and down = 1)").isEmpty()
 
 
-def url_name_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``(node, component)`` for the nodes of undirected edges ``(a, b)``.
+
+    ``component`` is the smallest node reachable.  Repeated edges, loops and
+    edges with a NULL end change nothing; a node with loops only has no row.
+    """
+    edges = edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    edges = edges.distinct().checkpoint()
+    while not _all_stars(edges):
+        edges = _small_star(_large_star(edges)).checkpoint()
+    centres = edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(centres)
+
+
+def url_name_components(edges: DataFrame) -> DataFrame:
     """``(url, component, urls, names)``: component is the smallest URL reachable.
 
     ``edges`` has columns ``url`` and ``name``; URLs and names compare exactly.
     """
     edges = edges.select("url", "name").distinct().checkpoint()
-    labels = edges.select("url").distinct().withColumn("label", F.col("url")).checkpoint()
-    name_labels = None
-    for _ in range(max_rounds):
-        new_labels, name_labels = _propagate(edges, labels)
-        new_labels = new_labels.checkpoint()
-        old = labels.withColumnRenamed("label", "_old")
-        changed = new_labels.join(old, "url").where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = new_labels
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    url_counts = labels.groupBy("label").agg(F.count(F.lit(1)).alias("urls"))
-    name_counts = name_labels.groupBy("label").agg(F.count(F.lit(1)).alias("names"))
+    hubs = edges.groupBy("name").agg(F.min("url").alias("hub"))
+    linked = connected_components(edges.join(hubs, "name").select(F.col("url").alias("a"), F.col("hub").alias("b")))
+    labels = (
+        edges.select("url").distinct().join(linked.withColumnRenamed("node", "url"), "url", "left")
+        .select("url", F.coalesce("component", "url").alias("component"))
+    )
+    names = hubs.join(labels, hubs.hub == labels.url).groupBy("component").agg(F.count(F.lit(1)).alias("names"))
+    urls = labels.groupBy("component").agg(F.count(F.lit(1)).alias("urls"))
     return (
-        labels.join(url_counts, "label")
-        .join(name_counts, "label", "left")
-        .select(
-            "url",
-            F.col("label").alias("component"),
-            "urls",
-            F.coalesce("names", F.lit(0)).cast("long").alias("names"),
-        )
+        labels.join(urls, "component").join(names, "component", "left")
+        .select("url", "component", "urls", F.coalesce("names", F.lit(0)).cast("long").alias("names"))
     )
