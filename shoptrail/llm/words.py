@@ -49,7 +49,7 @@ class Words(NamedTuple):
 def text_slices(batch: pa.RecordBatch, column: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch so that each slice holds about ``limit`` bytes of text, one row at least."""
     index = batch.schema.get_field_index(column)
-    sizes = np.cumsum(np.diff(_buffers(batch.column(index))[1]))
+    sizes = np.cumsum(np.diff(text_bytes(batch.column(index))[1]))
     at = 0
     while at < batch.num_rows:
         before = sizes[at - 1] if at else 0
@@ -58,7 +58,8 @@ def text_slices(batch: pa.RecordBatch, column: str = "text", limit: int = SLICE_
         at = stop
 
 
-def _buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of a text column, and where each row begins and ends in them."""
     if len(texts) == 0:
         return np.zeros(0, np.uint8), np.zeros(1, np.int64)
     if texts.null_count:
@@ -72,7 +73,7 @@ def _buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def split_words(texts: pa.Array, word_bytes: np.ndarray = NOT_SPACE, lower: bool = False) -> Words:
     """Find the words of every text; NULL and empty texts have none."""
-    data, offsets = _buffers(texts)
+    data, offsets = text_bytes(texts)
     if lower:
         data = LOWER[data]
     inside = np.zeros(len(data) + 2, dtype=bool)
