@@ -132,11 +132,10 @@ class PieceTable:
         else:
             units = (MARK + text.replace(" ", f" {MARK}")).split(" ")
         known = self.units
-        new = {unit for unit in units if unit not in known}
-        if len(known) + len(new) > CACHE_UNITS:
+        distinct = set(units)
+        if len(known) + len(distinct) > CACHE_UNITS:
             known.clear()
-            new = set(units)
-        for unit in new:
+        for unit in distinct.difference(known):
             known[unit] = self.encode_unit(unit)
         return list(chain.from_iterable(map(known.__getitem__, units)))
 

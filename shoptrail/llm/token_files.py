@@ -23,6 +23,7 @@ import json
 import os
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -158,8 +159,8 @@ def load_shard(data: bytes) -> tuple[WaveletMatrix, np.ndarray, np.ndarray]:
 class CachedEncoder:
     """Encodes texts with a byte-level tokenizer, each distinct word once.
 
-    A space between two printable ASCII characters always starts a new word for
-    the tokenizer, so texts can be cut there and the ids of the parts joined.
+    A single space between two printable characters always starts a new word
+    for the tokenizer, so texts can be cut there and the ids of the parts joined.
     """
 
     def __init__(self, path: str):
@@ -173,20 +174,21 @@ class CachedEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as 32-bit integers."""
         parts = [self._parts(text) for text in texts]
-        new = list({part for words in parts for part in words if part not in self.known})
-        if len(self.known) + len(new) > CACHE_WORDS:
+        distinct = set().union(*parts)
+        if len(self.known) + len(distinct) > CACHE_WORDS:
             self.known.clear()
-            new = list({part for words in parts for part in words})
+        new = list(distinct.difference(self.known))
         for start in range(0, len(new), 10_000):
             some = new[start:start + 10_000]
             for part, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self.known[part] = np.array(found.ids, "<u4").tobytes()
+                self.known[part] = array("I", found.ids).tobytes()
         return [b"".join(map(self.known.__getitem__, words)) for words in parts]
 
     @staticmethod
     def _parts(text: str) -> list[str]:
         words = text.split(" ")
-        if "" not in words and text.isprintable():
+        if ("" not in words and " \n" not in text and "\n " not in text
+                and text.replace("\n", "").isprintable()):
             return [words[0], *[f" {word}" for word in words[1:]]]
         # White space next to a space belongs to the same run: keep it in one part.
         parts, loose = [words[0]], not words[0] or not words[0][-1].isprintable()
