@@ -56,9 +56,8 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir:
 def uncontaminated_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that hold no passage of the benchmark."""
     items = spark.read.parquet(table_path(tables_dir, "benchmark"))
-    keyed = docs.withColumn("body", F.col("text"))
-    clean = find_benchmark_passages(keyed, items).where("n_hit = 0")
-    return clean.select("row.*").withColumnRenamed("body", "text").select(docs.columns)
+    whole = docs.select(F.struct(*docs.columns).alias("whole"), "text")
+    return find_benchmark_passages(whole, items).where("n_hit = 0").select("row.whole.*")
 
 
 def encoded_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
