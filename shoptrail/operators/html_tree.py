@@ -157,8 +157,12 @@ class _TreeBuilder(HTMLParser):
             self._close_to(i)
 
     def handle_data(self, data):
-        if data:
-            self.stack[-1].children.append(data)
+        # The parser may hand over one text in pieces, such as around a bare "<".
+        children = self.stack[-1].children
+        if data and children and isinstance(children[-1], str):
+            children[-1] += data
+        elif data:
+            children.append(data)
 
 
 def parse(html: str) -> Node:

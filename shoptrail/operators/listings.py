@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.functions.columns import clean_number, integer_text, strip_label, CURRENT_PAGE_LABEL
+from shoptrail.functions.columns import digits_to_long, integer_text, strip_label, CURRENT_PAGE_LABEL
 from shoptrail.operators.status import parse_and_label
 from shoptrail.schemas import LISTING_KINDS
 
@@ -51,7 +51,7 @@ def json_whole_number(v: Column) -> Column:
 def json_number_or_digits(v: Column) -> Column:
     """A JSON number, or a string of digits, as bigint; else NULL."""
     return F.when(is_json_number(v), F.try_variant_get(v, "$", "bigint")).when(
-        F.schema_of_variant(v) == "STRING", clean_number(F.try_variant_get(v, "$", "string"))
+        F.schema_of_variant(v) == "STRING", digits_to_long(F.try_variant_get(v, "$", "string"))
     )
 
 
@@ -128,6 +128,17 @@ def with_json_shape(pages: DataFrame) -> DataFrame:
     )
 
 
+def page_facts(labelled: DataFrame) -> DataFrame:
+    """Labelled pages with their product total and usability, without page contents.
+
+    Steps that only pick pages shuffle these few columns instead of the bodies.
+    """
+    return with_json_shape(labelled).select(
+        "capture_id", "kind", *RUN, "page_index", "attempt", "captured_at", "status_label", "total",
+        (F.col("total_is_number") & F.col("products").isNotNull()).alias("json_usable"),
+    )
+
+
 def kept_pages(accepted: DataFrame, api_limit: int = API_PAGE_LIMIT,
                browser_limit: int = BROWSER_PAGE_LIMIT) -> DataFrame:
     """Pages of each run before its first missing or unusable page.

@@ -13,6 +13,8 @@ merging the same batch again adds nothing and changes nothing.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,7 +53,7 @@ def _hash_id(name: Column, salt: int) -> Column:
     return F.xxhash64(name, F.lit(salt)).bitwiseAND(F.lit(_POSITIVE))
 
 
-def assign_new_ids(names: DataFrame, taken_ids: DataFrame, max_rounds: int = 16) -> DataFrame:
+def assign_new_ids(names: DataFrame, taken_ids: DataFrame) -> DataFrame:
     """``(name, id)`` for new names: a 63-bit hash of the name, unique by construction.
 
     Ids are stable (the same name always tries the same ids first), so a rerun
@@ -63,7 +65,7 @@ def assign_new_ids(names: DataFrame, taken_ids: DataFrame, max_rounds: int = 16)
     pending = names.select("name").distinct()
     taken = taken_ids.select("id")
     assigned = None
-    for salt in range(max_rounds):
+    for salt in count():
         cand = pending.withColumn("id", _hash_id(F.col("name"), salt))
         shared = cand.groupBy("id").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("id")
         clash = cand.join(taken, "id", "left_semi").unionByName(cand.join(shared, "id", "left_semi"))
@@ -73,7 +75,6 @@ def assign_new_ids(names: DataFrame, taken_ids: DataFrame, max_rounds: int = 16)
             return assigned
         taken = taken.unionByName(good.select("id"))
         pending = clash.select("name").distinct()
-    raise RuntimeError("could not assign unique product ids")
 
 
 def upsert_by_name(target: DataFrame, records: DataFrame, order: list[str],

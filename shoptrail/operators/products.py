@@ -135,7 +135,10 @@ def resolve(rows: DataFrame, name_col: str, product_info: DataFrame) -> DataFram
 
     A left join keeps unmatched rows (id NULL).  The name map is one row per
     name; adaptive execution broadcasts it when its measured size is small and
-    splits a hot name's partition otherwise.
+    splits a hot name's partition otherwise.  Rows without a name match nothing
+    and are spread over the partitions by their values.
     """
     names = name_to_id(product_info).withColumnRenamed("name", "_name")
-    return rows.join(names, rows[name_col] == names["_name"], "left").drop("_name")
+    spread = F.concat(F.lit("\0"), F.hash(*[F.col(c) for c, t in rows.dtypes if "map" not in t and "variant" not in t]).cast("string"))
+    keyed = rows.withColumn("_lookup", F.coalesce(F.col(name_col), spread))
+    return keyed.join(names, F.col("_lookup") == F.col("_name"), "left").drop("_lookup", "_name")

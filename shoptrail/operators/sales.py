@@ -66,11 +66,12 @@ def attribute_sales(products: DataFrame, links: DataFrame, stores: DataFrame) ->
     s = stores.select(
         F.col("capture_id").alias("store_capture_id"), F.col("url").alias("_store_url"),
         F.col("capture_date").alias("crawling_date"), "sales_3days", "sales_6months",
+        F.col("captured_at").alias("store_captured_at"),
     )
     paired = l.join(s, (l["seller_url"] == s["_store_url"]) & (l["_day"] == s["crawling_date"]), "inner")
     p = products.select(F.col("id"), F.col("url").alias("_product_url"))
     joined = paired.join(p, paired["product_url"] == p["_product_url"], "inner")
     return joined.select(
         "id", "crawling_date", F.col("seller_url").alias("url"), "sales_3days", "sales_6months",
-        "option_name", "sellers_capture_id", "store_capture_id",
+        "option_name", "sellers_capture_id", "store_capture_id", "store_captured_at",
     )

@@ -23,13 +23,16 @@ STATUS_LABELS = ("http_error", "empty", "gateway_error", "blocked", "no_counter"
 
 
 def json_is_valid(body: Column) -> Column:
-    """True when the text parses as JSON.
+    """True when the whole text is one JSON value.
 
-    ``try_parse_json`` rejects duplicate object keys, which other parsers accept,
-    so a body it rejects gets a second, lenient look before it counts as invalid.
+    The parser stops after the first value, so text behind it goes unnoticed.
+    Wrapped in brackets, such a body no longer gives a list of one element.
     """
-    return F.when(F.try_parse_json(body).isNull(), F.get_json_object(body, "$").isNotNull()).otherwise(
-        F.lit(True)
+    listed = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    return (
+        F.try_parse_json(body).isNotNull()
+        & F.try_variant_get(listed, "$[0]", "variant").isNotNull()
+        & F.try_variant_get(listed, "$[1]", "variant").isNull()
     )
 
 

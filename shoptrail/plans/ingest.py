@@ -119,10 +119,8 @@ def add_reviews(prd_review_info: DataFrame, batch: DataFrame) -> DataFrame:
 
 def sales_batch(products: DataFrame, links: DataFrame, stores: DataFrame) -> DataFrame:
     """Attributed sales rows ordered by their store capture's arrival."""
-    rows = SA.attribute_sales(products, links, stores)
-    store_at = stores.select(F.col("capture_id").alias("store_capture_id"), F.col("captured_at").alias("_at"))
-    return rows.join(store_at, "store_capture_id").withColumnRenamed("_at", "captured_at") \
-        .withColumnRenamed("store_capture_id", "capture_id")
+    return SA.attribute_sales(products, links, stores).withColumnsRenamed(
+        {"store_captured_at": "captured_at", "store_capture_id": "capture_id"})
 
 
 def add_sales(new_prd_sales: DataFrame, batch: DataFrame) -> DataFrame:

@@ -15,6 +15,8 @@ from shoptrail.session import checkpoint_root, work_dir
 from shoptrail.sources.sinks import write_snapshot, write_table
 from shoptrail.sources.tables import distinct_captures, read_captures, read_table
 
+API_KINDS = ("listing_json",)
+BROWSER_KINDS = ("listing_html",)
 DEFAULT_BASE_URL = "https://search.shopping.test/api/search/category/"
 
 
@@ -31,19 +33,20 @@ def _accepted(spark: SparkSession, tables_dir: str, kinds=L.LISTING_KINDS) -> Da
 
 def accepted_attempt(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per category run and listing page, the first successful attempt."""
-    return _accepted(spark, tables_dir).select(*L.PAGE_KEY, "capture_id", "attempt")
+    labelled = L.labelled_listings(read_captures(spark, tables_dir)).drop("body", "page")
+    return L.accepted_pages(labelled).select(*L.PAGE_KEY, "capture_id", "attempt")
 
 
 def valid_page_prefix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per category run, the accepted pages before the first missing or unusable page."""
-    accepted = L.with_json_shape(_accepted(spark, tables_dir))
-    return L.kept_pages(accepted).select(*L.PAGE_KEY, "capture_id")
+    facts = L.page_facts(L.labelled_listings(read_captures(spark, tables_dir)))
+    return L.kept_pages(L.accepted_pages(facts)).select(*L.PAGE_KEY, "capture_id")
 
 
 def listing_products(spark: SparkSession, tables_dir: str, product_set: str | None = None) -> DataFrame:
     """One row per product element of each accepted listing API page (optionally of one product set)."""
     captures = L.product_set_filter(read_captures(spark, tables_dir), product_set)
-    accepted = L.accepted_pages(L.labelled_listings(captures)).where(F.col("kind") == "listing_json")
+    accepted = L.accepted_pages(L.labelled_listings(captures, API_KINDS))
     products = L.explode_products(L.with_json_shape(accepted))
     return products.select(
         "capture_id", *L.RUN, "page_index", "pos", "total", "product_id", "title", "price", "product"
@@ -73,7 +76,7 @@ def page_count(spark: SparkSession, tables_dir: str, paging_size: int = L.PAGING
     """Each listing API run's page count from its reported product total."""
     captures = read_captures(spark, tables_dir)
     runs = captures.where(F.col("kind") == "listing_json").select(*L.RUN).distinct()
-    accepted = L.with_json_shape(_accepted(spark, tables_dir).where(F.col("kind") == "listing_json"))
+    accepted = L.accepted_pages(L.page_facts(L.labelled_listings(captures, API_KINDS)))
     totals = (
         accepted.where(F.col("total").isNotNull())
         .groupBy(*L.RUN)
@@ -106,50 +109,45 @@ def page_manifest(spark: SparkSession, tables_dir: str, product_set: str = "mode
 
 
 UNION_FIXED = [*L.RUN, "page_index", "pos", "capture_id"]
-# Variant types that keep a typed column; everything else is carried as JSON text.
-_SCALAR_TYPES = {"BIGINT": "bigint", "DOUBLE": "double", "FLOAT": "double", "BOOLEAN": "boolean",
-                 "STRING": "string", "DATE": "date"}
-
-
-def _spark_type(variant_type: str) -> str | None:
-    if variant_type in _SCALAR_TYPES:
-        return _SCALAR_TYPES[variant_type]
-    if variant_type.startswith("DECIMAL"):
-        return variant_type.lower()
-    return None
 
 
 def union_listing_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All listing products of every run as one wide table, a column per product key.
 
-    Keys missing from an element are NULL; repeated products stay.  Each key's
-    type is the merged type of its values (``schema_of_variant_agg`` grouped by
-    key, so the work is distributed); only that key-to-type table reaches the
-    Spark driver, and it grows with the key vocabulary, not with the data.
-    Keys with one scalar type keep it; nested and mixed-type keys are JSON text.
+    Keys missing from an element and JSON nulls are NULL; repeated products stay.
+    A key whose values are all whole numbers or strings of digits is a bigint
+    column, one with other numbers too a double, one with only booleans a
+    boolean.  Everything else is text: strings as they are, lists and objects as
+    JSON.  Only the table of keys and types reaches the Spark driver; it grows
+    with the key vocabulary, not with the data.
     """
-    accepted = _accepted(spark, tables_dir).where(F.col("kind") == "listing_json")
-    products = L.explode_products(L.with_json_shape(accepted)).select(
+    checkpoint_root(spark)
+    products = L.explode_products(L.with_json_shape(_accepted(spark, tables_dir, API_KINDS))).select(
         *UNION_FIXED, F.try_variant_get("p", "$", "map<string, variant>").alias("m")
     )
-    key_types = (
-        products.select(F.explode("m").alias("key", "value"))
-        .groupBy("key").agg(F.schema_of_variant_agg("value").alias("t"))
-        .collect()
+    texts = F.transform_values("m", lambda _, v: F.try_variant_get(v, "$", "string"))
+    quoted = F.transform_values("m", lambda _, v: F.schema_of_variant(v) == "BOOLEAN")
+    products = products.select(*UNION_FIXED, texts.alias("m"), quoted.alias("flags")).checkpoint()
+    value = F.col("value")
+    keys = (
+        products.select(F.explode("m").alias("key", "value"), "flags").where(value.isNotNull())
+        .groupBy("key").agg(
+            F.bool_and(value.rlike(r"^-?[0-9]{1,18}$")).alias("bigint"),
+            F.bool_and(value.rlike(r"^-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?$")).alias("double"),
+            F.bool_and(F.col("flags")[F.col("key")]).alias("boolean"),
+        ).collect()
     )
     columns = []
-    for row in sorted(key_types, key=lambda r: r["key"]):
-        value = F.col("m")[row["key"]]
-        spark_type = _spark_type(row["t"])
-        typed = F.try_variant_get(value, "$", spark_type) if spark_type else F.to_json(value)
+    for row in sorted(keys, key=lambda r: r["key"]):
+        kind = next((t for t in ("bigint", "double", "boolean") if row[t]), "string")
         name = row["key"] if row["key"] not in UNION_FIXED else f"product_{row['key']}"
-        columns.append(typed.alias(name))
+        columns.append(F.col("m")[row["key"]].cast(kind).alias(name))
     return products.select(*UNION_FIXED, *columns)
 
 
 def listing_key_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which top-level keys listing products carry, how often, and with which JSON types."""
-    accepted = _accepted(spark, tables_dir).where(F.col("kind") == "listing_json")
+    accepted = _accepted(spark, tables_dir, API_KINDS)
     products = L.explode_products(L.with_json_shape(accepted)).select("p")
     entries = products.select(
         F.explode(F.try_variant_get("p", "$", "map<string, variant>")).alias("key_name", "value")
@@ -167,7 +165,7 @@ def listing_key_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def listing_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Product entries of accepted browser listing pages, in page order."""
-    accepted = _accepted(spark, tables_dir).where(F.col("kind") == "listing_html")
+    accepted = _accepted(spark, tables_dir, BROWSER_KINDS)
     return L.entries_with_items(accepted).select(
         "capture_id", "run_id", "category_id", "page_index", "pos", "title", "product_url", "has_thumbnail"
     )
@@ -185,7 +183,7 @@ def listing_page_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def browser_visit_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Product pages to open per browser run, in listing order over its kept pages."""
-    accepted = _accepted(spark, tables_dir, kinds=("listing_html",))
+    accepted = _accepted(spark, tables_dir, BROWSER_KINDS)
     kept = L.kept_pages(L.with_json_shape(accepted), browser_limit=L.BROWSER_PAGE_LIMIT)
     entries = L.entries_with_items(kept).where(F.col("product_url").isNotNull())
     w = Window.partitionBy(*L.RUN).orderBy("page_index", "pos")
@@ -197,14 +195,11 @@ def browser_visit_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def capture_health_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per category run: captures, failures, pages tried, accepted and kept, attempts."""
-    shaped = L.with_json_shape(L.labelled_listings(read_captures(spark, tables_dir)))
+    facts = L.page_facts(L.labelled_listings(read_captures(spark, tables_dir)))
     # Three aggregates read the labels: keep a narrow copy (no bodies) instead of
     # labelling the pages three times.
     checkpoint_root(spark)
-    labelled = shaped.select(
-        "capture_id", "kind", *L.RUN, "page_index", "attempt", "captured_at", "status_label",
-        (F.col("total_is_number") & F.col("products").isNotNull()).alias("json_usable"),
-    ).checkpoint()
+    labelled = facts.checkpoint()
     label = F.col("status_label")
     per_run = labelled.groupBy(*L.RUN).agg(
         F.count_distinct("capture_id").alias("captures"),
@@ -228,7 +223,8 @@ def capture_health_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-SNAPSHOT_PARTITIONS = ["product_set", "category", "year", "week", "day"]
+# Categories may share a romanized name, so their id separates their partitions.
+SNAPSHOT_PARTITIONS = ["product_set", "category", "year", "week", "day", "category_id"]
 SNAPSHOT_COLUMNS = [
     "run_id", "category_id", "product_set", "category", "ctg_fullname", "year", "week", "day",
     "page_index", "pos", "product_id", "product", "crawling_date",
@@ -271,21 +267,16 @@ def listing_weekly_snapshot(spark: SparkSession, tables_dir: str, out_dir: str |
 
     Writes the snapshot partitioned by product set, category, year, week and day
     (a rerun replaces only that category's day), then writes the work list with
-    finished categories marked done.  Returns the snapshot table as written:
+    the categories marked done that either listing path has finished.  Returns the snapshot table as written:
     in a fresh ``out_dir`` exactly this run's rows; in a reused one, also the
     partitions earlier runs left in place.
     """
     out = out_dir or work_dir(spark, "listing_snapshot")
     captures = L.product_set_filter(read_captures(spark, tables_dir), product_set)
     categories = read_table(spark, tables_dir, "categories")
-    # Both outputs start from the same labelled pages: parse them once.
-    labelled = L.labelled_listings(captures, kinds=("listing_json",)).persist()
-    try:
-        rows = snapshot_rows(labelled, captures, categories, iso_year)
-        write_snapshot(rows, f"{out}/snapshot", SNAPSHOT_PARTITIONS)
-        write_table(mark_done(categories, L.finished_pairs(labelled)), f"{out}/categories")
-    finally:
-        labelled.unpersist()
+    rows = snapshot_rows(L.labelled_listings(captures, API_KINDS), captures, categories, iso_year)
+    write_snapshot(rows, f"{out}/snapshot", SNAPSHOT_PARTITIONS)
+    write_table(mark_done(categories, L.finished_pairs(L.labelled_listings(captures))), f"{out}/categories")
     return read_snapshot(spark, f"{out}/snapshot", rows.schema)
 
 
@@ -345,8 +336,8 @@ products AS (
     json_extract_string(e.p, '$.productTitle') AS title,
     CASE WHEN json_type(e.p, '$.price') IN {_NUMERIC_JSON} THEN CAST(json_extract(e.p, '$.price') AS BIGINT)
          WHEN json_type(e.p, '$.price') = 'VARCHAR'
-              AND regexp_matches(trim(replace(json_extract_string(e.p, '$.price'), ',', '')), '^[0-9]+$')
-         THEN TRY_CAST(trim(replace(json_extract_string(e.p, '$.price'), ',', '')) AS BIGINT) END AS price,
+              AND regexp_matches(json_extract_string(e.p, '$.price'), '^[0-9]+$')
+         THEN TRY_CAST(json_extract_string(e.p, '$.price') AS BIGINT) END AS price,
     e.p AS product, a.captured_at
   FROM (SELECT * FROM accepted WHERE json_type(jbody, '$.shoppingResult.products') = 'ARRAY') a,
     LATERAL (SELECT unnest(generate_series(1, json_array_length(a.jbody, '$.shoppingResult.products')::BIGINT)) AS i) g,

@@ -23,8 +23,9 @@ def product_capture_rejects(spark: SparkSession, tables_dir: str, out_dir: str |
     labelled = product_pages(read_captures(spark, tables_dir)).select(
         "capture_id", "url", "captured_at", "status_label", "reject_reason"
     )
-    path = write_table(labelled, out_dir or work_dir(spark, "product_capture_labels"))
-    written = spark.read.schema(labelled.schema).parquet(path)
+    out = out_dir or work_dir(spark, "product_capture_rejects")
+    written = spark.read.schema(labelled.schema).parquet(write_table(labelled, f"{out}/labels"))
+    write_table(written.where(F.col("reject_reason").isNotNull()), f"{out}/quarantine")
     return written.select("capture_id", "reject_reason")
 
 

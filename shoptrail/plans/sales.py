@@ -40,7 +40,8 @@ def store_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sales_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored products joined to seller pages, kept links and same-day store counts."""
     products = read_table(spark, tables_dir, "product_info").select("id", "url")
-    return SA.attribute_sales(products, _links(spark, tables_dir), _stores(spark, tables_dir))
+    rows = SA.attribute_sales(products, _links(spark, tables_dir), _stores(spark, tables_dir))
+    return rows.drop("store_captured_at")
 
 
 def targets(product_info: DataFrame, offset: int = RESUME_OFFSET) -> DataFrame:

@@ -24,16 +24,14 @@ def latest_token(spark: SparkSession, tables_dir: str) -> DataFrame:
 def random_token(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
     """One token chosen uniformly at random, the same one for the same seed.
 
-    Each stored row gets a hash of the seed and its physical position (file
-    name and row index), so identical rows still count separately, and the
-    choice does not depend on how Spark splits the scan.
+    Each stored row draws a hash of the seed and its values.  Repeated rows are
+    numbered, so each copy draws for itself; files and partitions play no part.
     """
-    tokens = read_table(spark, tables_dir, "request_tokens").select(
-        "sbth", "updated_at",
-        F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"),
-    )
-    draw = F.xxhash64(F.lit(seed), F.col("_file"), F.col("_row"))
-    return tokens.orderBy(draw, "_file", "_row").limit(1).select("sbth", "updated_at")
+    rows = read_table(spark, tables_dir, "request_tokens").groupBy("sbth", "updated_at").count()
+    copies = rows.select("sbth", "updated_at", F.explode(F.sequence(F.lit(1), "count")).alias("copy"))
+    # Timestamps without a zone are hashed as text, NULL apart from every text.
+    draw = F.xxhash64(F.lit(seed), "sbth", F.coalesce(F.col("updated_at").cast("string"), F.lit("")), "copy")
+    return copies.orderBy(draw, "sbth", "updated_at").limit(1).select("sbth", "updated_at")
 
 
 # -- DuckDB statements of the results ----------------------------------------------

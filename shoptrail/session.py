@@ -34,12 +34,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Jobs write intermediate tables and outputs below it so that every executor
     can read them back and a lost executor loses nothing.  Where the session
-    names none, a folder below the SQL warehouse (shared storage on a cluster)
-    is taken and set as the session's checkpoint folder.
+    names none, a local session takes a folder below its SQL warehouse; a cluster
+    session has to name one, as executors cannot share a local folder.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors reach")
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
         root = f"{warehouse}/shoptrail-checkpoints"
     if not sc.getCheckpointDir():
@@ -47,6 +49,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let JSON objects repeat a key, as the captured API bodies may; the last value counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder below the checkpoint root for one run of job ``name``."""
     return f"{checkpoint_root(spark)}/shoptrail/{name}-{uuid.uuid4().hex[:12]}"

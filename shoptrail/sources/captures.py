@@ -29,10 +29,11 @@ def capture_reject_reason() -> Column:
 def split_captures(captures: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(accepted, quarantined) over distinct capture_id.
 
-    Both sides come from one labelled, de-duplicated frame, so together they
-    cover every distinct capture_id exactly once.
+    Copies of a capture are equal, so they all fall on one side, and rows are
+    told apart before copies are removed: finding the few rejected ones does not
+    shuffle the bodies of all others.
     """
-    labelled = distinct_captures(captures).withColumn("reject_reason", capture_reject_reason())
-    accepted = labelled.where(F.col("reject_reason").isNull()).drop("reject_reason")
-    quarantined = labelled.where(F.col("reject_reason").isNotNull())
+    labelled = captures.withColumn("reject_reason", capture_reject_reason())
+    accepted = distinct_captures(labelled.where(F.col("reject_reason").isNull()).drop("reject_reason"))
+    quarantined = distinct_captures(labelled.where(F.col("reject_reason").isNotNull()))
     return accepted, quarantined

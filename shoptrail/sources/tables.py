@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail import schemas
+from shoptrail.session import accept_repeated_keys
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -18,6 +19,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def read_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    accept_repeated_keys(spark)
     return read_table(spark, tables_dir, "captures")
 
 

@@ -38,11 +38,11 @@ from shoptrail.operators import merge as M
 from shoptrail.operators import products as P
 from shoptrail.operators import reviews as R
 from shoptrail.operators import sales as SA
-from shoptrail.operators.categories import category_names, mark_done
+from shoptrail.operators.categories import mark_done
 from shoptrail.operators.status import parse_and_label
 from shoptrail.plans import ingest as I
 from shoptrail.plans.listings import SNAPSHOT_COLUMNS, SNAPSHOT_PARTITIONS, snapshot_rows
-from shoptrail.session import work_dir
+from shoptrail.session import accept_repeated_keys, work_dir
 from shoptrail.sources.sinks import write_snapshot, write_table
 from shoptrail.sources.tables import read_table, table_path
 
@@ -56,6 +56,7 @@ def stream_captures(spark: SparkSession, tables_dir: str, max_files_per_trigger:
     A table stored as one Parquet file is streamed from its folder with a file
     name filter; a folder of part files is streamed directly.
     """
+    accept_repeated_keys(spark)
     path = table_path(tables_dir, "captures")
     reader = spark.readStream.schema(schemas.CAPTURES)
     if max_files_per_trigger:
@@ -119,11 +120,14 @@ def extract_pages(parsed: DataFrame) -> dict[str, DataFrame]:
         ),
         "options": I.page_options(accepted),
         "points": I.chart_price_points(charts),
-        "reviews": reviews.select(
+        "reviews": reviews.where(F.col("reject_reason").isNull()).select(
             "capture_id", "captured_at", "pos", "name", "user_id", "review_registration_date",
             "review_prd_option", "review_title", "review_text", "review_rate", "review_image",
             "reject_reason",
         ),
+        "review_quarantine": reviews.where(F.col("reject_reason").isNotNull()).select(
+            "capture_id", "pos", "name", "captured_at", "reject_reason"
+        ),
         "links": SA.seller_links(parsed.where((F.col("kind") == "sellers") & ok)),
         "stores": SA.store_sales(parsed.where((F.col("kind") == "store") & ok)),
     }
@@ -136,6 +140,7 @@ STATE_KEYS = {
     "options": ["capture_id", "pos"],
     "points": ["capture_id", "j"],
     "reviews": ["capture_id", "pos"],
+    "review_quarantine": ["capture_id", "pos"],
     "links": ["capture_id", "pos"],
     "stores": ["capture_id"],
 }
@@ -315,7 +320,7 @@ def incremental_capture_ingest(spark: SparkSession, tables_dir: str, out_dir: st
     state_root = f"{out}/state"
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        # Seven state tables come from one parse of the batch.
+        # All state tables come from one parse of the batch.
         parsed = parse_batch(batch).persist()
         try:
             for name, rows in extract_pages(parsed).items():
@@ -364,21 +369,9 @@ LISTING_STATE = [
 
 
 def label_listing_batch(batch: DataFrame) -> DataFrame:
-    """Labelled listing API captures; bodies are kept only where the page is ok."""
-    pages = batch.where(F.col("kind") == "listing_json").select(*L.LISTING_COLUMNS)
-    labelled = parse_and_label(pages, keep_body=True)
-    return labelled.withColumn("body", F.when(F.col("status_label") == "ok", F.col("body"))).select(
-        *LISTING_STATE
-    )
-
-
-def escape_partition_value(value) -> str:
-    """A partition value as Spark writes it in a folder name (``k=v``)."""
-    if value is None:
-        return "__HIVE_DEFAULT_PARTITION__"
-    text = str(value)
-    special = set('"#%\'*/:=?\\{[]^\x7f') | {chr(c) for c in range(1, 32)}
-    return "".join(f"%{ord(ch):02X}" if ch in special else ch for ch in text)
+    """Labelled listing captures; bodies are kept only for API pages that are ok."""
+    labelled = L.labelled_listings(batch)
+    return labelled.withColumn("body", F.when(F.col("status_label") == "ok", F.col("body"))).select(*LISTING_STATE)
 
 
 def run_bucket(buckets: int):
@@ -392,72 +385,66 @@ def streaming_listing_snapshot(spark: SparkSession, tables_dir: str, out_dir: st
     """The weekly listing snapshot maintained from captures read as a stream.
 
     Per batch, the category runs it touches are rebuilt from all their
-    captures seen so far (the listing state is bucketed by run, so only the
-    touched runs' buckets are read); the current snapshot is read only in the
-    partitions of the touched runs' product sets and categories; the day
-    partitions holding their old or new rows are rewritten (other runs' rows in
-    them kept), and partitions left with no rows are overwritten empty.  The
-    work list with finished categories is written as a new version per batch.
-    Returns the snapshot table.
+    captures seen so far.  The listing state is bucketed by run and the snapshot
+    partitioned by category, so only the touched parts of both are read.  Only
+    partitions in which a row appears, changes or goes are rewritten.  A
+    partition left without rows keeps one without a page, which readers skip.
+    The new partitions are staged before any old file is replaced, and a batch
+    repeated after a failure takes its own staged copy.  The work list with
+    finished categories is written as a new version per batch.  Returns the
+    snapshot table.
     """
     out = out_dir or work_dir(spark, "streaming_snapshot")
     categories = read_table(spark, tables_dir, "categories")
-    names = category_names(categories)
-    state_root = f"{out}/state/listing"
-    snapshot_path = f"{out}/snapshot"
+    state_root = f"{out}/state"
+    accept_repeated_keys(spark)
     state_schema = label_listing_batch(spark.createDataFrame([], schemas.CAPTURES)).schema
     empty_state = spark.createDataFrame([], state_schema)
     row_schema = snapshot_rows(empty_state, empty_state, categories).schema
 
+    def stage_changes(touched: DataFrame, staging: str) -> None:
+        """Write the new content of every partition whose rows change to ``staging``/rows."""
+        places = touched.select("bucket", "category_id").distinct().collect()
+        state = _read_state(spark, state_root, "listing", _with_bucket(state_schema))
+        runs = state.where(F.col("bucket").isin(sorted({r["bucket"] for r in places}))).join(
+            touched, [state[c].eqNullSafe(touched[c]) for c in L.RUN], "left_semi")
+        write_table(snapshot_rows(runs, runs, categories), f"{staging}/new")
+        new = spark.read.schema(row_schema).parquet(f"{staging}/new")
+
+        ids = [r["category_id"] for r in places if r["category_id"] is not None]
+        current = _read_state(spark, out, "snapshot", row_schema).select(*row_schema.fieldNames())
+        current = current.where(F.col("category_id").isin(ids) | F.col("category_id").isNull())
+        of_run = [current[c].eqNullSafe(touched[c]) for c in L.RUN]
+        old = current.where("page_index is not null").join(touched, of_run, "left_semi")
+        changed = old.exceptAll(new).unionByName(new.exceptAll(old)).select(*SNAPSHOT_PARTITIONS).distinct()
+        write_table(changed, f"{staging}/partitions")
+        changed = spark.read.schema(changed.schema).parquet(f"{staging}/partitions")
+
+        def inside(rows: DataFrame) -> DataFrame:
+            return rows.join(changed, [rows[c].eqNullSafe(changed[c]) for c in SNAPSHOT_PARTITIONS], "left_semi")
+
+        others = current.where("page_index is not null").join(touched, of_run, "left_anti")
+        rows = inside(others).unionByName(inside(new))
+        filled = rows.select(*SNAPSHOT_PARTITIONS).distinct()
+        emptied = changed.join(filled, [changed[c].eqNullSafe(filled[c]) for c in SNAPSHOT_PARTITIONS], "left_anti")
+        write_table(rows.unionByName(emptied, allowMissingColumns=True), f"{staging}/rows")
+
     def update(batch: DataFrame, batch_id: int) -> None:
         labelled = label_listing_batch(batch).withColumn("bucket", run_bucket(buckets))
-        _write_buckets(labelled, _batch_dir(state_root, batch_id))
-        written = spark.read.schema(_with_bucket(state_schema)).parquet(_batch_dir(state_root, batch_id))
-        touched = written.select(*L.RUN, "bucket").distinct().persist()
-        touched_buckets = sorted({r[0] for r in touched.select("bucket").distinct().collect()})
-        if not touched_buckets:
-            touched.unpersist()
-            return
-        state = _read_state(spark, f"{out}/state", "listing", _with_bucket(state_schema))
-        runs_state = state.where(F.col("bucket").isin(touched_buckets)).join(
-            touched.drop("bucket"), [state[c].eqNullSafe(touched[c]) for c in L.RUN], "left_semi"
-        ).drop("bucket", "batch_id")
-        new_rows = snapshot_rows(runs_state, runs_state, categories)
-        # Old rows of the touched runs can only sit in their product sets' and
-        # categories' partitions: prune the snapshot scan to those.
-        pairs = touched.join(names, (touched["category_id"] == names["id"])
-                             & (touched["product_set"] == names["product_set"]), "left") \
-            .select(touched["product_set"], names["category"]).distinct().collect()
-        sets = sorted({r[0] for r in pairs if r[0] is not None})
-        cats = sorted({r[1] for r in pairs if r[1] is not None})
-        current = _read_state(spark, out, "snapshot", row_schema).select(*row_schema.fieldNames())
-        current = current.where(
-            (F.col("product_set").isin(sets) | F.col("product_set").isNull())
-            & (F.col("category").isin(cats) | F.col("category").isNull())
-        )
-        old_rows = current.join(touched, [current[c].eqNullSafe(touched[c]) for c in L.RUN], "left_semi")
-        parts = old_rows.select(*SNAPSHOT_PARTITIONS).unionByName(new_rows.select(*SNAPSHOT_PARTITIONS)).distinct()
-        on_part = [current[c].eqNullSafe(parts[c]) for c in SNAPSHOT_PARTITIONS]
-        kept = current.join(parts, on_part, "left_semi").join(
-            touched, [current[c].eqNullSafe(touched[c]) for c in L.RUN], "left_anti"
-        )
-        staged_path = f"{out}/staging/{batch_id:012d}"
-        write_table(kept.unionByName(new_rows.select(*row_schema.fieldNames())), staged_path)
-        staged = spark.read.schema(row_schema).parquet(staged_path)
-        write_snapshot(staged, snapshot_path, SNAPSHOT_PARTITIONS)
-        emptied = parts.join(staged.select(*SNAPSHOT_PARTITIONS).distinct(),
-                             [parts[c].eqNullSafe(staged[c]) for c in SNAPSHOT_PARTITIONS], "left_anti")
-        data_cols = [c for c in row_schema.fieldNames() if c not in SNAPSHOT_PARTITIONS]
-        empty = spark.createDataFrame([], row_schema).select(*data_cols)
-        for row in emptied.select(*SNAPSHOT_PARTITIONS).collect():
-            sub = "/".join(f"{c}={escape_partition_value(row[c])}" for c in SNAPSHOT_PARTITIONS)
-            empty.write.mode("overwrite").parquet(f"{snapshot_path}/{sub}")
-        touched.unpersist()
-        # A pair is finished once any of its listing pages had an ok capture;
-        # only three narrow columns of the state are read for it.
-        finished = L.finished_pairs(state)
+        _write_buckets(labelled, _batch_dir(f"{state_root}/listing", batch_id))
+        written = spark.read.schema(_with_bucket(state_schema)).parquet(_batch_dir(f"{state_root}/listing", batch_id))
+        write_table(L.finished_pairs(written), _batch_dir(f"{state_root}/finished", batch_id))
+        touched = written.where(F.col("kind") == "listing_json").select(*L.RUN, "bucket").distinct()
+        staging = f"{out}/staging/{batch_id:012d}"
+        try:
+            spark.read.schema("batch_id long").parquet(f"{staging}/complete")
+        except AnalysisException:  # the first attempt at this batch, or one that failed while staging
+            stage_changes(touched, staging)
+            write_table(spark.createDataFrame([(batch_id,)], "batch_id long"), f"{staging}/complete")
+        write_snapshot(spark.read.schema(row_schema).parquet(f"{staging}/rows"), f"{out}/snapshot", SNAPSHOT_PARTITIONS)
+        finished = _read_state(spark, state_root, "finished", "category_id long, product_set string")
         write_table(mark_done(categories, finished), f"{out}/categories/v={batch_id:012d}")
 
     _run_stream(stream_captures(spark, tables_dir, max_files_per_trigger), update, f"{out}/checkpoint")
-    return _read_state(spark, out, "snapshot", row_schema).select(*SNAPSHOT_COLUMNS)
+    return _read_state(spark, out, "snapshot", row_schema).where("page_index is not null").select(*SNAPSHOT_COLUMNS)
 
