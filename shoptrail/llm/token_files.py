@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import uuid
 import zlib
 from array import array
@@ -42,9 +43,13 @@ from shoptrail.sources.tables import table_path
 TOKENIZER = "byte_bpe_50k.json"
 END_ID = 0
 PIECE = 1 << 19
-CACHE_WORDS = 1_000_000
+CACHE_WORDS = 1_500_000
 
 _MAGIC = b"WMTOKENS"
+# White space that the tokenizer may take as one run, or that ends the text.
+_RUN = re.compile(r"[ \n][ \n]|[ \n]\Z")
+# A word that ends in a letter or digit, before punctuation; apostrophes may begin a word ending.
+_PUNCTUATED = re.compile(r"( ?\w*[^\W_])([!-&(-/:-@\[-`{-~]+)")
 _NO_ID = -(1 << 63)
 
 
@@ -159,8 +164,9 @@ def load_shard(data: bytes) -> tuple[WaveletMatrix, np.ndarray, np.ndarray]:
 class CachedEncoder:
     """Encodes texts with a byte-level tokenizer, each distinct word once.
 
-    A single space between two printable characters always starts a new word
-    for the tokenizer, so texts can be cut there and the ids of the parts joined.
+    The tokenizer never joins a word with the single space, line break or
+    punctuation that follows it, so texts can be cut there and the ids of the
+    parts joined.
     """
 
     def __init__(self, path: str):
@@ -177,20 +183,27 @@ class CachedEncoder:
         distinct = set().union(*parts)
         if len(self.known) + len(distinct) > CACHE_WORDS:
             self.known.clear()
-        new = list(distinct.difference(self.known))
-        for start in range(0, len(new), 10_000):
-            some = new[start:start + 10_000]
+        new = distinct.difference(self.known)
+        split = {part: found.groups() for part in new if (found := _PUNCTUATED.fullmatch(part))}
+        self._learn(new.difference(split).union(*split.values()).difference(self.known))
+        for part, (word, tail) in split.items():
+            self.known[part] = self.known[word] + self.known[tail]
+        return [b"".join(map(self.known.__getitem__, words)) for words in parts]
+
+    def _learn(self, parts: set[str]) -> None:
+        words = list(parts)
+        for start in range(0, len(words), 10_000):
+            some = words[start:start + 10_000]
             for part, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
                 self.known[part] = array("I", found.ids).tobytes()
-        return [b"".join(map(self.known.__getitem__, words)) for words in parts]
 
     @staticmethod
     def _parts(text: str) -> list[str]:
-        words = text.split(" ")
-        if ("" not in words and " \n" not in text and "\n " not in text
-                and text.replace("\n", "").isprintable()):
-            return [words[0], *[f" {word}" for word in words[1:]]]
+        line = text.replace("\n", "")
+        if line.isprintable() and not _RUN.search(text):
+            return text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
         # White space next to a space belongs to the same run: keep it in one part.
+        words = text.split(" ")
         parts, loose = [words[0]], not words[0] or not words[0][-1].isprintable()
         for word in words[1:]:
             if loose or not word or not word[0].isprintable():
@@ -198,7 +211,7 @@ class CachedEncoder:
             else:
                 parts.append(f" {word}")
             loose = not word or not word[-1].isprintable()
-        return [part for part in parts if part]
+        return parts
 
 
 @lru_cache(maxsize=1)
