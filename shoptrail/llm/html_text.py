@@ -33,7 +33,8 @@ SPAN = 3
 SURGE_CHARS = 80
 
 _INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp "
-              "small span strike strong sub sup time tt u var wbr".split())
+              "small span strike strong sub sup time tt u var wbr button iframe noscript script select style svg template "
+              "textarea".split())
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _RAW = set("script style textarea title noscript template iframe svg".split())
 _ASIDE = set("nav aside footer form button select dialog menu head object canvas audio video".split()) | _RAW
