@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.session import checkpoint_root
+
 
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -40,6 +42,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``component`` is the smallest node reachable.  Repeated edges, loops and
     edges with a NULL end change nothing; a node with loops only has no row.
     """
+    checkpoint_root(edges.sparkSession)
     edges = edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     edges = edges.distinct().checkpoint()
     while not _all_stars(edges):
@@ -53,6 +56,7 @@ def url_name_components(edges: DataFrame) -> DataFrame:
 
     ``edges`` has columns ``url`` and ``name``; URLs and names compare exactly.
     """
+    checkpoint_root(edges.sparkSession)
     edges = edges.select("url", "name").distinct().checkpoint()
     hubs = edges.groupBy("name").agg(F.min("url").alias("hub"))
     linked = connected_components(edges.join(hubs, "name").select(F.col("url").alias("a"), F.col("hub").alias("b")))

@@ -130,4 +130,5 @@ TABLES = {
     "lowest_price_info": LOWEST_PRICE_INFO,
     "prd_review_info": PRD_REVIEW_INFO,
     "new_prd_sales": NEW_PRD_SALES,
+    "prd_sales_archive": NEW_PRD_SALES,
 }
