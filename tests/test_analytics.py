@@ -70,7 +70,7 @@ def test_approx_distinct_within_bound(spark):
         assert rows == r[4] and abs(products_est - r[5]) <= 0.05 * r[5]
 
 
-def test_approx_quantiles_take_the_closest_rank(spark):
+def test_approx_quantiles_keep_the_rank_bound(spark):
     from tests.conftest import data_root
     from shoptrail.plans.analytics import _listed
 
@@ -84,10 +84,9 @@ def test_approx_quantiles_take_the_closest_rank(spark):
         assert r["n"] == n
         for q, v in ((0.5, r["p50"]), (0.9, r["p90"])):
             assert v in values
-            error = abs(sum(1 for x in values if x <= v) - q * n)
-            best = min(abs(sum(1 for x in values if x <= c) - q * n) for c in set(values))
-            # within the bound whenever some listed price meets it, else as close as any price
-            assert error <= max(0.01 * n, best)
+            # a repeated price stands for all ranks that its rows take
+            assert sum(1 for x in values if x < v) <= (q + 0.01) * n
+            assert sum(1 for x in values if x <= v) >= (q - 0.01) * n
 
 
 def test_identity_components_match_union_find(spark):
@@ -138,3 +137,12 @@ def test_union_listing_pages_has_a_column_per_key(spark):
         p = products[(r["capture_id"], r["pos"])]
         for k in ("rank", "brand", "productTitle"):
             assert r[k] == p.get(k)
+
+
+def test_brands_leave_out_unknown_ones_and_break_ties(spark):
+    products = spark.createDataFrame([(1, "A", 10, 1, 4.0), (2, "", 10, 9, 4.0), (3, " ", 10, 9, 4.0)],
+                                     "id long, brand string, prd_price long, heart long, rate double")
+    sales = spark.createDataFrame([(1, "u", "", d, s, s) for d, s in (("2024-01-01", 99), ("2024-01-02", 5), ("2024-01-02", 7))],
+                                  "id long, url string, option_name string, crawling_date string, sales_3days long, sales_6months long")
+    reviews = spark.createDataFrame([], "prd_id long, review_rate double")
+    assert [(r["brand"], r["sales_6months"]) for r in analytics.brand_scores(products, sales, reviews).collect()] == [("A", 7)]
