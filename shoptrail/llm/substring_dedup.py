@@ -45,7 +45,7 @@ _REPEATS = pa.schema([("doc", pa.int64()), ("twin", pa.int64()), ("spans", pa.bi
 
 def _packed(columns: list) -> bytes:
     sink = pa.BufferOutputStream()
-    options = pa.ipc.IpcWriteOptions(compression="zstd")
+    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=6))
     with pa.ipc.new_stream(sink, _PACKED, options=options) as writer:
         writer.write_batch(pa.record_batch(columns, schema=_PACKED))
     return sink.getvalue().to_pybytes()
