@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from shoptrail.operators.listings import PAGE_KEY
 from shoptrail.operators.status import parse_and_label
 from shoptrail.plans.common import product_pages
+from shoptrail.plans.listings import listing_flow_sql
 from shoptrail.plans.reviews import review_candidates
 from shoptrail.schemas import LISTING_KINDS
 from shoptrail.session import checkpoint_root
@@ -56,3 +57,23 @@ def review_quarantine_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = records.groupBy("day", "kind", "reject_reason").agg(F.count(F.lit(1)).alias("rejected"))
     total = F.sum("rejected").over(Window.partitionBy("day", "kind"))  # one row per reason
     return counts.withColumn("total", total).where(F.col("reject_reason").isNotNull())
+
+
+# -- DuckDB statements of the results ----------------------------------------------
+
+REFETCH_WORKLIST_SQL = listing_flow_sql() + """
+, counted AS (
+  SELECT l.* FROM labelled l
+  WHERE l.status_label = 'ok' OR l.kind NOT IN ('listing_json', 'listing_html') OR NOT EXISTS (
+    SELECT 1 FROM accepted a WHERE a.run_id IS NOT DISTINCT FROM l.run_id AND a.category_id IS NOT DISTINCT FROM l.category_id
+      AND a.product_set IS NOT DISTINCT FROM l.product_set AND a.page_index IS NOT DISTINCT FROM l.page_index)),
+ranked AS (
+  SELECT *, count(*) FILTER (WHERE status_label = 'ok') OVER later AS ok_later,
+    row_number() OVER (PARTITION BY kind, url, option_name, chart_range ORDER BY captured_at DESC, capture_id DESC) AS back
+  FROM counted
+  WINDOW later AS (PARTITION BY kind, url, option_name, chart_range ORDER BY captured_at DESC, capture_id DESC
+                   ROWS UNBOUNDED PRECEDING))
+SELECT kind, url, option_name, chart_range, max(status_label) FILTER (WHERE back = 1), max(status) FILTER (WHERE back = 1),
+  count(*) FILTER (WHERE ok_later = 0), min(captured_at) FILTER (WHERE ok_later = 0), max(captured_at) FILTER (WHERE back = 1),
+  max(captured_at) FILTER (WHERE status_label = 'ok')
+FROM ranked GROUP BY ALL HAVING count(*) FILTER (WHERE back = 1 AND status_label <> 'ok') > 0"""
