@@ -37,7 +37,7 @@ from shoptrail.llm import words as W
 from shoptrail.sources.tables import table_path
 
 MODEL = "piece_bpe_32k.model"
-CACHE_UNITS = 1_000_000
+CACHE_UNITS = 300_000
 MARK = "▁"
 
 _NORMAL, _BYTE, _BPE = 1, 6, 2
@@ -88,7 +88,7 @@ class PieceTable:
 
     def may_follow(self, left: int, right: int) -> bool:
         """Whether merging leaves the border between two neighbouring pieces standing."""
-        if len(self.compatible) > 4 * CACHE_UNITS:
+        if len(self.compatible) > CACHE_UNITS:
             self.compatible.clear()
         pair = [self.pieces[left], self.pieces[right]]
         found = self.compatible[left << 20 | right] = self.merge("".join(pair)) == pair
