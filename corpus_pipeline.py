@@ -29,6 +29,8 @@ from shoptrail.sources.tables import table_path
 
 # Below this probability no language is taken as recognized.
 MIN_LANGUAGE_SCORE = 0.4
+# Near duplicates share this percentage of their runs of so many words.
+NEAR_WORDS, NEAR_PERCENT = 5, 80
 
 
 def recognized_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -40,7 +42,7 @@ def recognized_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each class of near duplicates."""
-    classes = ngram_components(docs)
+    classes = ngram_components(docs, size=NEAR_WORDS, percent=NEAR_PERCENT)
     first = classes.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("first_id"))
     return docs.join(first, docs.doc_id.eqNullSafe(first.first_id), "left_semi").dropDuplicates(["doc_id", "text"])
 

@@ -32,3 +32,15 @@ def test_stages_keep_the_columns_of_documents(spark, scratch):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         result = stage(spark, docs, scratch)
         assert result.dtypes == docs.dtypes and result.count() == 0
+
+
+def test_near_duplicates_by_runs_of_five_words(spark, scratch):
+    """Two changed words in a hundred: 0.81 of the 5-word runs are shared, but only 0.88 of the 3-word runs."""
+    words = [f"w{i}" for i in range(100)]
+    edited = [f"new{i}" if i in (30, 70) else w for i, w in enumerate(words)]
+    other = [f"new{i}" if i in (30, 50, 70) else w for i, w in enumerate(words)]
+    rows = [(i, " ".join(text), "aa", "s", 1) for i, text in enumerate([words, edited])]
+    distinct = lambda rows: {r["doc_id"] for r in corpus_pipeline.distinct_documents(
+        spark, spark.createDataFrame(rows, COLUMNS), scratch).collect()}
+    assert distinct(rows) == {0}
+    assert distinct([rows[0], (2, " ".join(other), "aa", "s", 1)]) == {0, 2}
