@@ -5,11 +5,12 @@ that speaker says.  All other speakers are users under their own names; system
 messages stay system messages.  A dialogue between three people thus gives
 three training texts.
 
-Long dialogues are cut into parts of ``PART_TURNS`` turn numbers, so no row
-grows with the length of a dialogue.  A part is rendered for the participants
-who speak in it; for anybody else it would hold nothing to learn.
+Long dialogues come in parts of ``PART_TURNS`` turn numbers, so the work on one
+dialogue spreads over many tasks.  Every part is rendered for every participant
+of the whole dialogue.  It starts with the system messages of the parts before
+it; without these, the parts join to the full text.
 
-Everything is built from DataFrame functions, with one shuffle.
+Everything is built from DataFrame functions.
 
 Defined results: equal rows count once.  Messages with the same turn number are
 ordered by speaker and text, messages without one come first in a part of their
@@ -63,22 +64,34 @@ def _mask(messages: Column) -> Column:
     return F.aggregate(messages, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda done: done["spans"])
 
 
+def _lines(messages: Column) -> Column:
+    return F.array_join(F.transform(messages, lambda m: F.concat(_header(m), _body(m), F.lit("\n"))), "")
+
+
 def rotate_perspectives(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
-    """One row per dialogue part and participant who speaks in it.
+    """One row per dialogue part and participant of the dialogue.
 
     ``assistant`` is the participant, ``messages`` the turns with their roles
     and names, ``rendered`` the training text and ``mask`` the character spans
-    of it that the loss covers.  ``turns`` has ``conv_id``, ``turn``, ``role``
-    and ``text``; other columns are not read.
+    of it that the loss covers.  The part's own text begins at character
+    ``own_start``, behind the repeated system messages.  ``turns`` has
+    ``conv_id``, ``turn``, ``role`` and ``text``; other columns are not read.
     """
     part = F.coalesce(F.floor(F.col("turn") / part_turns), F.lit(-1)).alias("part")
-    said = F.sort_array(F.collect_set(F.struct("turn", "role", "text"))).alias("said")
-    speakers = F.array_except(F.array_distinct(F.filter("said.role", lambda r: r.isNotNull())), F.array(F.lit(SYSTEM)))
-    seen = turns.groupBy("conv_id", part).agg(said).withColumn("assistant", F.explode(speakers))
-    seen = seen.withColumn("messages", F.transform("said", lambda s: _message(s, F.col("assistant"))))
-    lines = F.transform("messages", lambda m: F.concat(_header(m), _body(m), F.lit("\n")))
-    return seen.select("conv_id", "part", "assistant", "messages", F.array_join(lines, "").alias("rendered"),
-                       _mask(F.col("messages")).alias("mask"))
+    placed = turns.select(F.struct("conv_id").alias("dialogue"), F.struct(part).alias("place"),
+                          F.struct("turn", "role", "text").alias("said"))
+    role = F.col("said.role")
+    whole = placed.groupBy("dialogue").agg(
+        F.collect_set(F.when(role != SYSTEM, role)).alias("speakers"),
+        F.sort_array(F.collect_set(F.when(role == SYSTEM, F.struct("place", "said")))).alias("rules"))
+    parts = placed.groupBy("dialogue", "place").agg(F.sort_array(F.collect_set("said")).alias("said"))
+    seen = parts.join(whole, "dialogue").withColumn("assistant", F.explode("speakers"))
+    earlier = F.transform(F.filter("rules", lambda r: r["place"] < F.col("place")), lambda r: r["said"])
+    seen = seen.withColumn("earlier", F.transform(earlier, lambda s: _message(s, F.col("assistant"))))
+    own = F.transform("said", lambda s: _message(s, F.col("assistant")))
+    seen = seen.withColumn("messages", F.concat("earlier", own))
+    return seen.select("dialogue.conv_id", "place.part", "assistant", "messages", _lines(F.col("messages")).alias("rendered"),
+                       _mask(F.col("messages")).alias("mask"), F.length(_lines(F.col("earlier"))).alias("own_start"))
 
 
 def dialogue_perspectives(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -30,7 +30,7 @@ def test_every_speaker_is_the_assistant_once(spark):
 def test_odd_rows(spark):
     rows = [(1, 0, "a", None), (1, 0, "a", None), (1, None, "b", "no turn"), (1, 1, None, "no role"), (None, 0, "c", "é")]
     found = rotated(spark, rows)
-    assert set(found) == {(1, 0, "a"), (1, -1, "b"), (None, 0, "c")}
+    assert set(found) == {(1, 0, "a"), (1, 0, "b"), (1, -1, "a"), (1, -1, "b"), (None, 0, "c")}
     assert found[1, 0, "a"]["rendered"] == "<|start|>assistant\n<|end|>\n<|start|>user name=unknown\nno role<|end|>\n"
     assert rotated(spark, []) == {}
 
@@ -38,6 +38,17 @@ def test_odd_rows(spark):
 def test_long_dialogues_are_cut_by_turn(spark):
     rows = [(7, t, "ab"[t % 2] if t < 64 else "a", f"t{t} " + "long " * 2000) for t in range(70)]
     found = rotated(spark, rows)
-    assert set(found) == {(7, 0, "a"), (7, 0, "b"), (7, 1, "a")}
+    assert set(found) == {(7, 0, "a"), (7, 0, "b"), (7, 1, "a"), (7, 1, "b")}
     assert [len(found[7, 0, who]["mask"]) for who in "ab"] == [32, 32]
     assert all(part.startswith("t") and part.endswith("<|end|>") for part in trained(found[7, 0, "b"]))
+
+
+def test_parts_join_to_the_whole_dialogue(spark):
+    rows = [(7, t, {0: "system", 70: "system", 1: "cem"}.get(t, "ana"), f"t{t}") for t in range(150)]
+    parts, whole = rotated(spark, rows), rotated(spark, rows, part_turns=1000)
+    for who in ("ana", "cem"):
+        mine = [parts[7, part, who] for part in range(3)]
+        assert "".join(r["rendered"][r["own_start"]:] for r in mine) == whole[7, 0, who]["rendered"]
+        assert sum((trained(r) for r in mine), []) == trained(whole[7, 0, who])
+        rules = [f"<|start|>system\nt{t}<|end|>\n" for t in (0, 70)]
+        assert [r["rendered"][:r["own_start"]] for r in mine] == ["", rules[0], "".join(rules)]
