@@ -52,3 +52,19 @@ def test_parts_join_to_the_whole_dialogue(spark):
         assert sum((trained(r) for r in mine), []) == trained(whole[7, 0, who])
         rules = [f"<|start|>system\nt{t}<|end|>\n" for t in (0, 70)]
         assert [r["rendered"][:r["own_start"]] for r in mine] == ["", rules[0], "".join(rules)]
+
+
+def test_crowds_without_dialogue_or_turn_are_spread(spark):
+    rows = [(None, None, "abc"[i % 3], f"m{i}") for i in range(300)] + [(None, 1, "system", "rule"), (None, 1, None, "?")]
+    rows += [(1, None, "ab"[i % 2], f"m{i}") for i in range(300)] + [(1, t, "a", f"n{t}") for t in (0, 5, 5, 6)]
+    rows += [(1, 5, "b", f"o{i}") for i in range(100)]
+    table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    found = rotate_perspectives(table, piece_messages=20).collect()
+    assert max(len(r["messages"]) for r in found) < 60
+    said = lambda rows: [m["content"] for r in sorted(rows, key=lambda r: (r["part"], r["piece"])) for m in r["messages"]]
+    assert sorted(said(r for r in found if r["conv_id"] is None)) == sorted(r[3] for r in rows if r[0] is None)
+    for who in "ab":
+        mine = said(r for r in found if (r["conv_id"], r["assistant"]) == (1, who))
+        assert sorted(mine) == sorted({r[3] for r in rows if r[0] == 1})
+        assert sorted(mine[:300]) == sorted(f"m{i}" for i in range(300))
+        assert (mine[300], mine[-1]) == ("n0", "n6")
