@@ -1,14 +1,15 @@
 """Extract the main text of web pages by the distribution of text over lines.
 
 A page is reduced to lines, one per block element.  Each line weighs as much as
-the text it holds; lines of menus, adverts, forms and the like weigh nothing.
+the text it holds outside links; menus, adverts, forms and the like give no lines.
 The weights are summed over every ``SPAN`` consecutive lines.  The main text
 starts where these sums surge up from zero and ends where they dive back to it,
 so a short paragraph next to long ones stays, and a lone footer line does not.
 
-Where a page marks its article, only the lines inside count and any surge is
-enough.  Elsewhere link text weighs nothing, and a surge must reach
-``SURGE_CHARS`` or a quarter of the page's highest sum, whichever is less.
+A surge must reach ``SURGE_CHARS`` or a quarter of the page's highest sum,
+whichever is less.  Article elements are a hint only, as pages also mark teasers
+and comments with them: the weights drop to zero at their borders, and a line of
+links inside weighs one character, so it doesn't split the text around it.
 
 Defined results: NULL and empty pages, and pages without text, have an empty
 text.  Unclosed and misnested tags are closed as browsers do in the common
@@ -61,7 +62,6 @@ class _Lines:
         self.lines: list[tuple[str, int, bool]] = []  # text, characters outside links, inside an article
         self.text: list[str] = []
         self.links = 0
-        self.article = False
 
     def add(self, text: str) -> None:
         if not any(aside for _, aside in self.open):
@@ -73,7 +73,6 @@ class _Lines:
     def end_line(self) -> None:
         if text := " ".join("".join(self.text).split()):
             inside = any(tag in _ARTICLE for tag, _ in self.open)
-            self.article |= inside
             self.lines.append((text, max(0, len("".join(text.split())) - self.links), inside))
         self.text, self.links = [], 0
 
@@ -107,8 +106,8 @@ class _Lines:
                 return
 
 
-def page_lines(html: str) -> tuple[list[tuple[str, int, bool]], bool]:
-    """The lines of a page outside set-aside elements, and whether it marks an article."""
+def page_lines(html: str) -> list[tuple[str, int, bool]]:
+    """The lines of a page outside set-aside elements."""
     page, at = _Lines(), 0
     while found := _MARKUP.search(html, at):
         if found.start() > at:
@@ -126,16 +125,22 @@ def page_lines(html: str) -> tuple[list[tuple[str, int, bool]], bool]:
             page.end(tag)
     page.add(html[at:])
     page.end_line()
-    return page.lines, page.article
+    return page.lines
 
 
 def main_text(html: str | None) -> str:
     """The main text of a page, one line per block."""
-    lines, article = page_lines(html or "")
-    weights = [len(text) * inside if article else chars for text, chars, inside in lines]
+    texts, weights, before = [], [], None
+    for text, chars, inside in page_lines(html or ""):
+        if before not in (None, inside):
+            texts += [""] * SPAN
+            weights += [0] * SPAN
+        texts.append(text)
+        weights.append(max(chars, int(inside)))
+        before = inside
     # sums[i] covers the SPAN lines that end at line i.
-    sums = [sum(weights[max(0, i - SPAN + 1):i + 1]) for i in range(len(lines))]
-    enough = 1 if article else min(SURGE_CHARS, max(sums, default=0) / 4)
+    sums = [sum(weights[max(0, i - SPAN + 1):i + 1]) for i in range(len(weights))]
+    enough = min(SURGE_CHARS, max(sums, default=0) / 4)
     kept, surge = [], None
     for i, total in enumerate([*sums, 0]):
         if total and surge is None:
@@ -143,7 +148,7 @@ def main_text(html: str | None) -> str:
         elif not total and surge is not None:
             if max(sums[surge:i]) >= enough:
                 last = max(j for j in range(surge, i) if weights[j])
-                kept += [text for text, _, inside in lines[surge:last + 1] if inside or not article]
+                kept += texts[surge:last + 1]
             surge = None
     return "\n".join(kept)
 

@@ -27,6 +27,20 @@ def test_line_distribution_finds_the_text_without_article_marks():
     assert main_text(page) == f"Short lead\n{LONG}\n{LONG} {LONG}\nEnd."
 
 
+def test_articles_that_hold_only_teasers():
+    teasers = "<article><h3><a href=/x>Another story</a></h3><p>Read on.</p></article>" * 4
+    body = f"<div><p>Short lead</p><p>{LONG}</p><p>{LONG}</p><p>End.</p></div>"
+    text = f"Short lead\n{LONG}\n{LONG}\nEnd."
+    assert main_text(f"<body>{body}{teasers}</body>") == text
+    assert main_text(f"<body>{teasers}{body}</body>") == text
+    assert main_text(f"<body>{body.replace('div', 'article')}<div>Latest news</div></body>") == text
+
+
+def test_links_inside_an_article_do_not_split_it():
+    links = "<p><a href=/x>See also</a></p>" * 5
+    assert main_text(f"<article><p>{LONG}</p>{links}<p>End.</p></article>") == "\n".join([LONG, *["See also"] * 5, "End."])
+
+
 def test_long_page_is_kept_whole():
     page = "<article>" + "".join(f"<p>{i} {LONG}</p>" for i in range(5000)) + "</article>"
     assert main_text(page).count("\n") == 4999
