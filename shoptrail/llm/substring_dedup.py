@@ -15,6 +15,11 @@ A repeated packed string whose first copy lies in the same slice of input is
 settled there and never shuffled, so a passage held by many documents reaches
 its bucket once per slice at most.
 
+Strings at the edges of a common passage differ but share their minimiser.  The
+strings of a minimiser that a sample finds in more than ``CROWD`` places are taken
+apart: each of their windows travels alone, as a fingerprint, to the bucket that
+the fingerprint names.  The sample only decides the way, never the result.
+
 Defined results: NULL and empty texts have no words and keep an empty text.
 NULL ids sort before all others.  Rows that agree in id and text count as one
 document; rows that share only the id are ordered by a checksum of the text.
@@ -35,9 +40,12 @@ from shoptrail.sources.tables import table_path
 
 WINDOW = 20
 SEED = 5
+CROWD = 20_000
+SAMPLE = 0.02
 
 _NO_ID = -(1 << 63)
-_SPANS = "bucket int, strings binary"
+_SPANS = "bucket int, strings binary, windows binary"
+_WINDOWS = np.dtype([("one", "<u8"), ("two", "<u8"), ("doc", "<i8"), ("twin", "<i8"), ("at", "<i4")])
 _PACKED = pa.schema([("doc", pa.int64()), ("twin", pa.int64()), ("at", pa.int32()),
                      ("repeats", pa.int32()), ("words", pa.large_binary())])
 _REPEATS = pa.schema([("doc", pa.int64()), ("twin", pa.int64()), ("spans", pa.binary())])
@@ -71,7 +79,52 @@ def _super_kmers(words: W.Words, window: int, seed: int) -> tuple[np.ndarray, np
     return first, count, minimiser[begins], identity
 
 
-def _pack(window: int, seed: int, buckets: int):
+def _windows(strings: pa.Array, doc: np.ndarray, twin: np.ndarray, at: np.ndarray, window: int) -> np.ndarray:
+    """Every window of packed strings, with its fingerprint and place."""
+    words = W.split_words(strings)
+    usable = np.flatnonzero(W.window_starts(words, window))
+    row = np.searchsorted(words.first, usable, side="right") - 1
+    out = np.empty(len(usable), _WINDOWS)
+    out["one"] = W.window_hashes(W.fingerprints(words), window)[usable]
+    out["two"] = W.window_hashes(W.fingerprints(words, seed=1), window)[usable]
+    out["doc"], out["twin"], out["at"] = doc[row], twin[row], at[row] + usable - words.first[row]
+    return out
+
+
+def _first_and_later(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first of each set of equal windows, and those that start later than it."""
+    found = found[np.lexsort([found[c] for c in ("at", "twin", "doc", "two", "one")])]
+    same = np.zeros(len(found), dtype=bool)
+    same[1:] = (found["one"][1:] == found["one"][:-1]) & (found["two"][1:] == found["two"][:-1])
+    lead = found[np.maximum.accumulate(np.where(same, 0, np.arange(len(found))))]
+    late = same & ((found["doc"] != lead["doc"]) | (found["twin"] != lead["twin"]) | (found["at"] != lead["at"]))
+    return found[~same], found[late]
+
+
+def _strings(words: W.Words, start: np.ndarray, end: np.ndarray) -> pa.Array:
+    data, offsets = W.gather(words.data, start, end)
+    return pa.Array.from_buffers(pa.large_binary(), len(start), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
+def _count_minimisers(window: int, seed: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in W.text_slices(batch):
+                _, _, minimiser, _ = _super_kmers(W.split_words(part.column("text")), window, seed)
+                found, counts = np.unique(minimiser, return_counts=True)
+                yield pa.record_batch([found.view(np.int64), counts], names=["minimiser", "n"])
+
+    return run
+
+
+def crowded_minimisers(docs: DataFrame, window: int, seed: int, crowd: int = CROWD, sample: float = SAMPLE) -> np.ndarray:
+    """Minimisers of more than about ``crowd`` packed strings, sorted."""
+    counts = docs.select("text").sample(sample, seed=1).mapInArrow(_count_minimisers(window, seed), "minimiser long, n long")
+    crowded = counts.groupBy("minimiser").agg(F.sum("n").alias("n")).where(F.col("n") > crowd * sample).collect()
+    return np.sort(np.array([r["minimiser"] for r in crowded], np.int64).view(np.uint64))
+
+
+def _pack(window: int, seed: int, buckets: int, crowded: np.ndarray):
     """Stage one: packed strings of each slice, one row per bucket."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,19 +149,31 @@ def _pack(window: int, seed: int, buckets: int):
                 repeats = np.where(settled, count, 0)
                 start = words.start[first]
                 end = np.where(settled, start, words.end[first + count + window - 2])
-                bucket = (minimiser % np.uint64(buckets)).astype(np.int32)
+                # What is settled only has to reach its document.
+                bucket = np.where(settled, W.mix(doc.view(np.uint64)), minimiser) % np.uint64(buckets)
+                apart = np.isin(minimiser, crowded) & ~settled
+                alone, later = _first_and_later(
+                    _windows(_strings(words, start[apart], end[apart]), doc[apart], twin[apart], at[apart], window))
+                alone = alone[np.argsort(alone["one"] % np.uint64(buckets), kind="stable")]
+                ends = np.searchsorted(alone["one"] % np.uint64(buckets), np.arange(buckets + 1, dtype=np.uint64))
+                more = _joined(later["doc"], later["twin"], later["at"], np.ones(len(later), np.int32))
+                none = np.zeros(len(more[0]), np.int64)
+                doc, twin, at, repeats, start, end, bucket = (np.concatenate([x[~apart], y]) for x, y in zip(
+                    (doc, twin, at, repeats, start, end, bucket),
+                    (*more, none, none, W.mix(more[0].view(np.uint64)) % np.uint64(buckets))))
                 order = np.argsort(bucket, kind="stable")
-                cuts = np.flatnonzero(np.diff(bucket[order])) + 1
-                names, blobs = [], []
-                for group in np.split(order, cuts):
-                    data, offsets = W.gather(words.data, start[group], end[group])
-                    strings = pa.Array.from_buffers(pa.large_binary(), len(group),
-                                                    [None, pa.py_buffer(offsets), pa.py_buffer(data)])
-                    names.append(bucket[group[0]])
-                    blobs.append(_packed([doc[group], twin[group], at[group].astype(np.int32),
-                                          repeats[group].astype(np.int32), strings]))
-                yield pa.record_batch([pa.array(names, pa.int32()), pa.array(blobs, pa.binary())],
-                                      names=["bucket", "strings"])
+                cuts = np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=np.uint64))
+                names, blobs, windows = [], [], []
+                for name in range(buckets):
+                    group, single = order[cuts[name]:cuts[name + 1]], alone[ends[name]:ends[name + 1]]
+                    if not len(group) and not len(single):
+                        continue
+                    names.append(name)
+                    blobs.append(_packed([doc[group], twin[group], at[group].astype(np.int32), repeats[group].astype(np.int32),
+                                          _strings(words, start[group], end[group])]))
+                    windows.append(single.tobytes())
+                yield pa.record_batch([pa.array(names, pa.int32()), pa.array(blobs, pa.binary()), pa.array(windows, pa.binary())],
+                                      names=["bucket", "strings", "windows"])
 
     return run
 
@@ -117,53 +182,43 @@ def _repeated_windows(window: int):
     """Stage two: in one bucket, the windows that also start earlier, per document."""
 
     def run(table: pa.Table) -> pa.Table:
-        found, settled = [], []
+        found, settled = [np.frombuffer(x.as_buffer(), _WINDOWS) for x in table.column("windows")], []
         for blob in table.column("strings"):
             for part in pa.ipc.open_stream(blob.as_buffer()):
                 doc, twin, at, repeats = (part.column(i).to_numpy() for i in range(4))
                 known = np.flatnonzero(repeats)
                 settled.append((doc[known], twin[known], at[known], repeats[known]))
-                words = W.split_words(part.column(4))
-                usable = np.flatnonzero(W.window_starts(words, window))
-                row = np.searchsorted(words.first, usable, side="right") - 1
-                found.append((
-                    W.window_hashes(W.fingerprints(words), window)[usable],
-                    W.window_hashes(W.fingerprints(words, seed=1), window)[usable],
-                    doc[row], twin[row], (at[row] + usable - words.first[row]).astype(np.int32),
-                ))
-        one, two, doc, twin, at = (np.concatenate(x) for x in zip(*found))
-        order = np.argsort(one)
-        equal = one[order[1:]] == one[order[:-1]]
+                found.append(_windows(part.column(4), doc, twin, at, window))
+        found = np.concatenate(found)
+        order = np.argsort(found["one"])
+        one = found["one"][order]
+        equal = one[1:] == one[:-1]
         shared = np.zeros(len(order), dtype=bool)
         shared[1:] |= equal
         shared[:-1] |= equal
-        pick = order[shared]
-        one, two, doc, twin, at = (x[pick] for x in (one, two, doc, twin, at))
-        order = np.lexsort((at, twin, doc, two, one))
-        one, two, doc, twin, at = (x[order] for x in (one, two, doc, twin, at))
-        same = np.zeros(len(order), dtype=bool)
-        same[1:] = (one[1:] == one[:-1]) & (two[1:] == two[:-1])
-        lead = np.maximum.accumulate(np.where(same, 0, np.arange(len(order))))
-        late = same & ((doc != doc[lead]) | (twin != twin[lead]) | (at != at[lead]))
-        settled.append((doc[late], twin[late], at[late], np.ones(int(late.sum()), np.int32)))
+        _, late = _first_and_later(found[order[shared]])
+        settled.append((late["doc"], late["twin"], late["at"], np.ones(len(late), np.int32)))
         return _by_document(*(np.concatenate(x) for x in zip(*settled)))
 
     return run
 
 
-def _by_document(doc: np.ndarray, twin: np.ndarray, at: np.ndarray, count: np.ndarray) -> pa.Table:
-    """One row per document with its (start, windows) pairs, neighbouring ones joined."""
+def _joined(doc: np.ndarray, twin: np.ndarray, at: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Runs of windows in the order of their documents, neighbouring ones joined."""
     order = np.lexsort((at, twin, doc))
     doc, twin, at, count = doc[order], twin[order], at[order], count[order]
+    gap = np.ones(len(doc), dtype=bool)
+    gap[1:] = (doc[1:] != doc[:-1]) | (twin[1:] != twin[:-1]) | (at[1:] != at[:-1] + count[:-1])
+    begin = np.flatnonzero(gap)
+    return doc[begin], twin[begin], at[begin], np.add.reduceat(count, begin) if len(begin) else count
+
+
+def _by_document(doc: np.ndarray, twin: np.ndarray, at: np.ndarray, count: np.ndarray) -> pa.Table:
+    """One row per document with its (start, windows) pairs."""
+    doc, twin, at, length = _joined(doc, twin, at, count)
     if not len(doc):
         return _REPEATS.empty_table()
-    fresh = np.ones(len(doc), dtype=bool)
-    fresh[1:] = (doc[1:] != doc[:-1]) | (twin[1:] != twin[:-1])
-    gap = fresh.copy()
-    gap[1:] |= at[1:] != at[:-1] + count[:-1]
-    begin = np.flatnonzero(gap)
-    length = np.add.reduceat(count, begin)
-    doc, twin, at, fresh = doc[begin], twin[begin], at[begin], np.flatnonzero(fresh[begin])
+    fresh = np.flatnonzero(np.append(True, (doc[1:] != doc[:-1]) | (twin[1:] != twin[:-1])))
     spans = np.stack([at, length], axis=1).astype("<i4")
     data = [spans[a:b].tobytes() for a, b in zip(fresh, np.append(fresh[1:], len(doc)))]
     return pa.table([doc[fresh], twin[fresh], pa.array(data, pa.binary())], schema=_REPEATS)
@@ -201,7 +256,8 @@ def _keep_rest(window: int, layout: bool):
     return run
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, seed: int = SEED, layout: bool = False) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, seed: int = SEED, layout: bool = False,
+                             crowd: int = CROWD, sample: float = SAMPLE) -> DataFrame:
     """All columns of ``docs`` in a struct ``row``, with ``n_words``, ``n_removed`` and ``kept_text``.
 
     ``docs`` has ``doc_id`` and ``text``; its other columns only travel along.
@@ -211,8 +267,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, seed: int =
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keyed = (F.coalesce("doc_id", F.lit(_NO_ID)).cast("long").alias("doc"), F.col("text"),
              F.crc32(F.coalesce("text", F.lit(""))).alias("twin"))
+    crowded = crowded_minimisers(docs, window, seed, crowd, sample)
     repeats = (
-        docs.select(*keyed).mapInArrow(_pack(window, seed, buckets), _SPANS)
+        docs.select(*keyed).mapInArrow(_pack(window, seed, buckets, crowded), _SPANS)
         .groupBy("bucket").applyInArrow(_repeated_windows(window), "doc long, twin long, spans binary")
         .groupBy("doc", "twin").agg(F.collect_list("spans").alias("spans"))
     )

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
-from shoptrail.llm.substring_dedup import remove_repeated_passages
+from pyspark.sql import functions as F
+
+from shoptrail.llm.substring_dedup import _pack, crowded_minimisers, remove_repeated_passages
 
 
 def expected(rows, window):
@@ -40,8 +42,21 @@ def test_many_overlapping_passages(make_docs):
     phrases = [" ".join(rng.choices("abcdefgh", k=rng.randint(3, 12))) for _ in range(12)]
     rows = [(i, " ".join(rng.choices(phrases, k=rng.randint(1, 9)))) for i in range(300)]
     want = expected(rows, 8)
-    for r in found(make_docs(rows).repartition(5), rows, window=8, seed=3):
-        assert (r["n_words"], r["n_removed"], r["kept_text"]) == want[r["doc_id"], rows[r["doc_id"]][1]]
+    for crowd in ({}, {"crowd": 20, "sample": 1.0}, {"crowd": 0, "sample": 1.0}):
+        for r in found(make_docs(rows).repartition(5), rows, window=8, seed=3, **crowd):
+            assert (r["n_words"], r["n_removed"], r["kept_text"]) == want[r["doc_id"], rows[r["doc_id"]][1]]
+
+
+def test_edges_of_a_common_passage_spread_over_buckets(make_docs):
+    passage = " ".join(f"p{i}" for i in range(25))
+    rows = [(i, " ".join([*(f"a{i}-{k}" for k in range(14)), passage, *(f"b{i}-{k}" for k in range(14))])) for i in range(2000)]
+    docs = make_docs(rows)
+    crowded = crowded_minimisers(docs, 20, 5, crowd=500, sample=1.0)
+    assert 0 < len(crowded) < 20
+    keyed = docs.selectExpr("doc_id", "text", "0L twin")
+    packed = keyed.mapInArrow(_pack(20, 5, 16, crowded), "bucket int, strings binary, windows binary")
+    sizes = {r[0]: r[1] for r in packed.groupBy("bucket").agg(F.sum(F.length("strings") + F.length("windows"))).collect()}
+    assert len(sizes) == 16 and max(sizes.values()) < 2 * sum(sizes.values()) / 16
 
 
 def test_layout_keeps_white_space(make_docs):
