@@ -50,7 +50,7 @@ _MAGIC = b"WMTOKENS"
 # themselves, the others in order from U+0100 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _HIDDEN = [b for b in range(256) if b not in _PRINTABLE]
-_SHOWN = {b: chr(b) for b in _PRINTABLE} | {b: chr(0x100 + i) for i, b in enumerate(_HIDDEN)}
+SHOWN = {b: chr(b) for b in _PRINTABLE} | {b: chr(0x100 + i) for i, b in enumerate(_HIDDEN)}
 # White space that the tokenizer may take as one run, or that ends the text.
 _RUN = re.compile(r"[ \n][ \n]|[ \n]\Z")
 # A word that ends in a letter or digit, before punctuation; apostrophes may begin a word ending.
@@ -198,7 +198,7 @@ class CachedEncoder:
     def _learn(self, parts: set[str]) -> None:
         """Encode new parts; those made of letters skip the search for word borders."""
         letters = [part for part in parts if part[part[:1] == " ":].isalpha()]
-        shown = "\0".join(letters).encode().decode("latin-1").translate(_SHOWN).split(_SHOWN[0])
+        shown = "\0".join(letters).encode().decode("latin-1").translate(SHOWN).split(SHOWN[0])
         for part, word in zip(letters, shown):
             self.known[part] = array("I", [token.id for token in self.tokenizer.model.tokenize(word)]).tobytes()
         words = list(parts.difference(letters))
