@@ -4,23 +4,25 @@ Two documents link when the Jaccard similarity of their sets of distinct
 3-word shingles is 0.9 or more, and links chain into components.  The work is
 done in three steps, none of which emits the pairs of a group.
 
-1. *Blocks.*  Linked sets of size n differ in at most n / 9 shingles.  Each
+1. *Groups.*  Linked sets of size n differ in at most n / 9 shingles.  Each
    set is cut by shingle value into more parts than that, so linked sets agree
-   in at least one whole part.  Sets that share a part end up in one block.
+   in at least one whole part.  Sets that share a part meet in the group of the
+   smallest set that has it; groups never grow along chains of shared parts.
    Equal sets count as one from here on.
-2. *T-occurrence search* inside each block.  A set looks for those that share
+2. *T-occurrence search* inside each group.  A set looks for those that share
    at least T of its shingles, following DivideSkip: the short inverted lists
    are merged and counted, the ids that can still reach T are probed by binary
    search in the long lists.  A search only covers sets that no earlier search
    has reached, so a group of near copies costs about one pass per member.
 3. The links found are joined into components.
 
-Blocks are also cut by set size, because linked sets differ little in size;
-this splits a block that many documents fall into.
+A group of more than ``SLICE`` sets is cut into slices, and every two slices are
+searched in a task of their own.
 
 Defined results: NULL, empty and blank texts have an empty set and link with
 nothing.  A text of one or two words is one shingle.  NULL ids sort before all
-others.  Rows that share an id keep their own rows.  An empty table gives an
+others.  Rows that share an id keep their own rows.  One text of each component
+is its first: that of the smallest id and, among rows that share it, of the smallest hash.  An empty table gives an
 empty result.  Sets are told apart by 64-bit fingerprints.
 """
 
@@ -34,6 +36,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.llm import words as W
+from shoptrail.llm.buckets import bucket_count
 from shoptrail.operators.graph import connected_components
 from shoptrail.session import checkpoint_root
 from shoptrail.sources.tables import table_path
@@ -41,11 +44,13 @@ from shoptrail.sources.tables import table_path
 SHINGLE = 3
 # Similarity as a share of PERCENT / 100; whole numbers keep the test exact.
 PERCENT = 90
+# Sets of one group that are searched together; a task holds two slices.
+SLICE = 4096
 
 _NO_ID = -(1 << 63)
-_DOCUMENTS = np.dtype([("doc", "<i8"), ("set", "<i8"), ("size", "<i4")])
+_DOCUMENTS = np.dtype([("doc", "<i8"), ("twin", "<i8"), ("set", "<i8"), ("size", "<i4")])
 _PARTS = np.dtype([("part", "<u8"), ("set", "<i8")])
-_FOUND = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("size", pa.int32())])
+_FOUND = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("twin", pa.int64()), ("size", pa.int32())])
 
 
 def shingle_sets(words: W.Words, size: int) -> list[np.ndarray]:
@@ -119,6 +124,7 @@ def _cut(size: int, percent: int, buckets: int):
                 sets = shingle_sets(W.split_words(piece.column(1), lower=True), size)
                 docs = np.zeros(len(sets), _DOCUMENTS)
                 docs["doc"] = piece.column(0).to_numpy(zero_copy_only=False)
+                docs["twin"] = piece.column(2).to_numpy(zero_copy_only=False)
                 docs["size"] = [len(s) for s in sets]
                 docs["set"] = [_set_id(s) for s in sets]
                 _, distinct = np.unique(docs["set"], return_index=True)
@@ -143,11 +149,11 @@ def _cut(size: int, percent: int, buckets: int):
 def _meet(table: pa.Table) -> pa.Table:
     """In one bucket: each set next to the smallest set id that shares a part with it.
 
-    Rows with a size are documents instead: id, set id and size.
+    Rows with a size are documents instead: id, set id, hash of the text and size.
     """
     rows = np.concatenate([np.frombuffer(x.as_buffer(), _PARTS) for x in table.column("parts")])
     docs = np.concatenate([np.frombuffer(x.as_buffer(), _DOCUMENTS) for x in table.column("docs")])
-    out = [pa.table([docs["doc"], docs["set"], docs["size"]], schema=_FOUND)]
+    out = [pa.table([docs["doc"], docs["set"], docs["twin"], docs["size"]], schema=_FOUND)]
     if len(rows):
         rows = rows[np.argsort(rows["part"], kind="stable")]
         begin = np.flatnonzero(np.append(True, rows["part"][1:] != rows["part"][:-1]))
@@ -155,7 +161,8 @@ def _meet(table: pa.Table) -> pa.Table:
         pairs = np.stack([rows["set"], least], axis=1)[rows["set"] != least]
         pairs = pairs[np.lexsort(pairs.T)]
         pairs = pairs[np.append(True, (pairs[1:] != pairs[:-1]).any(axis=1))[:len(pairs)]]
-        out.append(pa.table([pairs[:, 0], pairs[:, 1], pa.nulls(len(pairs), pa.int32())], schema=_FOUND))
+        out.append(pa.table([pairs[:, 0], pairs[:, 1], pa.nulls(len(pairs), pa.int64()), pa.nulls(len(pairs), pa.int32())],
+                            schema=_FOUND))
     return pa.concat_tables(out)
 
 
@@ -247,43 +254,58 @@ def _search(size: int, percent: int):
     return run
 
 
-def ngram_components(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
-    """``(doc_id, n_shingles, component_id)`` per row of ``docs``.
+def _groups(edges: DataFrame, slice_sets: int) -> DataFrame:
+    """``(set, places)``: the groups a set takes part in, as (group, left slice, right slice)."""
+    edges = edges.distinct()
+    inside = edges.select(F.col("b").alias("group"), F.col("a").alias("set")).unionByName(
+        edges.select(F.col("b").alias("group"), F.col("b").alias("set")).distinct())
+    slices = inside.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / slice_sets).cast("int").alias("slices"))
+    mine = F.pmod(F.xxhash64("set", "group"), "slices").cast("int")
+    placed = inside.join(slices, "group").withColumn("mine", mine)
+    # Two slices also cover each one's own sets, so a slice only meets others.
+    others = F.filter(F.sequence(F.lit(0), F.col("slices") - 1), lambda o: (o != F.col("mine")) | (F.col("slices") == 1))
+    spread = placed.withColumn("other", F.explode(others))
+    return spread.groupBy("set").agg(F.collect_set(
+        F.struct("group", F.least("mine", "other").alias("left"), F.greatest("mine", "other").alias("right"))).alias("places"))
+
+
+def ngram_components(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT, slice_sets: int = SLICE) -> DataFrame:
+    """``(doc_id, n_shingles, component_id, twin, is_first)`` per row of ``docs``.
 
     ``component_id`` is the smallest id that links lead to, the document's own
-    included.  ``docs`` has ``doc_id`` and ``text``; other columns are not read.
+    included.  ``twin`` is ``xxhash64(text)``, which with the id tells rows apart, and
+    ``is_first`` marks the rows with the first text of a component.  ``docs`` has
+    ``doc_id`` and ``text``; other columns are not read.
     """
-    spark = docs.sparkSession
-    checkpoint_root(spark)
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    texts = docs.select(F.coalesce("doc_id", F.lit(_NO_ID)).cast("long").alias("doc"), "text")
+    checkpoint_root(docs.sparkSession)
+    buckets = bucket_count(docs)
+    texts = docs.select(F.coalesce("doc_id", F.lit(_NO_ID)).cast("long").alias("doc"), "text", F.xxhash64("text").alias("twin"))
     found = (
         texts.mapInArrow(_cut(size, percent, buckets), "bucket int, parts binary, docs binary")
-        .groupBy("bucket").applyInArrow(_meet, "a long, b long, size int")
+        .repartition(buckets, "bucket").groupBy("bucket").applyInArrow(_meet, "a long, b long, twin long, size int")
         .checkpoint()
     )
-    members = found.where("size is not null").select(F.col("a").alias("doc"), F.col("b").alias("set"), "size")
-    blocks = connected_components(found.where("size is null").select("a", "b"))
-
-    classes = F.udf(lambda n: [low for low, _ in Parts(percent).classes(n)], "array<int>")
-    block_sets = (
-        members.groupBy("set").agg(F.min("doc").alias("doc"), F.first("size").alias("size"))
-        .join(blocks.withColumnRenamed("node", "set"), "set")
-        .select("doc", "set", "component", F.explode(classes("size")).alias("class"))
-    )
+    members = found.where("size is not null").select(F.col("a").alias("doc"), F.col("b").alias("set"), "twin", "size")
+
+    # One text stands for all with the same set; repeated rows of it are dropped before it is sent out.
+    one = members.groupBy("set").agg(F.min(F.struct("doc", "twin")).alias("one"))
+    wanted = _groups(found.where("size is null").select("a", "b"), slice_sets).join(one, "set").select("one.*", "set", "places")
     links = (
-        texts.join(block_sets, "doc").groupBy("component", "class")
-        .applyInArrow(_search(size, percent), "a long, b long")
+        texts.join(wanted, ["doc", "twin"]).dropDuplicates(["doc", "twin"])
+        .select("set", "text", F.explode("places").alias("place")).select("set", "text", "place.*")
+        .groupBy("group", "left", "right").applyInArrow(_search(size, percent), "a long, b long")
     )
     linked = connected_components(links).select(F.col("node").alias("set"), F.col("component").alias("top"))
     placed = members.join(linked, "set", "left").withColumn("top", F.coalesce("top", "set")).where("size > 0")
-    least = placed.groupBy("top").agg(F.min("doc").alias("component_id"))
-    unlinked = members.where("size = 0").withColumn("component_id", F.col("doc"))
+    least = placed.groupBy("top").agg(F.min(F.struct("doc", "twin")).alias("first"))
+    unlinked = members.where("size = 0").withColumn("first", F.struct("doc", "twin"))
     columns = (F.when(F.col("doc") != _NO_ID, F.col("doc")).alias("doc_id"), F.col("size").cast("long").alias("n_shingles"),
-               F.when(F.col("component_id") != _NO_ID, F.col("component_id")).alias("component_id"))
+               F.when(F.col("first.doc") != _NO_ID, F.col("first.doc")).alias("component_id"), "twin",
+               (F.struct("doc", "twin") == F.col("first")).alias("is_first"))
     return placed.join(least, "top").select(*columns).union(unlinked.select(*columns))
 
 
 def near_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the size of its shingle set and its class of near duplicates."""
-    return ngram_components(spark.read.parquet(table_path(tables_dir, "documents")).select("doc_id", "text"))
+    docs = spark.read.parquet(table_path(tables_dir, "documents")).select("doc_id", "text")
+    return ngram_components(docs).select("doc_id", "n_shingles", "component_id")

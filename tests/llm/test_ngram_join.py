@@ -6,7 +6,7 @@ import random
 
 import numpy as np
 
-from shoptrail.llm.ngram_join import Parts, ngram_components, occurring
+from shoptrail.llm.ngram_join import Parts, _groups, ngram_components, occurring
 
 
 def shingles(text):
@@ -27,8 +27,8 @@ def expected(rows):
     return sorted((str(i), len(s), str(least[g])) for (i, _), s, g in zip(rows, sets, group))
 
 
-def found(docs):
-    return sorted((str(r["doc_id"]), r["n_shingles"], str(r["component_id"])) for r in ngram_components(docs).collect())
+def found(docs, **options):
+    return sorted((str(r["doc_id"]), r["n_shingles"], str(r["component_id"])) for r in ngram_components(docs, **options).collect())
 
 
 def test_odd_rows(make_docs, odd_rows):
@@ -44,6 +44,22 @@ def test_chains_of_edits(make_docs):
             words[rng.randrange(len(words))] = f"edit{rng.randint(0, 9)}"
             rows.append((len(rows), " ".join(words)))
     assert found(make_docs(rows).repartition(4)) == expected(rows)
+    assert found(make_docs(rows), slice_sets=4) == expected(rows)
+
+
+def test_near_copies_without_ids_keep_one_row_each(make_docs):
+    words = [f"w{i}" for i in range(60)]
+    texts = [" ".join([*words, f"end{i}"]) for i in range(1000)]
+    result = ngram_components(make_docs([(None, t) for t in [*texts, *texts[:300]]])).collect()
+    assert len(result) == 1300 and {r["component_id"] for r in result} == {None}
+    assert len({r["twin"] for r in result if r["is_first"]}) == 1
+
+
+def test_groups_do_not_grow_along_chains(spark):
+    """Neighbours in a chain share a part: each group holds the sets around one of them only."""
+    edges = spark.createDataFrame([(i + 1, i) for i in range(50)] + [(900, 1)], "a long, b long")
+    places = {r["set"]: {p["group"] for p in r["places"]} for r in _groups(edges, 4096).collect()}
+    assert places[20] == {19, 20} and places[900] == {1} and places[2] == {1, 2}
 
 
 def test_linked_sets_share_a_part():
