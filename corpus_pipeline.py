@@ -43,8 +43,9 @@ def recognized_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each class of near duplicates."""
     classes = ngram_components(docs, size=NEAR_WORDS, percent=NEAR_PERCENT)
-    first = classes.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("first_id"))
-    return docs.join(first, docs.doc_id.eqNullSafe(first.first_id), "left_semi").dropDuplicates(["doc_id", "text"])
+    first = classes.where("is_first").select(F.col("doc_id").alias("first_id"), "twin")
+    same = docs.doc_id.eqNullSafe(first.first_id) & (F.xxhash64(docs.text) == first.twin)
+    return docs.join(first, same, "left_semi").dropDuplicates(["doc_id", "text"])
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -44,3 +44,11 @@ def test_near_duplicates_by_runs_of_five_words(spark, scratch):
         spark, spark.createDataFrame(rows, COLUMNS), scratch).collect()}
     assert distinct(rows) == {0}
     assert distinct([rows[0], (2, " ".join(other), "aa", "s", 1)]) == {0, 2}
+
+
+def test_one_near_duplicate_without_id_stays(spark, scratch):
+    words = [f"w{i}" for i in range(100)]
+    rows = [(None, " ".join([*words, f"end{i}"]), "aa", "s", 1) for i in range(3)] + [(None, "something else entirely here", "aa", "s", 1)]
+    docs = spark.createDataFrame([*rows, rows[0]], COLUMNS)
+    kept = [r["text"] for r in corpus_pipeline.distinct_documents(spark, docs, scratch).collect()]
+    assert len(kept) == 2 and rows[3][1] in kept
