@@ -9,7 +9,8 @@ its windows, weighted by their length.
 Training runs in numpy on the driver.  It takes at most ``SAMPLE_ROWS`` labelled
 documents, spread evenly over the labels, and ``SAMPLE_WINDOWS`` windows of each,
 so its cost is the same for any corpus.  Rows are drawn by a hash of their
-columns, which makes the model independent of how the table is partitioned.
+columns, which makes the model independent of how the table is partitioned, and
+only their windows leave the executors.
 
 Defined results: NULL texts and texts without any letter are ``und`` with score
 0.  Without labelled rows, every document is.  An empty table gives an empty
@@ -40,6 +41,7 @@ UNKNOWN = "und"
 
 _LETTER = re.compile(r"[^\W\d_]")
 _BATCH = 64
+_HASHES = (1 << 63) - 1
 
 
 class Network(NamedTuple):
@@ -69,16 +71,12 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
     return scores / scores.sum(axis=1, keepdims=True)
 
 
-def train(texts: list[bytes], labels: list[str], seed: int = 7) -> Network:
+def train(samples: list[bytes], labels: list[str], seed: int = 7) -> Network:
     """Fit the network with Adam; max pooling sends each gradient to one place of a window."""
     rng = np.random.default_rng(seed)
     names = sorted(set(labels))
-    rows, goal = [], []
-    for text, label in zip(texts, labels):
-        for start in rng.permutation(np.arange(0, max(1, len(text)), WINDOW))[:SAMPLE_WINDOWS]:
-            rows.append(np.frombuffer(text[start:start + WINDOW].ljust(WINDOW, b"\0"), np.uint8))
-            goal.append(names.index(label))
-    windows, goal = np.stack(rows), np.array(goal)
+    windows = np.stack([np.frombuffer(sample.ljust(WINDOW, b"\0"), np.uint8) for sample in samples])
+    goal = np.searchsorted(names, labels)
     places = [rng.normal(0, 0.1, (w, 256, FILTERS)).astype(np.float32) for w in WIDTHS]
     pooled = FILTERS * len(WIDTHS)
     params = [*places, np.zeros(pooled, np.float32),
@@ -165,6 +163,18 @@ def _predict(network: Network | None):
     return run
 
 
+def sample_limit(rows: int, share: float) -> int:
+    """The 63-bit hash below which about ``share`` of so many rows lie, all of them if there are fewer."""
+    return int(min(1, share / rows) * _HASHES)
+
+
+def _sample_windows() -> Column:
+    """Up to SAMPLE_WINDOWS windows of the column ``data``, drawn by a hash of the text and their place."""
+    starts = F.sequence(F.lit(0), F.greatest(F.octet_length("data") - 1, F.lit(0)), F.lit(WINDOW))
+    drawn = F.array_sort(F.transform(starts, lambda at: F.struct(F.xxhash64("hash", at).alias("order"), at.alias("at"))))
+    return F.transform(F.slice(drawn, 1, SAMPLE_WINDOWS), lambda w: F.substring(F.col("data"), w["at"] + 1, F.lit(WINDOW)))
+
+
 def fit_language_model(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Network | None:
     """Train on ``(text, lang)`` rows; None if no row has a label and a letter."""
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
@@ -172,12 +182,12 @@ def fit_language_model(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> N
     if not counts:
         return None
     share = sample_rows / len(counts)
-    million = 1_000_000
-    limits = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, int(min(1, share / n) * million))])
-    sample = labelled.where(F.pmod(F.xxhash64(*labelled.columns), F.lit(million)) < limits[F.col("lang")])
-    rows = sample.select("text", "lang").limit(2 * sample_rows).collect()
-    rows = sorted((r["lang"], r["text"]) for r in rows)
-    return train([text.encode() for _, text in rows], [lang for lang, _ in rows]) if rows else None
+    limits = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, sample_limit(n, share))])
+    hashed = labelled.withColumn("hash", F.shiftrightunsigned(F.xxhash64(*labelled.columns), 1))
+    sample = hashed.where(F.col("hash") < limits[F.col("lang")]).withColumn("data", F.encode("text", "utf-8"))
+    rows = sample.select("lang", _sample_windows().alias("windows")).limit(2 * sample_rows).collect()
+    found = sorted((r["lang"], bytes(window)) for r in rows for window in r["windows"])
+    return train([window for _, window in found], [lang for lang, _ in found]) if found else None
 
 
 def identify_language(docs: DataFrame, network: Network | None) -> DataFrame:

@@ -37,6 +37,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shoptrail.llm import words as W
+from shoptrail.llm.buckets import bucket_count
 from shoptrail.session import work_dir
 from shoptrail.sources.tables import table_path
 
@@ -72,17 +73,17 @@ class WaveletMatrix:
         ids = ids.astype(np.uint16 if bits <= 16 else np.uint32)
         planes, ones = [], []
         for bit in range(bits - 1, -1, -1):
-            high = (ids >> bit & 1).astype(bool)
+            high = (ids & ids.dtype.type(1 << bit)) != 0
             parts = [high[i:i + PIECE] for i in range(0, len(high), PIECE)]
             planes.append([pa.compress(np.packbits(p).tobytes(), "zstd", asbytes=True) for p in parts])
             ones.append([0, *np.cumsum([int(p.sum()) for p in parts]).tolist()])
-            ids = np.concatenate([ids[~high], ids[high]])
+            ids = np.concatenate([np.compress(~high, ids), np.compress(high, ids)])
         return cls(len(ids), planes, ones)
 
     def _unpack(self, plane: int, piece: int) -> np.ndarray:
         size = min(PIECE, self.size - piece * PIECE)
         raw = pa.decompress(self.pieces[plane][piece], -(-size // 8), "zstd")
-        return np.unpackbits(np.frombuffer(raw, np.uint8), count=size).astype(bool)
+        return np.unpackbits(np.frombuffer(raw, np.uint8), count=size).view(bool)
 
     def _rank(self, plane: int, at: int) -> int:
         """Set bits of a plane before a position."""
@@ -137,7 +138,7 @@ class WaveletMatrix:
         for plane in range(len(self.pieces) - 1, -1, -1):
             high = np.concatenate([self._unpack(plane, i) for i in range(len(self.pieces[plane]))] or [np.zeros(0, bool)])
             back = np.empty_like(ids)
-            back[~high], back[high] = ids[:self.zeros[plane]], ids[self.zeros[plane]:]
+            back[np.flatnonzero(~high)], back[np.flatnonzero(high)] = ids[:self.zeros[plane]], ids[self.zeros[plane]:]
             ids = back | high.astype(ids.dtype) << ids.dtype.type(len(self.pieces) - 1 - plane)
         return ids
 
@@ -273,10 +274,10 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
     """
     spark = docs.sparkSession
     spark.sparkContext.addFile(tokenizer_path)
-    shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = (
         docs.select(F.coalesce("doc_id", F.lit(_NO_ID)).cast("long").alias("doc"), "text")
-        .repartitionByRange(shards, "doc").sortWithinPartitions("doc", "text")
+        # Rows that share an id may go to several shards, in the order of their texts.
+        .repartitionByRange(bucket_count(docs), "doc", F.left("text", F.lit(64))).sortWithinPartitions("doc", "text")
     )
     written = ordered.mapInArrow(_write(os.path.basename(tokenizer_path), folder, end_id), "shard long, path string, n long")
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)  # one row per file

@@ -7,7 +7,7 @@ import random
 import numpy as np
 
 from shoptrail.llm.language_id import (UNKNOWN, WINDOW, fit_language_model, held_out, identify_language,
-                                        text_windows)
+                                        sample_limit, text_windows)
 
 SYLLABLES = {"aa": ["ka", "to", "mi", "ru"], "bb": ["sch", "ung", "ein", "der"], "cc": ["é", "eau", "oux", "le"]}
 
@@ -45,3 +45,9 @@ def test_windows_cover_whole_texts():
     windows, row, length = text_windows(data, offsets)
     assert row.tolist() == [0, 0, 0, 2] and length.tolist() == [WINDOW, WINDOW, 5, 2]
     assert bytes(windows[3][:3]) == b"yz\0"
+
+
+def test_large_languages_keep_their_share_of_the_sample():
+    for rows in (10 ** 9, 10 ** 11, 10 ** 13):
+        assert abs(sample_limit(rows, 600) / 2 ** 63 * rows - 600) < 1
+    assert sample_limit(5, 600) == 2 ** 63 - 1
