@@ -46,10 +46,13 @@ SHINGLE = 3
 PERCENT = 90
 # Sets of one group that are searched together; a task holds two slices.
 SLICE = 4096
+# Up to so many memberships in groups are sent to all executors; more are joined by a shuffle.
+BROADCAST_PLACES = 1 << 20
 
 _NO_ID = -(1 << 63)
+_SHORT = 256
 _DOCUMENTS = np.dtype([("doc", "<i8"), ("twin", "<i8"), ("set", "<i8"), ("size", "<i4")])
-_PARTS = np.dtype([("part", "<u8"), ("set", "<i8")])
+_PARTS = np.dtype([("part", "<u4"), ("set", "<i8")])
 _FOUND = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("twin", pa.int64()), ("size", pa.int32())])
 
 
@@ -131,9 +134,11 @@ def _cut(size: int, percent: int, buckets: int):
                 keys = [parts.keys(sets[i]) for i in distinct]
                 rows = np.zeros(sum(map(len, keys)), _PARTS)
                 if len(rows):
-                    rows["part"] = np.concatenate(keys)
+                    # Within a bucket half of the key is enough: chance matches only cost a search.
+                    rows["part"] = np.concatenate(keys) >> np.uint64(32)
                     rows["set"] = np.repeat(docs["set"][distinct], [len(k) for k in keys])
-                bucket = (rows["part"] % np.uint64(buckets)).astype(np.int64)
+                low = np.concatenate([np.zeros(0, np.uint64), *keys]) & np.uint64(0xFFFFFFFF)
+                bucket = (low % np.uint64(buckets)).astype(np.int64)
                 order = np.argsort(bucket, kind="stable")
                 rows, ends = rows[order], np.searchsorted(bucket[order], np.arange(buckets + 1))
                 home = docs["set"] % buckets
@@ -179,12 +184,17 @@ class Lists:
         begin = np.flatnonzero(np.append(True, tokens[1:] != tokens[:-1])[:len(tokens)])
         self.tokens, self.bounds = tokens[begin], np.append(begin, len(tokens))
 
-    def of(self, shingles: np.ndarray) -> list[np.ndarray]:
-        """The lists of these shingles, shortest first; each is sorted by id."""
+    def sharing(self, shingles: np.ndarray, least: int, count: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids that share at least ``least`` of these shingles, with the number they share."""
         at = np.minimum(np.searchsorted(self.tokens, shingles), len(self.tokens) - 1)
         at = at[self.tokens[at] == shingles]
-        at = at[np.argsort(self.bounds[at + 1] - self.bounds[at], kind="stable")]
-        return [self.owner[self.bounds[i]:self.bounds[i + 1]] for i in at]
+        size = self.bounds[at + 1] - self.bounds[at]
+        if size.max(initial=0) <= _SHORT:  # no list is long enough to be worth leaving out
+            counts = np.bincount(self.owner[W.ranges(self.bounds[at], size)], minlength=count)
+            ids = np.flatnonzero(counts >= least)
+            return ids, counts[ids]
+        at = at[np.argsort(size, kind="stable")]
+        return occurring([self.owner[self.bounds[i]:self.bounds[i + 1]] for i in at], least, count)
 
 
 def occurring(lists: list[np.ndarray], least: int, count: int) -> tuple[np.ndarray, np.ndarray]:
@@ -230,7 +240,7 @@ def spanning_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]
             if left * 2 < lists.members:
                 lists = Lists(sets, waiting)
             least = -(-percent * sizes[query] // 100)
-            ids, shared = occurring(lists.of(sets[query]), least, len(sets))
+            ids, shared = lists.sharing(sets[query], least, len(sets))
             union = sizes[query] + sizes[ids] - shared
             new = ids[waiting[ids] & (100 * shared >= percent * union)]
             waiting[new] = False
@@ -289,7 +299,9 @@ def ngram_components(docs: DataFrame, size: int = SHINGLE, percent: int = PERCEN
 
     # One text stands for all with the same set; repeated rows of it are dropped before it is sent out.
     one = members.groupBy("set").agg(F.min(F.struct("doc", "twin")).alias("one"))
-    wanted = _groups(found.where("size is null").select("a", "b"), slice_sets).join(one, "set").select("one.*", "set", "places")
+    wanted = _groups(found.where("size is null").select("a", "b"), slice_sets).join(one, "set").select("one.*", "set", "places").checkpoint()
+    if (wanted.agg(F.sum(F.size("places"))).first()[0] or 0) <= BROADCAST_PLACES:
+        wanted = F.broadcast(wanted)
     links = (
         texts.join(wanted, ["doc", "twin"]).dropDuplicates(["doc", "twin"])
         .select("set", "text", F.explode("places").alias("place")).select("set", "text", "place.*")

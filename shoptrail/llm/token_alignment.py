@@ -124,11 +124,6 @@ def align(aligner: Aligner, ids_a: list[np.ndarray], ids_b: list[np.ndarray]) ->
     return Alignment(a, b, np.diff(last_a, prepend=-1), np.diff(last_b, prepend=-1), doc)
 
 
-def _expand(start: np.ndarray, size: np.ndarray) -> np.ndarray:
-    """All numbers from each start on, ``size`` of them."""
-    return np.arange(size.sum()) + np.repeat(start - np.cumsum(size) + size, size)
-
-
 def _distinct(groups: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct (group, id) in order, with their number."""
     key, count = np.unique(groups << _BITS | ids, return_counts=True)
@@ -141,10 +136,10 @@ def document_links(found: Alignment) -> tuple[np.ndarray, np.ndarray, np.ndarray
     plain = (found.size_a == 1) & (found.size_b == 1)
     odd = np.flatnonzero(~plain)
     # Within a group each id counts once, with its number, so a long group has few pairs.
-    group, a, count_a = _distinct(np.repeat(odd, found.size_a[odd]), found.a[_expand(begin_a[odd], found.size_a[odd])])
-    group_b, b, count_b = _distinct(np.repeat(odd, found.size_b[odd]), found.b[_expand(begin_b[odd], found.size_b[odd])])
+    group, a, count_a = _distinct(np.repeat(odd, found.size_a[odd]), found.a[W.ranges(begin_a[odd], found.size_a[odd])])
+    group_b, b, count_b = _distinct(np.repeat(odd, found.size_b[odd]), found.b[W.ranges(begin_b[odd], found.size_b[odd])])
     left, right = np.searchsorted(group_b, group), np.searchsorted(group_b, group, side="right")
-    other = _expand(left, right - left)
+    other = W.ranges(left, right - left)
     mine = np.repeat(np.arange(len(group)), right - left)
     pair = np.concatenate([found.a[begin_a[plain]] << _BITS | found.b[begin_b[plain]], a[mine] << _BITS | b[other]])
     doc = np.concatenate([found.doc[plain], found.doc[group[mine]]])

@@ -142,6 +142,11 @@ def window_minimum(values: np.ndarray, size: int) -> np.ndarray:
     return out
 
 
+def ranges(start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """``size`` consecutive numbers from each start on, behind one another."""
+    return np.arange(size.sum()) + np.repeat(start - np.cumsum(size) + size, size)
+
+
 def gather(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Copy byte spans, which may overlap, behind one another; returns bytes and offsets."""
     size = end - start

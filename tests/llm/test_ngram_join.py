@@ -6,7 +6,7 @@ import random
 
 import numpy as np
 
-from shoptrail.llm.ngram_join import Parts, _groups, ngram_components, occurring
+from shoptrail.llm.ngram_join import Parts, _groups, ngram_components, occurring, spanning_links
 
 
 def shingles(text):
@@ -84,5 +84,16 @@ def test_occurrences_equal_plain_counting():
         assert shared.tolist() == counts[counts >= least].tolist()
 
 
+def test_links_connect_what_all_pairs_do():
+    """Around one text: near copies, more than a short list holds, and others that share half of it."""
+    rng = np.random.default_rng(6)
+    base = rng.integers(0, 2 ** 63, 40).astype(np.uint64)
+    fresh = lambda n: rng.integers(0, 2 ** 63, n).astype(np.uint64)
+    sets = [np.unique(np.concatenate([base[3:], fresh(rng.integers(0, 4))])) for _ in range(300)]
+    sets += [np.unique(np.concatenate([base[:20], fresh(20)])) for _ in range(20)]
+    links = spanning_links(sets, 80)
+    assert len(links) == 299 and {i for link in links for i in link} == set(range(300))
+
+
 def test_empty_table(make_docs):
     assert found(make_docs([])) == []
