@@ -43,9 +43,11 @@ def recognized_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each class of near duplicates."""
     classes = ngram_components(docs, size=NEAR_WORDS, percent=NEAR_PERCENT)
-    first = classes.where("is_first").select(F.col("doc_id").alias("first_id"), "twin")
-    same = docs.doc_id.eqNullSafe(first.first_id) & (F.xxhash64(docs.text) == first.twin)
-    return docs.join(first, same, "left_semi").dropDuplicates(["doc_id", "text"])
+    # Rows are told apart by id and text; one key for the join and for repeated rows moves each text once.
+    key = F.xxhash64("doc_id", "twin").alias("key")
+    first = classes.where("is_first").select(key)
+    keyed = docs.withColumn("twin", F.xxhash64("text")).select(F.struct(*docs.columns).alias("document"), key)
+    return keyed.join(first, "key", "left_semi").dropDuplicates(["key"]).select("document.*")
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
