@@ -51,6 +51,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(centres)
 
 
+def communities(edges: DataFrame, rounds: int = 12) -> DataFrame:
+    """``(node, community)``: groups of nodes with heavier edges inside than to others.
+
+    Labels spread along weighted edges ``(a, b, weight)``: a node takes the label with the
+    most weight among its neighbours.  Half of the nodes move each round, so that
+    neighbours don't trade labels for ever.  Ties go to the smaller label, which makes
+    the result independent of partitioning.
+    """
+    checkpoint_root(edges.sparkSession)
+    votes = edges.select("a", "b", "weight").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"), "weight")).checkpoint()
+    labels = votes.select(F.col("a").alias("node"), F.col("a").alias("community")).distinct().checkpoint()
+    for turn in range(rounds):
+        moving = votes.where(F.pmod(F.xxhash64("a"), F.lit(2)) == turn % 2)
+        weights = moving.join(labels, moving.b == labels.node).groupBy("a", "community").agg(F.sum("weight").alias("weight"))
+        chosen = weights.groupBy("a").agg(F.min_by("community", F.struct(-F.col("weight"), "community")).alias("chosen"))
+        labels = labels.join(chosen, labels.node == chosen.a, "left").select(
+            "node", F.coalesce("chosen", "community").alias("community")).checkpoint()
+    return labels
+
+
 def url_name_components(edges: DataFrame) -> DataFrame:
     """``(url, component, urls, names)``: component is the smallest URL reachable.
 

@@ -26,14 +26,12 @@ def json_is_valid(body: Column) -> Column:
     """True when the whole text is one JSON value.
 
     The parser stops after the first value, so text behind it goes unnoticed.
-    Wrapped in brackets, such a body no longer gives a list of one element.
+    As a list's only element such text breaks the list, and as a member of an object it
+    hides the member behind it, unless the body really is one value.
     """
     listed = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
-    return (
-        F.try_parse_json(body).isNotNull()
-        & F.try_variant_get(listed, "$[0]", "variant").isNotNull()
-        & F.try_variant_get(listed, "$[1]", "variant").isNull()
-    )
+    member = F.try_parse_json(F.concat(F.lit('{"value":'), body, F.lit(',"end":1}')))
+    return listed.isNotNull() & F.coalesce(F.try_variant_get(member, "$.end", "int") == 1, F.lit(False))
 
 
 def with_body_checks(captures: DataFrame) -> DataFrame:

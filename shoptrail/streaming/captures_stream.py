@@ -5,18 +5,20 @@ micro-batches with ``foreachBatch``; Spark's checkpoint records which files
 were merged, so a restart continues where it stopped and a replayed batch is
 harmless:
 
-* Each batch's pages go through the HTML stage once.  The extracted rows
-  (product records, options, chart points, reviews, seller links, store
-  counts, labelled listing pages) are written to a state folder under the
-  batch id, overwriting that folder on replay.
-* The stored tables and the state are bucketed by the key their merges go
-  through: the product name for products, options, prices and reviews, the
-  store URL for sales.  A batch rebuilds only the buckets it touches, from the
-  bucketed stored tables plus all state of those buckets, and overwrites only
-  their partitions.  Winners are picked by ``(captured_at, capture_id)`` over
-  everything seen, so a late capture wins or loses exactly as in one batch
-  run, whatever the batch boundaries.  Product ids of new names are hashes of
-  the name, so a rebuild gives every name the same id.
+* Each batch's pages go through the HTML stage once.  Of the extracted rows
+  (product records, options, chart points, reviews, seller links, store counts)
+  only winners are kept: the latest record of a name, the first option, review
+  or store count of a key, the lowest price of a day.  They are stored with their
+  arrival order, so a late capture wins or loses exactly as in one batch run,
+  and no batch reads the rows that earlier ones lost.
+* Rows that belong to a product are kept under its name.  Those of a name that no
+  stored or captured product has yet wait there, and join when the product comes.
+* Winners and stored tables are bucketed by the key their merges go through: the
+  product name for products, options, prices and reviews, the store URL for
+  sales.  A batch replaces only the buckets it touches.  Their new winners are
+  staged whole before any old file goes, so a batch repeated after a failure takes
+  its own staged copy.  Product ids of new names are hashes of the name, so a
+  repeated merge gives every name the same id.
 * The listing snapshot is rebuilt only for the category runs a batch
   touched, and only the day partitions whose rows changed are rewritten.
 
@@ -26,6 +28,7 @@ No watermark is used: the stored tables ignore repeated rows of any age.
 from __future__ import annotations
 
 import os
+from functools import lru_cache
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -81,6 +84,23 @@ def _batch_dir(root: str, batch_id: int) -> str:
     return f"{root}/batch_id={batch_id:012d}"
 
 
+def _staging(out: str, batch_id: int) -> str:
+    return f"{out}/staging/{batch_id:012d}"
+
+
+def _mark(spark: SparkSession, path: str) -> None:
+    """Note that everything a step writes is complete, so that a repeated batch skips it."""
+    write_table(spark.range(1), path)
+
+
+def _is_marked(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.schema("id long").parquet(path)
+    except AnalysisException:  # the step has not ended yet
+        return False
+    return True
+
+
 def _read_state(spark: SparkSession, root: str, name: str, schema) -> DataFrame:
     """All batches of one extracted-state table (empty with ``schema`` before the first)."""
     path = f"{root}/{name}"
@@ -133,24 +153,34 @@ def extract_pages(parsed: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-# Repeated deliveries give identical extracted rows; these keys drop the copies.
-STATE_KEYS = {
-    "product_records": ["capture_id"],
-    "product_quarantine": ["capture_id"],
-    "options": ["capture_id", "pos"],
-    "points": ["capture_id", "j"],
-    "reviews": ["capture_id", "pos"],
-    "review_quarantine": ["capture_id", "pos"],
-    "links": ["capture_id", "pos"],
-    "stores": ["capture_id"],
+# Extracted tables of which only winners are kept: the key, and the order in which the first row wins.
+FIRST_WINS = {
+    "options": (["name", "option_name"], [*I.ARRIVAL, "pos"]),
+    "reviews": (["name", *[c for c in R.REVIEW_KEY if c != "prd_id"]], [*I.ARRIVAL, "pos"]),
+    "links": (["product_url", "option_name", "seller_url", "day"], I.ARRIVAL),
+    "stores": (["url", "capture_date"], I.ARRIVAL),
 }
 
 
-# State tables that carry the product name their rows resolve through.
+def winners(name: str, rows: DataFrame) -> DataFrame:
+    """The rows of an extracted table that can still decide a merge; winners of winners are the same."""
+    if name == "product_records":
+        values = [c for c in rows.columns if c not in ("name", "bucket")]
+        latest = F.max_by(F.struct(*values), F.struct(*I.ARRIVAL)).alias("latest")
+        return rows.groupBy("name", "bucket").agg(latest).select("name", "latest.*", "bucket")
+    if name == "points":
+        return rows.groupBy("name", "date", "bucket").agg(F.min("price").alias("price")).select("name", "date", "price", "bucket")
+    keys, order = FIRST_WINS[name]
+    if name == "links":  # a link pairs with the store counts of its day
+        rows = rows.withColumn("day", F.to_date("captured_at"))
+    return M.first_per_key(rows, [*keys, "bucket"], order).select(*[c for c in rows.columns if c != "bucket"], "bucket")
+
+
+# Extracted tables that carry the product name their rows resolve through.
 NAME_KEYED = ("product_records", "options", "points", "reviews")
 # Merged tables rebuilt by product-name bucket.
 BUCKETED = ("product_info", "option_info", "lowest_price_info", "prd_review_info")
-# State tables bucketed by store URL, the key sales rows are attributed through.
+# Extracted tables bucketed by store URL, the key sales rows are attributed through.
 STORE_KEYED = {"links": "seller_url", "stores": "url"}
 # Stored child rows whose id has no stored product: nothing captured can resolve
 # to them, so their bucket is never rebuilt.
@@ -223,22 +253,50 @@ def _prepare_tables(spark: SparkSession, stored: dict[str, DataFrame], out: str,
     return buckets
 
 
-def rebuild_buckets(spark: SparkSession, out: str, state_root: str, touched: list[int], buckets: int,
-                    batch_id: int) -> DataFrame:
-    """Recompute the merged tables of ``touched`` buckets from the base and all their state.
+def read_winners(spark: SparkSession, out: str, name: str, touched: list[int] | None = None) -> DataFrame:
+    """The winners of one extracted table so far, of all buckets or some."""
+    rows = _read_state(spark, f"{out}/winners", name, _winner_schemas(spark)[name])
+    return rows if touched is None else rows.where(F.col("bucket").isin(touched))
+
 
-    Reads only those buckets (partition pruning on base and state) and
-    overwrites only their partitions; every other bucket keeps its files.
-    Returns the product URLs whose (id, url) pairs changed, which sales must
-    re-attribute.
+def stage_winners(spark: SparkSession, out: str, batch: DataFrame, batch_id: int, buckets: int) -> None:
+    """Extract a batch, and write the new winners of every bucket it touches to its staging folder."""
+    staging = _staging(out, batch_id)
+    parsed = parse_batch(batch).persist()
+    try:
+        for name, rows in extract_pages(parsed).items():
+            if name.endswith("quarantine"):
+                write_table(rows, _batch_dir(f"{out}/state/{name}", batch_id))
+            else:
+                rows = rows.withColumn("bucket", name_bucket(F.col(STORE_KEYED.get(name, "name")), buckets))
+                write_table(winners(name, rows), f"{staging}/batch/{name}")
+    finally:
+        parsed.unpersist()
+    for name, schema in _winner_schemas(spark).items():
+        new = spark.read.schema(schema).parquet(f"{staging}/batch/{name}")
+        touched = [r[0] for r in new.select("bucket").distinct().collect()]
+        _write_buckets(winners(name, read_winners(spark, out, name, touched).unionByName(new)), f"{staging}/winners/{name}")
+
+
+def publish_winners(spark: SparkSession, out: str, batch_id: int) -> dict[str, set[int]]:
+    """Replace the buckets that a batch has staged; returns them per extracted table."""
+    touched = {}
+    for name, schema in _winner_schemas(spark).items():
+        staged = spark.read.schema(schema).parquet(f"{_staging(out, batch_id)}/winners/{name}")
+        _write_buckets(staged, f"{out}/winners/{name}", dynamic=True)
+        touched[name] = {r[0] for r in staged.select("bucket").distinct().collect()}
+    return touched
+
+
+def rebuild_buckets(spark: SparkSession, out: str, touched: list[int], buckets: int, batch_id: int) -> DataFrame:
+    """Recompute the merged tables of ``touched`` buckets from the base and their winners.
+
+    Reads only those buckets (partition pruning on both) and overwrites only
+    their partitions; every other bucket keeps its files.  Returns the product
+    URLs whose (id, url) pairs changed, which sales must re-attribute.
     """
     base = {name: _read_bucketed(spark, f"{out}/base/{name}", name, touched) for name in BUCKETED}
-    state = {
-        name: _read_state(spark, state_root, name, _with_bucket(schema))
-        .where(F.col("bucket").isin(touched)).drop("batch_id")
-        for name, schema in _state_schemas(spark).items() if name in NAME_KEYED
-    }
-    st = {k: v.dropDuplicates(STATE_KEYS[k]) for k, v in state.items()}
+    st = {name: read_winners(spark, out, name, touched) for name in NAME_KEYED}
     taken = spark.read.schema(_with_bucket(schemas.PRODUCT_INFO)).parquet(f"{out}/base/product_info").select("id")
     products = M.upsert_by_name(base["product_info"].drop("bucket"), st["product_records"].drop("bucket"),
                                 I.ARRIVAL, taken_ids=taken)
@@ -246,14 +304,11 @@ def rebuild_buckets(spark: SparkSession, out: str, state_root: str, touched: lis
     # Keep the touched buckets' old (id, url) pairs before their files are
     # replaced.  A replayed batch reuses the first attempt's copy (its marker is
     # written after it), since by then the merged files may already be new.
-    before = f"{out}/staging/{batch_id:012d}/product_urls"
-    marker = f"{before}_written"
-    try:
-        spark.read.schema("batch_id long").parquet(marker)
-    except AnalysisException:  # first attempt of this batch
+    before = f"{_staging(out, batch_id)}/product_urls"
+    if not _is_marked(spark, f"{before}_written"):
         old_pairs = _read_bucketed(spark, f"{out}/merged/product_info", "product_info", touched)
         write_table(old_pairs.select("id", "url"), before)
-        write_table(spark.createDataFrame([(batch_id,)], "batch_id long"), marker)
+        _mark(spark, f"{before}_written")
     _write_buckets(products, f"{out}/merged/product_info", dynamic=True)
     merged = _read_bucketed(spark, f"{out}/merged/product_info", "product_info", touched).drop("bucket")
     children = {
@@ -268,29 +323,24 @@ def rebuild_buckets(spark: SparkSession, out: str, state_root: str, touched: lis
     return old.exceptAll(new).unionByName(new.exceptAll(old)).select("url").distinct()
 
 
-def sales_buckets_for_urls(spark: SparkSession, state_root: str, product_urls: DataFrame) -> set[int]:
+def sales_buckets_for_urls(spark: SparkSession, out: str, product_urls: DataFrame) -> set[int]:
     """Store-URL buckets of the seller links of the given product URLs."""
-    links = _read_state(spark, state_root, "links", _with_bucket(_state_schemas(spark)["links"]))
+    links = read_winners(spark, out, "links")
     hits = links.select("product_url", "bucket").join(
         product_urls.select(F.col("url").alias("product_url")), "product_url", "left_semi"
     )
     return {r[0] for r in hits.select("bucket").distinct().collect()}
 
 
-def rebuild_sales(spark: SparkSession, out: str, state_root: str, touched: list[int], buckets: int) -> None:
+def rebuild_sales(spark: SparkSession, out: str, touched: list[int], buckets: int) -> None:
     """Recompute new_prd_sales of the ``touched`` store-URL buckets.
 
     Links and store counts pair within a bucket (both are bucketed by the store
     URL); products are looked up by URL in the merged product table.
     """
-    schemas_ = _state_schemas(spark)
-    links = _read_state(spark, state_root, "links", _with_bucket(schemas_["links"])) \
-        .where(F.col("bucket").isin(touched)).drop("batch_id", "bucket")
-    stores = _read_state(spark, state_root, "stores", _with_bucket(schemas_["stores"])) \
-        .where(F.col("bucket").isin(touched)).drop("batch_id", "bucket")
+    links, stores = (read_winners(spark, out, name, touched).drop("bucket") for name in ("links", "stores"))
     products = spark.read.schema(_with_bucket(schemas.PRODUCT_INFO)).parquet(f"{out}/merged/product_info")
-    batch = I.sales_batch(products.select("id", "url"), links.dropDuplicates(STATE_KEYS["links"]),
-                          stores.dropDuplicates(STATE_KEYS["stores"]))
+    batch = I.sales_batch(products.select("id", "url"), links, stores)
     base = _read_bucketed(spark, f"{out}/base/new_prd_sales", "new_prd_sales", touched).drop("bucket")
     merged = I.add_sales(base, batch).withColumn("bucket", name_bucket(F.col("url"), buckets))
     _write_buckets(merged, f"{out}/merged/new_prd_sales", dynamic=True)
@@ -306,58 +356,42 @@ def incremental_capture_ingest(spark: SparkSession, tables_dir: str, out_dir: st
                                buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Merge captures read as a stream into the five stored tables; return product_info.
 
-    ``out_dir`` holds the stream checkpoint, the extracted state, the stored
-    tables bucketed by product name or, for sales, by store URL (``base``) and
-    the merged tables (``merged``); rerunning with the same ``out_dir``
-    resumes after the last merged batch.  A batch rebuilds only the buckets its
-    captures touch, so its cost follows the batch, not the history;
+    ``out_dir`` holds the stream checkpoint, the winners of the captures so far,
+    the stored tables bucketed by product name or, for sales, by store URL (``base``)
+    and the merged tables (``merged``); rerunning with the same ``out_dir``
+    resumes after the last merged batch.  A batch reads and rebuilds only the
+    buckets its captures touch, with one row per key and none of the rest;
     ``buckets`` sets how finely the tables are split (use thousands on a large
     table).
     """
     out = out_dir or work_dir(spark, "incremental_ingest")
     stored = {name: read_table(spark, tables_dir, name) for name in STORED}
     buckets = _prepare_tables(spark, stored, out, buckets)
-    state_root = f"{out}/state"
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        # All state tables come from one parse of the batch.
-        parsed = parse_batch(batch).persist()
-        try:
-            for name, rows in extract_pages(parsed).items():
-                if name in NAME_KEYED:
-                    rows = rows.withColumn("bucket", name_bucket(F.col("name"), buckets))
-                    _write_buckets(rows, _batch_dir(f"{state_root}/{name}", batch_id))
-                elif name in STORE_KEYED:
-                    rows = rows.withColumn("bucket", name_bucket(F.col(STORE_KEYED[name]), buckets))
-                    _write_buckets(rows, _batch_dir(f"{state_root}/{name}", batch_id))
-                else:
-                    write_table(rows, _batch_dir(f"{state_root}/{name}", batch_id))
-        finally:
-            parsed.unpersist()
-
-        def batch_buckets(names) -> set[int]:
-            found = set()
-            for name in names:
-                part = spark.read.schema("bucket int").parquet(_batch_dir(f"{state_root}/{name}", batch_id))
-                found |= {r[0] for r in part.select("bucket").distinct().collect()}
-            return found
-
-        touched = batch_buckets(NAME_KEYED)
-        sales_touched = batch_buckets(STORE_KEYED)
+        staged = f"{_staging(out, batch_id)}/winners_written"
+        if not _is_marked(spark, staged):
+            stage_winners(spark, out, batch, batch_id, buckets)
+            _mark(spark, staged)
+        changed = publish_winners(spark, out, batch_id)
+        touched = set().union(*(changed[name] for name in NAME_KEYED))
+        sales_touched = set().union(*(changed[name] for name in STORE_KEYED))
         if touched:
-            changed_urls = rebuild_buckets(spark, out, state_root, sorted(touched), buckets, batch_id)
-            sales_touched |= sales_buckets_for_urls(spark, state_root, changed_urls)
+            changed_urls = rebuild_buckets(spark, out, sorted(touched), buckets, batch_id)
+            sales_touched |= sales_buckets_for_urls(spark, out, changed_urls)
         if sales_touched:
-            rebuild_sales(spark, out, state_root, sorted(sales_touched), buckets)
+            rebuild_sales(spark, out, sorted(sales_touched), buckets)
 
     _run_stream(stream_captures(spark, tables_dir, max_files_per_trigger), merge_batch, f"{out}/checkpoint")
     return merged_table(spark, out, "product_info").select(*schemas.PRODUCT_INFO.fieldNames())
 
 
-def _state_schemas(spark: SparkSession) -> dict:
-    """Schemas of the extracted-state tables, taken from the extraction plan itself."""
-    empty = spark.createDataFrame([], schemas.CAPTURES)
-    return {name: df.schema for name, df in extract_pages(parse_batch(empty)).items()}
+@lru_cache(maxsize=1)
+def _winner_schemas(spark: SparkSession) -> dict:
+    """Schemas of the winner tables, taken from the extraction plan itself."""
+    empty = extract_pages(parse_batch(spark.createDataFrame([], schemas.CAPTURES)))
+    return {name: winners(name, rows.withColumn("bucket", F.lit(None).cast("int"))).schema
+            for name, rows in empty.items() if not name.endswith("quarantine")}
 
 
 # -- streaming listing snapshot ------------------------------------------------------

@@ -31,12 +31,20 @@ def category(i, name="pets"):
 @pytest.mark.parametrize("text, label", [
     ('{"a": 1}', "ok"), ('{"a": 1, "a": 2}', "ok"), ('{"a": 1} x', "invalid_json"), ('{"a": 1}{"a": 2}', "invalid_json"),
     ('{"a": 1}, {"a": 2}', "invalid_json"), ("{'a': 1}", "invalid_json"), ('{"a": ', "invalid_json"),
+    ('{"a":1}]', "invalid_json"), ('{"a":1}}', "invalid_json"), ('{"a":1},"end":1', "invalid_json"), (' [1, 2] ', "ok"), ("3", "ok"),
 ])
 def test_json_labels(spark, scratch, text, label):
     d = P.write_tables(scratch, captures=[P.capture(1, "listing_json", text)])
     assert listings.response_status(spark, d).first()["status_label"] == label
 
 
+def test_good_retry_beats_a_body_with_text_behind_it(spark, scratch):
+    caps = [P.capture(1, "listing_json", body({"id": "p"}) + "]", attempt=1, **RUN),
+            P.capture(2, "listing_json", body({"id": "p"}), attempt=2, **RUN)]
+    found = listings.accepted_attempt(spark, P.write_tables(scratch, captures=caps)).collect()
+    assert [(r["capture_id"], r["attempt"]) for r in found] == [(2, 2)]
+
+
 def test_repeated_keys_and_prices_with_commas(spark, scratch):
     text = body({"id": "p", "price": "12,900"}, {"id": "q", "price": "300"}).replace('"id": "q"', '"id": "old", "id": "q"')
     caps = [P.capture(1, "listing_json", text[:-2], attempt=1, **RUN), P.capture(2, "listing_json", text, attempt=2, **RUN)]

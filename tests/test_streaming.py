@@ -79,6 +79,24 @@ def test_incremental_ingest_survives_restart_and_equals_batch(spark, scratch):
     assert rows_of(again) == rows_of(batch)
 
 
+def test_late_captures_win_or_lose_as_in_one_batch(spark, scratch):
+    """The newest captures come first; every batch keeps one row per name and key, not what it has read."""
+    tables = f"{scratch}/tables"
+    files = split_tables(spark, f"{data_root()}/sf0.001", tables, parts=3)
+    out = f"{scratch}/stream"
+    for count in (1, 3):
+        deliver(files[::-1][:count], tables)
+        streamed = captures_stream.incremental_capture_ingest(spark, tables, out_dir=out)
+    batch = ingest.product_catalog_ingest(spark, tables, out_dir=f"{scratch}/batch")
+    assert rows_of(streamed) == rows_of(batch)
+    for name in ("option_info", "lowest_price_info"):
+        assert rows_of(captures_stream.merged_table(spark, out, name)) == rows_of(
+            spark.read.parquet(f"{scratch}/batch/{name}"))
+    for name, key in {"product_records": ["name"], "points": ["name", "date"], "stores": ["url", "capture_date"]}.items():
+        kept = captures_stream.read_winners(spark, out, name)
+        assert kept.count() == kept.select(*key).distinct().count() > 0
+
+
 def test_streaming_snapshot_equals_batch_snapshot(spark, scratch):
     tables = f"{scratch}/tables"
     files = split_tables(spark, f"{data_root()}/sf0.01", tables, parts=3)
