@@ -36,7 +36,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.llm import words as W
-from shoptrail.llm.buckets import bucket_count
+from shoptrail.llm.buckets import bucket_count, pick_rows
 from shoptrail.operators.graph import connected_components
 from shoptrail.session import checkpoint_root
 from shoptrail.sources.tables import table_path
@@ -46,8 +46,6 @@ SHINGLE = 3
 PERCENT = 90
 # Sets of one group that are searched together; a task holds two slices.
 SLICE = 4096
-# Up to so many memberships in groups are sent to all executors; more are joined by a shuffle.
-BROADCAST_PLACES = 1 << 20
 
 _NO_ID = -(1 << 63)
 _SHORT = 256
@@ -297,13 +295,12 @@ def ngram_components(docs: DataFrame, size: int = SHINGLE, percent: int = PERCEN
     )
     members = found.where("size is not null").select(F.col("a").alias("doc"), F.col("b").alias("set"), "twin", "size")
 
-    # One text stands for all with the same set; repeated rows of it are dropped before it is sent out.
-    one = members.groupBy("set").agg(F.min(F.struct("doc", "twin")).alias("one"))
-    wanted = _groups(found.where("size is null").select("a", "b"), slice_sets).join(one, "set").select("one.*", "set", "places").checkpoint()
-    if (wanted.agg(F.sum(F.size("places"))).first()[0] or 0) <= BROADCAST_PLACES:
-        wanted = F.broadcast(wanted)
+    # One text stands for all with the same set.
+    copies = members.groupBy("set", "doc", "twin").agg(F.count(F.lit(1)).alias("copies"))
+    one = copies.groupBy("set").agg(F.min(F.struct("doc", "twin", "copies")).alias("one"))
+    wanted = _groups(found.where("size is null").select("a", "b"), slice_sets).join(one, "set").select("one.*", "set", "places")
     links = (
-        texts.join(wanted, ["doc", "twin"]).dropDuplicates(["doc", "twin"])
+        pick_rows(texts, wanted, ["doc", "twin"])
         .select("set", "text", F.explode("places").alias("place")).select("set", "text", "place.*")
         .groupBy("group", "left", "right").applyInArrow(_search(size, percent), "a long, b long")
     )

@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 
+from shoptrail.llm.buckets import pick_rows
 from shoptrail.llm.ngram_join import Parts, _groups, ngram_components, occurring, spanning_links
 
 
@@ -95,5 +96,12 @@ def test_links_connect_what_all_pairs_do():
     assert len(links) == 299 and {i for link in links for i in link} == set(range(300))
 
 
+def test_one_row_per_key_either_way(spark):
+    rows = spark.createDataFrame([(i % 7, f"t{i % 7}") for i in range(10)], "key long, text string")
+    wanted = spark.createDataFrame([(1, 2), (2, 2), (5, 1), (99, 1)], "key long, copies long")
+    for limit in (0, 100):
+        assert sorted(map(tuple, pick_rows(rows, wanted, ["key"], limit).collect())) == [(1, "t1"), (2, "t2"), (5, "t5")]
+
+
 def test_empty_table(make_docs):
     assert found(make_docs([])) == []
