@@ -19,6 +19,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptrail.llm.buckets import pick_rows
 from shoptrail.llm.decontamination import find_benchmark_passages
 from shoptrail.llm.language_id import UNKNOWN, fit_language_model, identify_language
 from shoptrail.llm.ngram_join import ngram_components
@@ -43,11 +44,11 @@ def recognized_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each class of near duplicates."""
     classes = ngram_components(docs, size=NEAR_WORDS, percent=NEAR_PERCENT)
-    # Rows are told apart by id and text; one key for the join and for repeated rows moves each text once.
+    # Rows are told apart by id and text.
     key = F.xxhash64("doc_id", "twin").alias("key")
-    first = classes.where("is_first").select(key)
+    first = classes.where("is_first").groupBy(key).agg(F.count(F.lit(1)).alias("copies"))
     keyed = docs.withColumn("twin", F.xxhash64("text")).select(F.struct(*docs.columns).alias("document"), key)
-    return keyed.join(first, "key", "left_semi").dropDuplicates(["key"]).select("document.*")
+    return pick_rows(keyed, first, ["key"]).select("document.*")
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
