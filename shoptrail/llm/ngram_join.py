@@ -138,10 +138,12 @@ def _cut(size: int, percent: int, buckets: int):
                 low = np.concatenate([np.zeros(0, np.uint64), *keys]) & np.uint64(0xFFFFFFFF)
                 bucket = (low % np.uint64(buckets)).astype(np.int64)
                 order = np.argsort(bucket, kind="stable")
-                rows, ends = rows[order], np.searchsorted(bucket[order], np.arange(buckets + 1))
+                rows, bucket = rows[order], bucket[order]
+                docs = docs[np.argsort(docs["set"] % buckets, kind="stable")]
                 home = docs["set"] % buckets
-                blobs = [(b, rows[ends[b]:ends[b + 1]].tobytes(), docs[home == b].tobytes()) for b in range(buckets)]
-                blobs = [x for x in blobs if x[1] or x[2]]
+                filled = np.union1d(bucket, home)
+                ends, homes = ((np.searchsorted(x, filled), np.searchsorted(x, filled, side="right")) for x in (bucket, home))
+                blobs = [(b, rows[s:e].tobytes(), docs[t:f].tobytes()) for b, s, e, t, f in zip(filled.tolist(), *ends, *homes)]
                 yield pa.record_batch([pa.array([x[0] for x in blobs], pa.int32()),
                                        pa.array([x[1] for x in blobs], pa.binary()),
                                        pa.array([x[2] for x in blobs], pa.binary())], names=["bucket", "parts", "docs"])

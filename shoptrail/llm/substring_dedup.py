@@ -36,12 +36,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.llm import words as W
+from shoptrail.llm.buckets import bucket_count
 from shoptrail.sources.tables import table_path
 
 WINDOW = 20
 SEED = 5
 CROWD = 20_000
 SAMPLE = 0.02
+# Text per bucket; a task holds the packed strings and window hashes of one.
+BUCKET_BYTES = 8 << 20
 
 _NO_ID = -(1 << 63)
 _SPANS = "bucket int, strings binary, windows binary"
@@ -164,10 +167,8 @@ def _pack(window: int, seed: int, buckets: int, crowded: np.ndarray):
                 order = np.argsort(bucket, kind="stable")
                 cuts = np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=np.uint64))
                 names, blobs, windows = [], [], []
-                for name in range(buckets):
+                for name in np.flatnonzero(np.diff(cuts) + np.diff(ends)).tolist():
                     group, single = order[cuts[name]:cuts[name + 1]], alone[ends[name]:ends[name + 1]]
-                    if not len(group) and not len(single):
-                        continue
                     names.append(name)
                     blobs.append(_packed([doc[group], twin[group], at[group].astype(np.int32), repeats[group].astype(np.int32),
                                           _strings(words, start[group], end[group])]))
@@ -181,22 +182,32 @@ def _pack(window: int, seed: int, buckets: int, crowded: np.ndarray):
 def _repeated_windows(window: int):
     """Stage two: in one bucket, the windows that also start earlier, per document."""
 
-    def run(table: pa.Table) -> pa.Table:
-        found, settled = [np.frombuffer(x.as_buffer(), _WINDOWS) for x in table.column("windows")], []
+    def strings(table: pa.Table) -> Iterator[pa.RecordBatch]:
         for blob in table.column("strings"):
-            for part in pa.ipc.open_stream(blob.as_buffer()):
-                doc, twin, at, repeats = (part.column(i).to_numpy() for i in range(4))
-                known = np.flatnonzero(repeats)
-                settled.append((doc[known], twin[known], at[known], repeats[known]))
-                found.append(_windows(part.column(4), doc, twin, at, window))
-        found = np.concatenate(found)
-        order = np.argsort(found["one"])
-        one = found["one"][order]
-        equal = one[1:] == one[:-1]
-        shared = np.zeros(len(order), dtype=bool)
-        shared[1:] |= equal
-        shared[:-1] |= equal
-        _, late = _first_and_later(found[order[shared]])
+            yield from pa.ipc.open_stream(blob.as_buffer())
+
+    def run(table: pa.Table) -> pa.Table:
+        # Most windows occur once.  Their hashes alone tell, so only the rest is held with its places.
+        single = [np.frombuffer(x.as_buffer(), _WINDOWS) for x in table.column("windows")]
+        hashes = [x["one"] for x in single]
+        for part in strings(table):
+            words = W.split_words(part.column(4))
+            hashes.append(W.window_hashes(W.fingerprints(words), window)[W.window_starts(words, window)])
+        hashes = np.sort(np.concatenate(hashes))
+        shared = np.unique(hashes[1:][hashes[1:] == hashes[:-1]])
+        del hashes
+
+        def repeated(windows: np.ndarray) -> np.ndarray:
+            at = np.minimum(np.searchsorted(shared, windows["one"]), max(len(shared) - 1, 0))
+            return windows[shared[at] == windows["one"]] if len(shared) else windows[:0]
+
+        found, settled = [repeated(x) for x in single], []
+        for part in strings(table):
+            doc, twin, at, repeats = (part.column(i).to_numpy() for i in range(4))
+            known = np.flatnonzero(repeats)
+            settled.append((doc[known], twin[known], at[known], repeats[known]))
+            found.append(repeated(_windows(part.column(4), doc, twin, at, window)))
+        _, late = _first_and_later(np.concatenate(found))
         settled.append((late["doc"], late["twin"], late["at"], np.ones(len(late), np.int32)))
         return _by_document(*(np.concatenate(x) for x in zip(*settled)))
 
@@ -264,13 +275,13 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, seed: int =
     ``kept_text`` joins the kept words by one space, or with ``layout`` leaves
     the white space behind each kept word as it was.
     """
-    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = bucket_count(docs, BUCKET_BYTES)
     keyed = (F.coalesce("doc_id", F.lit(_NO_ID)).cast("long").alias("doc"), F.col("text"),
              F.crc32(F.coalesce("text", F.lit(""))).alias("twin"))
     crowded = crowded_minimisers(docs, window, seed, crowd, sample)
     repeats = (
         docs.select(*keyed).mapInArrow(_pack(window, seed, buckets, crowded), _SPANS)
-        .groupBy("bucket").applyInArrow(_repeated_windows(window), "doc long, twin long, spans binary")
+        .repartition(buckets, "bucket").groupBy("bucket").applyInArrow(_repeated_windows(window), "doc long, twin long, spans binary")
         .groupBy("doc", "twin").agg(F.collect_list("spans").alias("spans"))
     )
     rows = docs.select(F.struct(*[F.col(c) for c in docs.columns if c != "text"]).alias("row"), *keyed)
