@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
+
+from shoptrail.operators import html_stage
 from shoptrail.operators.html_stage import read_page
 from shoptrail.operators.html_tree import parse
 
@@ -36,3 +39,16 @@ def test_truncated_page_keeps_what_was_read():
 def test_option_node_text_joins_non_blank_pieces():
     page = read_page("sellers", '<div class="filter_condition_group__Q9"><ul><li>x<br>\n<b> </b>y</li></ul></div>')
     assert page["option_nodes"] == ["x\ny"]
+
+
+def test_large_batches_are_read_in_small_parts():
+    """Made-up pages: no part holds more bodies than fit a slice, unless it is a single page."""
+    sizes = [400_000, 10, None, 600_000, 700_000, 3_000_000, 0, 5] * 3
+    bodies = [None if n is None else f"<title>{i}</title>" + "x" * n for i, n in enumerate(sizes)]
+    batch = pa.record_batch({"capture_id": range(len(bodies)), "kind": ["review"] * len(bodies), "body": bodies})
+    parts = list(html_stage._parse_batches(iter([batch]), keep_body=True))
+    held = [[len(b or "") for b in part.column("body").to_pylist()] for part in parts]
+    assert all(sum(h) <= html_stage.SLICE_BYTES or len(h) == 1 for h in held)
+    rows = [row for part in parts for row in part.to_pylist()]
+    assert [r["capture_id"] for r in rows] == list(range(len(bodies)))
+    assert [r["page"] and r["page"]["title"] for r in rows] == [None if n is None else str(i) for i, n in enumerate(sizes)]
